@@ -86,3 +86,36 @@ def project_id(payload_project_id: Column | str = "payload.project.project_id",
 def is_good_fit(action_col: Column | str = "action") -> Column:
     a = F.col(action_col) if isinstance(action_col, str) else action_col
     return a.isin(GOOD_FIT_ACTIONS)
+
+
+def _sql_list(values: list[str]) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+# DuckDB reference forms of the classification rules, used by the tests.
+ACTION_SQL = f"""CASE
+  WHEN contains(lower(inner_text), 'good-fit') OR contains(lower(inner_text), 'good_fit')
+    THEN CASE WHEN lower(event_name) = 'bulk_move' THEN 'bulk_move_good_fit' ELSE 'good_fit' END
+  WHEN contains(lower(inner_text), 'not-a-fit') OR contains(lower(inner_text), 'not_a_fit')
+    THEN CASE WHEN lower(event_name) = 'bulk_move' THEN 'bulk_move_not_a_fit' ELSE 'not_a_fit' END
+  WHEN lower(type) = 'click' AND lower(event_name) IN ({_sql_list(CLICK_EVENTS)})
+    THEN 'click_' || lower(event_name)
+  WHEN lower(event_name) = 'bulk_move' AND lower(inner_text) IN ({_sql_list(BULK_MOVE_ACTIONS)})
+    THEN lower(inner_text)
+  WHEN lower(type) = 'impression' THEN 'impression'
+END"""
+
+ACTION_PAGE_SQL = """CASE
+  WHEN suffix(module, 'candidate-card') OR suffix(module, 'candidate-list') THEN 'candidate_list'
+  WHEN suffix(module, 'talent_profile') OR suffix(module, 'talent-profile') THEN 'talent_profile'
+  WHEN event_name = 'bulk_move' THEN 'candidate_list'
+END"""
+
+PAGE_CATEGORY_SQL = """CASE
+  WHEN suffix(url, 'candidates') AND NOT starts_with(url, 'project-list') THEN 'project'
+  WHEN suffix(url, 'search-result') THEN 'search_result'
+END"""
+
+PROJECT_ID_SQL = "COALESCE(payload.project.project_id, " + ", ".join(
+    f"CASE WHEN regexp_matches(url, '{p}') THEN regexp_extract(url, '{p}', 1) END"
+    for p in PROJECT_URL_PATTERNS) + ")"

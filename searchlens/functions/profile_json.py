@@ -52,3 +52,16 @@ def problem(oridata: Column | str = "oridata") -> Column:
         .when(F.json_object_keys(doc).isNull(), F.lit("invalid_json"))
         .when(F.json_object_keys(basic).isNull(), F.lit("no_basic"))
     )
+
+
+# DuckDB reference forms (used by the tests).  {d} is the document column.
+VALID_OBJECT_SQL = ("CASE WHEN json_valid({d}) THEN CASE WHEN json_type({d}) = 'OBJECT' "
+                    "THEN {d} END END")
+BASIC_SECTION_SQL = "json_extract(" + VALID_OBJECT_SQL + ", '$.basic')::VARCHAR"
+TITLE_TEXT_SQL = "json_extract_string(" + VALID_OBJECT_SQL + ", '" + TITLE_PATH + "')"
+NORMALIZED_TITLE_SQL = (
+    "CASE WHEN json_type(" + VALID_OBJECT_SQL + ", '" + TITLE_PATH + "') = 'VARCHAR' "
+    "THEN nullif(lower(trim(" + TITLE_TEXT_SQL + ")), '') END")
+PROBLEM_SQL = ("CASE WHEN {d} IS NULL THEN 'null' WHEN " + VALID_OBJECT_SQL + " IS NULL THEN 'invalid_json' "
+               "WHEN json_type(" + VALID_OBJECT_SQL + ", '$.basic') IS DISTINCT FROM 'OBJECT' "
+               "THEN 'no_basic' END")

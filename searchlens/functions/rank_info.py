@@ -95,3 +95,28 @@ def quarantine_reason(rank_info: Column | str, v: Column) -> Column:
         .when(~is_object(v), F.lit("invalid_json"))
         .when(~is_integer(_field(v, "$.searchSample")), F.lit("bad_rank"))
     )
+
+
+# DuckDB reference forms of the rules above, used by the tests as an
+# independent statement of the same semantics.  ``{j}`` is rank-info text
+# already known to be a JSON object (see RANK_OBJECT_SQL).
+RANK_OBJECT_SQL = ("CASE WHEN json_valid({r}) THEN CASE WHEN json_type({r}) = 'OBJECT' "
+                   "THEN {r} END END")
+RANK_LENIENT_SQL = (
+    "CASE WHEN json_type({j}, '$.searchSample') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+    "THEN TRY_CAST(trunc(json_extract({j}, '$.searchSample')::DOUBLE) AS INTEGER) "
+    "WHEN json_type({j}, '$.searchSample') = 'VARCHAR' "
+    "THEN TRY_CAST(trunc(TRY_CAST(json_extract_string({j}, '$.searchSample') AS DOUBLE)) AS INTEGER) END")
+RANK_STRICT_SQL = (
+    "CASE WHEN json_type({j}, '$.searchSample') IN ('UBIGINT', 'BIGINT') "
+    "THEN TRY_CAST(json_extract({j}, '$.searchSample') AS INTEGER) END")
+MODEL_TEXT_SQL = "json_extract_string({j}, '$.rankVersion')"
+MODEL_STRING_SQL = ("CASE WHEN json_type({j}, '$.rankVersion') = 'VARCHAR' "
+                    "THEN json_extract_string({j}, '$.rankVersion') END")
+RECALL_SOURCE_SQL = (
+    "CASE WHEN json_type({j}, '$.recallSource') = 'ARRAY' THEN "
+    "CASE WHEN json_array_length({j}, '$.recallSource') = 2 THEN 2 "
+    "WHEN json_array_length({j}, '$.recallSource') = 1 "
+    "AND json_type({j}, '$.recallSource[0]') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN "
+    "CASE WHEN json_extract({j}, '$.recallSource[0]')::DOUBLE = 0 THEN 0 "
+    "WHEN json_extract({j}, '$.recallSource[0]')::DOUBLE IN (1, 2) THEN 1 END END END")

@@ -157,3 +157,60 @@ def search_filters(events: DataFrame) -> DataFrame:
         F.col("payload.sourcing.sourcing_filters.member0").alias("search_filter"),
         F.col("payload.sourcing.sourcing_search_id").alias("search_id"),
     ).distinct()
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+def _extract_sql(where: str, extra: str, extra_first: bool = False) -> str:
+    j = "j"
+    lead = f"{extra}, " if extra_first else ""
+    tail = "" if extra_first else f", {extra}"
+    return f"""
+WITH rec AS (
+  SELECT *, unnest(payload.candidate_records) AS c FROM tracking_events WHERE {where}),
+p AS (SELECT *, {rank_info.RANK_OBJECT_SQL.format(r="c.candidate_rank_info")} AS j FROM rec)
+SELECT {lead}c.candidate_id AS candidate_id, user_id,
+       payload.sourcing.sourcing_search_id AS sourcing_search_id,
+       {rank_info.RANK_STRICT_SQL.format(j=j)} AS position{tail}
+FROM p"""
+
+
+EXTRACT_IMPRESSIONS_SQL = _extract_sql(
+    "type = 'impression' AND suffix(url, 'search-result') "
+    "AND payload.impression.stay_time IS NOT NULL",
+    "payload.impression.stay_time AS stay_time", extra_first=True).replace(
+    "AS position\nFROM p", "AS position, "
+    + rank_info.MODEL_STRING_SQL.format(j="j") + " AS rank_version\nFROM p")
+
+EXTRACT_CLICKS_SQL = _extract_sql(
+    "(event_name LIKE 'more_%' OR event_name = 'reveal_contact_info' OR event_name = 'candidate_name') "
+    "OR (event_name = 'external_link_linkedin' AND suffix(url, 'search-result') AND type = 'click')",
+    "CASE WHEN event_name = 'external_link_linkedin' THEN 'click_linkedin' "
+    "WHEN event_name = 'candidate_name' THEN 'click_candidate_name' "
+    "WHEN event_name = 'reveal_contact_info' THEN 'click_contact_info' "
+    "ELSE replace(event_name, 'more', 'click') END AS action")
+
+EXTRACT_FEEDBACK_SQL = _extract_sql("event_name IN ('good_fit', 'not_a_fit')", "event_name AS feedback")
+
+EXTRACT_SELECTIONS_SQL = _extract_sql(
+    "suffix(url, 'search-result') AND event_name IN ('select_all_candidates', "
+    "'deselect_all_candidates', 'select_candidate_card', 'deselect_candidate_card')",
+    "CASE event_name WHEN 'select_all_candidates' THEN 'bulk_select' "
+    "WHEN 'deselect_all_candidates' THEN 'bulk_cancel' WHEN 'select_candidate_card' THEN 'single_select' "
+    "WHEN 'deselect_candidate_card' THEN 'single_cancel' END AS action")
+
+EXTRACT_BULK_MOVES_SQL = _extract_sql(
+    "event_name = 'bulk_move' AND suffix(url, 'search-result')", "inner_text AS bulk_move")
+
+SEARCH_TASKS_SQL = """
+SELECT event_id, user_id, team_id, payload.sourcing.sourcing_search_id AS search_id,
+       payload.sourcing.sourcing_from AS sourcing_from,
+       CASE WHEN payload.sourcing.sourcing_filters IS NOT NULL
+            THEN to_json(payload.sourcing.sourcing_filters)::VARCHAR END AS task_filter,
+       timestamp
+FROM tracking_events WHERE event_name = 'ai_sourcing_task'"""
+
+SEARCH_FILTERS_SQL = """
+SELECT DISTINCT payload.sourcing.sourcing_filters.member0 AS search_filter,
+       payload.sourcing.sourcing_search_id AS search_id
+FROM tracking_events WHERE event_name = 'ai_sourcing_task'"""

@@ -119,3 +119,67 @@ def user_activity_by_day(events: DataFrame) -> DataFrame:
     days = schemas.STORAGE_DAY_COLUMNS
     return tag_search_version(classified_rows(events, keep=days),
                               task_versions(events, keys=days), days)
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+_RANK = rank_info
+_J = {"j": "j"}
+
+CLASSIFY_ACTIONS_SQL = f"""
+SELECT event_id, {classify.ACTION_SQL} AS action, {classify.ACTION_PAGE_SQL} AS action_page
+FROM tracking_events"""
+
+CLASSIFY_PAGES_SQL = f"""
+SELECT event_id, {classify.PAGE_CATEGORY_SQL} AS page_category, {classify.PROJECT_ID_SQL} AS project_id
+FROM tracking_events"""
+
+CANDIDATE_RECORDS_FLAT_SQL = f"""
+WITH rec AS (
+  SELECT event_id, payload.sourcing.sourcing_search_id AS search_id,
+         unnest(payload.candidate_records) AS c
+  FROM tracking_events),
+p AS (
+  SELECT event_id, search_id, c.candidate_id AS candidate_id,
+         {_RANK.RANK_OBJECT_SQL.format(r="c.candidate_rank_info")} AS j
+  FROM rec)
+SELECT event_id, search_id, candidate_id,
+       {_RANK.RANK_LENIENT_SQL.format(**_J)} AS ranking_position,
+       {_RANK.MODEL_TEXT_SQL.format(**_J)} AS model_version,
+       {_RANK.RECALL_SOURCE_SQL.format(**_J)} AS recall_source
+FROM p"""
+
+# Activity of the whole events table, optionally per storage day ({day_keys}
+# is '' or ', year, month, day'; {day_join} adds the day to the task join).
+_USER_ACTIVITY_TEMPLATE = f"""
+WITH ev AS (
+  SELECT *, {classify.ACTION_SQL} AS action, {classify.ACTION_PAGE_SQL} AS action_page,
+         {classify.PAGE_CATEGORY_SQL} AS page_category, {classify.PROJECT_ID_SQL} AS project_id
+  FROM tracking_events),
+rows AS (
+  SELECT payload.sourcing.sourcing_search_id AS search_id, team_id, project_id, user_id, event_id,
+         unnest(payload.candidate_records) AS c, action, action_page, page_category, timestamp
+         {{day_keys}}
+  FROM ev
+  WHERE action IS NOT NULL AND action_page IS NOT NULL AND page_category IS NOT NULL),
+flat AS (
+  SELECT *, {_RANK.RANK_OBJECT_SQL.format(r="c.candidate_rank_info")} AS j FROM rows),
+tasks AS (
+  SELECT payload.sourcing.sourcing_search_id AS search_id,
+         payload.sourcing.sourcing_from AS search_version {{day_keys}}
+  FROM tracking_events WHERE event_name = 'ai_sourcing_task')
+SELECT f.search_id, team_id, project_id, user_id, event_id, c.candidate_id AS candidate_id,
+       {_RANK.RANK_LENIENT_SQL.format(j="f.j")} AS fe_position,
+       {_RANK.RANK_LENIENT_SQL.format(j="f.j")} AS ranking_position,
+       action, action_page, page_category,
+       {_RANK.MODEL_TEXT_SQL.format(j="f.j")} AS model_version,
+       {_RANK.RECALL_SOURCE_SQL.format(j="f.j")} AS recall_source,
+       {_RANK.MODEL_TEXT_SQL.format(j="f.j")} AS experiment_type,
+       timestamp, t.search_version {{day_select}}
+FROM flat f LEFT JOIN tasks t ON f.search_id = t.search_id {{day_join}}"""
+
+USER_ACTIVITY_SQL = _USER_ACTIVITY_TEMPLATE.format(day_keys="", day_select="", day_join="")
+
+USER_ACTIVITY_BY_DAY_SQL = _USER_ACTIVITY_TEMPLATE.format(
+    day_keys=", year, month, day", day_select=", f.year, f.month, f.day",
+    day_join="AND f.year = t.year AND f.month = t.month AND f.day = t.day")

@@ -84,3 +84,42 @@ def unmatched_api_halves(log: DataFrame, day: dt.date | str, key: str = "request
                               | ((F.col("half") == "response") & ~F.col("has_request")))
                        .select("log_id", key, "half", "logged_at"))
     return rows.where(F.col(key).isNull()).unionByName(unmatched_keyed)
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+# The day the registered daily jobs process: the latest stored day.
+LATEST_DAY_SQL = "SELECT max(make_date(year, month, day)) FROM api_log"
+
+
+def merge_api_log_sql(key: str = "requestId") -> str:
+    return f"""
+WITH l AS (SELECT * FROM api_log WHERE make_date(year, month, day) = ({LATEST_DAY_SQL})),
+req AS (SELECT * FROM (
+  SELECT {key} AS k, requestBody, row_number() OVER (PARTITION BY {key} ORDER BY log_id) AS rn
+  FROM l WHERE requestResp = '' AND {key} IS NOT NULL) WHERE rn = 1),
+resp AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY log_id) AS rn
+  FROM l WHERE requestBody = '' AND {key} IS NOT NULL) WHERE rn = 1)
+SELECT resp.*, req.requestBody AS requestBodyReq, req.k AS {key}Req
+FROM resp JOIN req ON resp.{key} = req.k"""
+
+
+MERGE_API_LOG_SQL = merge_api_log_sql("requestId")
+MERGE_API_LOG_BY_TRACE_SQL = merge_api_log_sql("ddTraceId")
+
+MERGED_LOG_COUNT_SQL = f"""
+SELECT ({LATEST_DAY_SQL}) AS day, (SELECT count(*) FROM ({MERGE_API_LOG_SQL})) AS n_calls"""
+
+UNMATCHED_API_HALVES_SQL = f"""
+WITH l AS (
+  SELECT *, CASE WHEN requestBody = '' AND requestResp = '' THEN 'both'
+                 WHEN requestResp = '' THEN 'request' WHEN requestBody = '' THEN 'response'
+                 ELSE 'neither' END AS half
+  FROM api_log WHERE make_date(year, month, day) = ({LATEST_DAY_SQL}))
+SELECT log_id, requestId, half, logged_at FROM l x
+WHERE half = 'neither' OR requestId IS NULL
+   OR (half = 'request' AND NOT EXISTS (
+         SELECT 1 FROM l y WHERE y.requestId = x.requestId AND y.half IN ('response', 'both')))
+   OR (half = 'response' AND NOT EXISTS (
+         SELECT 1 FROM l y WHERE y.requestId = x.requestId AND y.half IN ('request', 'both')))"""

@@ -160,3 +160,16 @@ def profile_upsert_job(profiles: DataFrame, cells: DataFrame, out_path: str) ->
     merged = profile_plan.profile_upsert(profiles, profile_plan.latest_profile_writes(cells))
     sinks.write_replace(merged, out_path)
     return profiles.sparkSession.read.parquet(out_path)
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+RANK_INFO_QUARANTINE_SQL = f"""
+WITH rec AS (SELECT event_id, year, month, day, unnest(payload.candidate_records) AS c FROM tracking_events),
+p AS (SELECT *, {rank_info.RANK_OBJECT_SQL.format(r='c.candidate_rank_info')} AS j FROM rec)
+SELECT * FROM (
+  SELECT event_id, c.candidate_id AS candidate_id, c.candidate_rank_info AS candidate_rank_info,
+         CASE WHEN c.candidate_rank_info IS NULL THEN 'missing' WHEN j IS NULL THEN 'invalid_json'
+              WHEN json_type(j, '$.searchSample') IN ('UBIGINT', 'BIGINT') THEN NULL ELSE 'bad_rank' END AS reason,
+         year, month, day
+  FROM p) WHERE reason IS NOT NULL"""

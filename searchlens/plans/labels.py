@@ -93,3 +93,51 @@ def attach_profiles(label_rows: DataFrame, profiles: DataFrame) -> DataFrame:
                            profile_json.basic_section().alias("profile"))
     return (label_rows.join(prof, "candidate_id", "inner")
             .select("candidate_id", *[c for c in LABEL_COLUMNS if c != "candidate_id"], "profile"))
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+def _labels_sql(source: str, per_search: bool) -> str:
+    verdict_join = ("LEFT JOIN ver ON ver.user_id = s.user_id AND ver.candidate_id = s.candidate_id "
+                    "AND ver.vsearch = s.search_id" if per_search else
+                    "LEFT JOIN ver ON ver.user_id = s.user_id AND ver.candidate_id = s.candidate_id")
+    return f"""
+WITH a AS (SELECT * FROM {source} WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL),
+imp AS (SELECT DISTINCT user_id, candidate_id FROM a
+        WHERE action IN ('impression', 'good_fit', 'not_a_fit') OR starts_with(action, 'click')),
+clk AS (SELECT DISTINCT user_id, candidate_id FROM a WHERE starts_with(action, 'click')),
+ver AS (SELECT DISTINCT user_id, candidate_id, search_id AS vsearch, suffix(action, 'good_fit') AS v
+        FROM a WHERE suffix(action, 'good_fit') OR suffix(action, 'not_a_fit')),
+srch AS (SELECT DISTINCT user_id, candidate_id, search_id, team_id FROM a
+         WHERE search_id IS NOT NULL AND action IS NOT NULL),
+s AS (SELECT srch.*, clk.user_id IS NOT NULL AS clicked FROM srch
+      JOIN imp ON imp.user_id = srch.user_id AND imp.candidate_id = srch.candidate_id
+      LEFT JOIN clk ON clk.user_id = srch.user_id AND clk.candidate_id = srch.candidate_id)
+SELECT s.user_id, s.candidate_id, s.search_id, s.team_id, TRUE AS impressed, ver.v AS is_good_fit,
+       CASE WHEN s.clicked THEN TRUE END AS is_clicked,
+       CASE WHEN ver.v THEN 4 WHEN NOT ver.v THEN 1 WHEN s.clicked THEN 3 ELSE 2 END AS label,
+       nullif(right(s.candidate_id, 1), '') AS empty_id
+FROM s {verdict_join}"""
+
+
+TRAINING_LABELS_SQL = _labels_sql("stored_activity", per_search=False)
+TRAINING_LABELS_PER_SEARCH_SQL = _labels_sql("stored_activity", per_search=True)
+
+SEARCH_VERDICTS_SQL = """
+SELECT DISTINCT search_id, user_id, candidate_id, TRUE AS is_good_fit
+FROM stored_activity WHERE suffix(action, 'good_fit')
+UNION ALL
+SELECT DISTINCT search_id, user_id, candidate_id, FALSE AS is_good_fit
+FROM stored_activity WHERE suffix(action, 'not_a_fit')"""
+
+
+def _training_set_sql() -> str:
+    from searchlens.plans.activity import USER_ACTIVITY_SQL
+    cols = ", ".join("l." + c for c in LABEL_COLUMNS if c != "candidate_id")
+    return f"""
+WITH l AS ({_labels_sql("(" + USER_ACTIVITY_SQL + ")", per_search=False)})
+SELECT l.candidate_id, {cols}, {profile_json.BASIC_SECTION_SQL.format(d='p.oridata')} AS profile
+FROM l JOIN profiles p ON p.uid = l.candidate_id"""
+
+
+TRAINING_SET_SQL = _training_set_sql()

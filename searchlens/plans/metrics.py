@@ -198,3 +198,124 @@ def search_ndcg_at_k(activity: DataFrame, k: int) -> DataFrame:
         "ELSE 0D END) / log2(i + 1))".format(k=int(k)))
     return per.select("search_id", "ranked_candidates", "dcg",
                       F.try_divide(F.col("dcg"), F.when(ideal_gain > 0, ideal_gain)).alias("ndcg"))
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+def _per_search_sql(source: str, keys: str = "") -> str:
+    """Per-search counts of ``source`` (a table name or a parenthesised query)."""
+    return f"""
+SELECT {keys} search_id,
+       count(*) AS cnt,
+       count(*) FILTER (WHERE action = 'impression') AS imps,
+       count(*) FILTER (WHERE action IN ('good_fit', 'bulk_move_good_fit') AND ranking_position <= 25) AS gf25,
+       count(*) FILTER (WHERE action IN ('good_fit', 'bulk_move_good_fit') AND ranking_position <= 50) AS gf50,
+       count(*) FILTER (WHERE action IN ('good_fit', 'bulk_move_good_fit')) AS gf
+FROM {source} WHERE search_id IS NOT NULL GROUP BY ALL"""
+
+
+def search_metrics_sql(source: str = "stored_activity", keys: str = "") -> str:
+    """One row per valid (search, project) of ``source``; ``keys`` like 'year, month, '."""
+    join_keys = "".join(f"s.{k.strip()} = sp.{k.strip()} AND " for k in keys.split(",") if k.strip())
+    key_sel = "".join(f"sp.{k.strip()}, " for k in keys.split(",") if k.strip())
+    return f"""
+WITH s AS ({_per_search_sql(source, keys)}),
+sp AS (SELECT DISTINCT {keys} search_id, project_id FROM {source} WHERE search_id IS NOT NULL)
+SELECT {key_sel}sp.search_id, sp.project_id, s.cnt AS count, s.gf25 AS gf25_cnt, s.gf50 AS gf50_cnt,
+       s.gf AS gf_cnt,
+       CASE WHEN s.gf25 > 0 THEN 1 ELSE 0 END AS gf25_cnt_valid, least(s.gf25 / 25.0, 1.0) AS gf25_cnt_ratio,
+       CASE WHEN s.gf50 > 0 THEN 1 ELSE 0 END AS gf50_cnt_valid, least(s.gf50 / 50.0, 1.0) AS gf50_cnt_ratio,
+       CASE WHEN s.gf > 0 THEN 1 ELSE 0 END AS gf_cnt_valid
+FROM sp JOIN s ON {join_keys}s.search_id = sp.search_id
+WHERE s.imps >= 3"""
+
+
+SEARCH_METRICS_SQL = search_metrics_sql()
+
+
+def _summary_select(m: str, totals: str, group: str = "") -> str:
+    on = f"USING ({group})" if group else "ON TRUE"
+    g_sel = f"t.{group}, " if group else ""
+    g_by = f"GROUP BY {group}" if group else ""
+    return f"""
+WITH m AS ({m}),
+t AS ({totals}),
+agg AS (SELECT {group + ',' if group else ''}
+           count(*) FILTER (WHERE gf_cnt_valid = 1) AS h, count(*) FILTER (WHERE gf25_cnt_valid = 1) AS h25,
+           count(*) FILTER (WHERE gf50_cnt_valid = 1) AS h50, avg(gf25_cnt_ratio) AS a25,
+           avg(gf50_cnt_ratio) AS a50
+        FROM m {g_by})
+SELECT {g_sel}t.total AS search_total_cnt, t.valid AS search_valid_cnt,
+       CASE WHEN t.valid > 0 THEN coalesce(agg.h, 0) / t.valid END AS gf_ratio,
+       CASE WHEN t.valid > 0 THEN coalesce(agg.h25, 0) / t.valid END AS gf25_ratio,
+       CASE WHEN t.valid > 0 THEN coalesce(agg.h50, 0) / t.valid END AS gf50_ratio,
+       agg.a25 AS gf25_cnt_ratio_avg, agg.a50 AS gf50_cnt_ratio_avg
+FROM t LEFT JOIN agg {on}"""
+
+
+SEARCH_METRICS_SUMMARY_SQL = _summary_select(
+    SEARCH_METRICS_SQL,
+    "SELECT count(DISTINCT search_id) AS total, "
+    "(SELECT count(*) FROM (" + _per_search_sql("stored_activity") + ") WHERE imps >= 3) AS valid "
+    "FROM stored_activity")
+
+DAILY_SEARCH_QUALITY_SQL = _summary_select(
+    search_metrics_sql("(SELECT *, make_date(year, month, day) AS d FROM stored_activity)", "d, "),
+    "SELECT d, count(*) AS total, count(*) FILTER (WHERE imps >= 3) AS valid FROM ("
+    + _per_search_sql("(SELECT *, make_date(year, month, day) AS d FROM stored_activity)", "d, ")
+    + ") GROUP BY d", group="d").replace("SELECT t.d, ", "SELECT t.d AS day, ", 1)
+
+
+def good_fits_at_k_sql(k: int) -> str:
+    cond = f"AND ranking_position <= {k}" if k > 0 else ""
+    ratio = f"least(gf_cnt / {float(k)}, 1.0)" if k > 0 else "CAST(NULL AS DOUBLE)"
+    return f"""
+WITH s AS (
+  SELECT search_id, count(*) FILTER (WHERE action = 'impression') AS imps,
+         count(*) FILTER (WHERE action IN ('good_fit', 'bulk_move_good_fit') {cond}) AS gf_cnt
+  FROM stored_activity WHERE search_id IS NOT NULL GROUP BY search_id)
+SELECT search_id, gf_cnt, CASE WHEN gf_cnt > 0 THEN 1 ELSE 0 END AS gf_cnt_valid, {ratio} AS gf_cnt_ratio
+FROM s WHERE imps >= 3"""
+
+
+def quality_by_sql(dimension: str) -> str:
+    return f"""
+WITH valid AS (
+  SELECT search_id FROM stored_activity WHERE search_id IS NOT NULL
+  GROUP BY search_id HAVING count(*) FILTER (WHERE action = 'impression') >= 3),
+r AS (SELECT * FROM stored_activity WHERE search_id IN (SELECT search_id FROM valid))
+SELECT {dimension}, count(DISTINCT search_id) AS searches,
+       count(*) FILTER (WHERE action = 'impression') AS impressions,
+       count(*) FILTER (WHERE action IN ('good_fit', 'bulk_move_good_fit')) AS good_fits,
+       count(*) FILTER (WHERE action IN ('good_fit', 'bulk_move_good_fit') AND ranking_position <= 25)
+         AS good_fits_at_25,
+       CASE WHEN count(*) FILTER (WHERE action = 'impression') > 0 THEN
+         count(*) FILTER (WHERE action IN ('good_fit', 'bulk_move_good_fit'))
+         / count(*) FILTER (WHERE action = 'impression') END AS good_fit_rate
+FROM r GROUP BY {dimension}"""
+
+
+QUALITY_BY_MODEL_VERSION_SQL = quality_by_sql("model_version")
+QUALITY_BY_SEARCH_VERSION_SQL = quality_by_sql("search_version")
+
+
+def search_ndcg_at_k_sql(k: int) -> str:
+    """Brute-force statement: sort each search's gains to get the ideal order."""
+    return f"""
+WITH pairs AS (
+  SELECT search_id, candidate_id,
+         min(ranking_position) FILTER (WHERE ranking_position >= 1) AS rank,
+         CASE WHEN bool_or(suffix(action, 'good_fit')) THEN 4 WHEN bool_or(suffix(action, 'not_a_fit')) THEN 1
+              WHEN bool_or(starts_with(action, 'click')) THEN 3 ELSE 2 END AS label
+  FROM stored_activity WHERE search_id IS NOT NULL AND candidate_id IS NOT NULL
+  GROUP BY search_id, candidate_id),
+ranked AS (SELECT *, pow(2, label - 1) - 1 AS gain FROM pairs WHERE rank IS NOT NULL),
+ideal AS (SELECT search_id, gain,
+                 row_number() OVER (PARTITION BY search_id ORDER BY gain DESC) AS i FROM ranked)
+SELECT r.search_id, r.n AS ranked_candidates, r.dcg,
+       CASE WHEN coalesce(i.idcg, 0) > 0 THEN r.dcg / i.idcg END AS ndcg
+FROM (SELECT search_id, count(*) AS n,
+             coalesce(sum(gain / log2(rank + 1)) FILTER (WHERE rank <= {k}), 0.0) AS dcg
+      FROM ranked GROUP BY search_id) r
+LEFT JOIN (SELECT search_id, sum(gain / log2(i + 1)) AS idcg FROM ideal WHERE i <= {k} GROUP BY search_id) i
+USING (search_id)"""

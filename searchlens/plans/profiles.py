@@ -117,3 +117,75 @@ def profile_title_counts(profiles: DataFrame) -> DataFrame:
     """Profiles per normalised current title (NULL title its own group)."""
     return (profiles.groupBy(profile_json.normalized_title().alias("title"))
             .agg(F.count(F.lit(1)).alias("n_profiles")))
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+_TITLE = profile_json.TITLE_TEXT_SQL.format(d="oridata")
+_NORM_TITLE = profile_json.NORMALIZED_TITLE_SQL.format(d="oridata")
+
+# The title the registered title lookup searches for: the most frequent one.
+MOST_COMMON_TITLE_SQL = f"""
+SELECT t FROM (SELECT {_TITLE} AS t FROM profiles) WHERE t IS NOT NULL
+GROUP BY t ORDER BY count(*) DESC, t ASC LIMIT 1"""
+
+PROFILE_BY_TITLE_SQL = f"""
+SELECT uid, {_TITLE} AS position_title, oridata FROM profiles
+WHERE {_TITLE} = ({MOST_COMMON_TITLE_SQL})"""
+
+PROFILE_MULTI_GET_SQL = f"""
+SELECT uid, {_TITLE} AS position_title, oridata FROM profiles
+WHERE uid IN (SELECT row_key FROM profile_cells)"""
+
+CANDIDATE_BASIC_PROFILES_SQL = f"""
+SELECT uid AS candidate_id, {profile_json.BASIC_SECTION_SQL.format(d='oridata')} AS profile
+FROM profiles WHERE uid IN (
+  SELECT c.candidate_id FROM (SELECT unnest(payload.candidate_records) AS c FROM tracking_events))"""
+
+SEEN_CANDIDATE_PROFILES_SQL = """
+SELECT min(a.search_id) AS search_id, a.candidate_id, p.oridata
+FROM stored_activity a JOIN profiles p ON a.candidate_id = p.uid
+GROUP BY a.candidate_id, p.oridata"""
+
+# Window of the registered window jobs: the last 7 days of activity.
+ACTIVITY_WINDOW_SQL = """
+SELECT max(timestamp) - 7 * 86400 + 1 AS lo, max(timestamp) AS hi FROM stored_activity"""
+
+WINDOW_CANDIDATES_SQL = f"""
+SELECT DISTINCT candidate_id FROM stored_activity, ({ACTIVITY_WINDOW_SQL}) w
+WHERE timestamp BETWEEN w.lo AND w.hi"""
+
+WINDOW_CANDIDATE_PROFILES_SQL = f"""
+SELECT DISTINCT p.uid AS candidate_id, p.oridata
+FROM ({WINDOW_CANDIDATES_SQL}) c JOIN profiles p ON p.uid = c.candidate_id"""
+
+ACTIVITY_PROFILE_LOOKUP_SQL = """
+SELECT a.candidate_id, p.oridata FROM stored_activity a LEFT JOIN profiles p ON a.candidate_id = p.uid"""
+
+
+def _latest_cell_sql(family: str, qualifier: str) -> str:
+    return f"""SELECT row_key, value FROM (
+  SELECT row_key, value, row_number() OVER (
+    PARTITION BY row_key ORDER BY version DESC, value DESC NULLS LAST) AS rn
+  FROM profile_cells WHERE family = '{family}' AND qualifier = '{qualifier}') WHERE rn = 1"""
+
+
+PROFILE_CELLS_LATEST_SQL = f"""
+SELECT k.row_key AS uid, d.value AS oridata, n.value AS name
+FROM (SELECT DISTINCT row_key FROM profile_cells) k
+LEFT JOIN ({_latest_cell_sql('f1', 'data')}) d ON d.row_key = k.row_key
+LEFT JOIN ({_latest_cell_sql('f1', 'name')}) n ON n.row_key = k.row_key"""
+
+PROFILE_UPSERT_SQL = f"""
+WITH batch AS (SELECT uid, oridata FROM ({PROFILE_CELLS_LATEST_SQL}) WHERE oridata IS NOT NULL)
+SELECT uid, oridata FROM profiles WHERE uid NOT IN (SELECT uid FROM batch)
+UNION ALL SELECT uid, oridata FROM batch"""
+
+PROFILE_SNAPSHOT_SQL = "SELECT uid, oridata FROM profiles"
+
+PROFILE_JSON_VALIDATION_SQL = f"""
+SELECT uid, reason FROM (SELECT uid, {profile_json.PROBLEM_SQL.format(d='oridata')} AS reason FROM profiles)
+WHERE reason IS NOT NULL"""
+
+PROFILE_TITLE_COUNTS_SQL = f"""
+SELECT title, count(*) AS n_profiles FROM (SELECT {_NORM_TITLE} AS title FROM profiles) GROUP BY title"""

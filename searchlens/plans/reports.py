@@ -183,3 +183,105 @@ def verdict_conflicts(activity: DataFrame) -> DataFrame:
             .agg(F.count_if(good).alias("good_rows"), F.count_if(bad).alias("bad_rows"),
                  F.count_distinct("search_id").alias("searches"))
             .where((F.col("good_rows") > 0) & (F.col("bad_rows") > 0)))
+
+
+# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+
+_GF = "action IN ('good_fit', 'bulk_move_good_fit')"
+_EVENT_DAY = "(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER))"
+_STORED_DAY = "make_date(year, month, day)"
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT type, count(*) AS n_events FROM tracking_events
+GROUP BY type ORDER BY n_events DESC, type ASC NULLS FIRST"""
+
+DAY_COVERAGE_SQL = f"""
+WITH b AS (SELECT min({_STORED_DAY}) AS lo, max({_STORED_DAY}) AS hi FROM tracking_events),
+spine AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+c AS (SELECT {_STORED_DAY} AS day, count(*) AS n FROM tracking_events GROUP BY 1)
+SELECT spine.day, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows, coalesce(c.n, 0) > 0 AS present
+FROM spine LEFT JOIN c USING (day)"""
+
+DUPLICATE_EVENTS_SQL = f"""
+SELECT event_id, count(*) AS copies, count(DISTINCT {_STORED_DAY}) AS storage_days
+FROM tracking_events GROUP BY event_id HAVING count(*) > 1"""
+
+LATE_EVENTS_SQL = f"""
+SELECT event_id, {_EVENT_DAY} AS event_day, {_STORED_DAY} AS stored_day,
+       CAST({_STORED_DAY} - {_EVENT_DAY} AS INTEGER) AS days_late
+FROM tracking_events WHERE {_STORED_DAY} > {_EVENT_DAY}"""
+
+TEAM_DAILY_USAGE_SQL = f"""
+SELECT team_id, {_EVENT_DAY} AS event_day, count(DISTINCT event_id) AS events,
+       count(DISTINCT user_id) AS users, count(DISTINCT payload.sourcing.sourcing_search_id) AS searches,
+       count(DISTINCT event_id) FILTER (WHERE event_name = 'ai_sourcing_task') AS tasks
+FROM tracking_events GROUP BY ALL"""
+
+USER_ENGAGEMENT_FUNNEL_SQL = """
+SELECT user_id, count(DISTINCT search_id) AS searches,
+       count(*) FILTER (WHERE action = 'impression') AS impressions,
+       count(*) FILTER (WHERE starts_with(action, 'click_')) AS clicks,
+       count(*) FILTER (WHERE suffix(action, 'good_fit')) AS good_fits,
+       count(*) FILTER (WHERE suffix(action, 'not_a_fit')) AS not_fits,
+       count(*) FILTER (WHERE action = 'contacted') AS contacted
+FROM stored_activity GROUP BY user_id"""
+
+CANDIDATE_EXPOSURE_SQL = """
+SELECT candidate_id, count(*) FILTER (WHERE action = 'impression') AS impressions,
+       count(DISTINCT user_id) FILTER (WHERE action = 'impression') AS users,
+       count(*) FILTER (WHERE suffix(action, 'good_fit')) AS good_fits,
+       count(*) FILTER (WHERE suffix(action, 'not_a_fit')) AS not_fits,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM stored_activity WHERE candidate_id IS NOT NULL AND candidate_id <> '' GROUP BY candidate_id"""
+
+CLICK_THROUGH_BY_POSITION_SQL = """
+SELECT ranking_position, count(*) FILTER (WHERE action = 'impression') AS impressions,
+       count(*) FILTER (WHERE starts_with(action, 'click_')) AS clicks,
+       CASE WHEN count(*) FILTER (WHERE action = 'impression') > 0 THEN
+         count(*) FILTER (WHERE starts_with(action, 'click_')) / count(*) FILTER (WHERE action = 'impression')
+       END AS ctr
+FROM stored_activity WHERE search_id IS NOT NULL GROUP BY ranking_position"""
+
+RECALL_SOURCE_QUALITY_SQL = f"""
+WITH g AS (
+  SELECT recall_source, count(*) FILTER (WHERE action = 'impression') AS impressions,
+         count(*) FILTER (WHERE starts_with(action, 'click_')) AS clicks,
+         count(*) FILTER (WHERE {_GF}) AS good_fits
+  FROM stored_activity WHERE search_id IS NOT NULL GROUP BY recall_source)
+SELECT *, CASE WHEN impressions > 0 THEN clicks / impressions END AS click_rate,
+       CASE WHEN impressions > 0 THEN good_fits / impressions END AS good_fit_rate FROM g"""
+
+IMPRESSION_STAY_TIME_SQL = f"""
+SELECT rank_version, count(*) AS impressions, CAST(sum(stay_time) AS BIGINT) AS total_stay_time,
+       sum(stay_time) / count(*) AS mean_stay_time, max(stay_time) AS max_stay_time
+FROM ({extract.EXTRACT_IMPRESSIONS_SQL}) GROUP BY rank_version"""
+
+# Exact distinct counts; the approximate job must stay within its error bound of these.
+EXACT_DISTINCT_CANDIDATES_SQL = f"""
+SELECT team_id, event_day, CAST(count(DISTINCT cid) AS DOUBLE) AS approx_candidates FROM (
+  SELECT team_id, {_EVENT_DAY} AS event_day, unnest(payload.candidate_records).candidate_id AS cid
+  FROM tracking_events) WHERE cid IS NOT NULL AND cid <> '' GROUP BY ALL"""
+
+GOOD_FIT_RATE_BY_TITLE_SQL = f"""
+WITH t AS (SELECT uid, {profile_json.NORMALIZED_TITLE_SQL.format(d='oridata')} AS title FROM profiles),
+g AS (
+  SELECT t.title, count(*) FILTER (WHERE action = 'impression') AS impressions,
+         count(*) FILTER (WHERE suffix(action, 'good_fit')) AS good_fits
+  FROM stored_activity a LEFT JOIN t ON a.candidate_id = t.uid
+  WHERE a.search_id IS NOT NULL GROUP BY t.title)
+SELECT *, CASE WHEN impressions > 0 THEN good_fits / impressions END AS good_fit_rate FROM g"""
+
+MISSING_PROFILES_SQL = """
+SELECT candidate_id, count(*) AS activity_rows, max(timestamp) AS last_seen
+FROM stored_activity
+WHERE candidate_id IS NOT NULL AND candidate_id <> '' AND candidate_id NOT IN (SELECT uid FROM profiles)
+GROUP BY candidate_id"""
+
+VERDICT_CONFLICTS_SQL = """
+SELECT user_id, candidate_id, count(*) FILTER (WHERE suffix(action, 'good_fit')) AS good_rows,
+       count(*) FILTER (WHERE suffix(action, 'not_a_fit')) AS bad_rows,
+       count(DISTINCT search_id) AS searches
+FROM stored_activity
+WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL
+  AND (suffix(action, 'good_fit') OR suffix(action, 'not_a_fit'))
+GROUP BY user_id, candidate_id HAVING good_rows > 0 AND bad_rows > 0"""
