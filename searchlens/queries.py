@@ -321,3 +321,46 @@ def unmatched_api_halves(spark: SparkSession, root: str) -> DataFrame:
 def merged_log_count(spark: SparkSession, root: str) -> DataFrame:
     log = tables.read_api_log(spark, root)
     return api_log.merged_log_count(log, latest_day(log))
+
+
+# ---- streams --------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, root: str, name: str):
+    from searchlens.session import checkpoint_root
+    from searchlens.streaming.jobs import StreamPaths
+    tag = folder_tag(root)
+    return StreamPaths(checkpoint=f"{checkpoint_root(spark)}/streams/{tag}/{name}",
+                       sink=f"{output_root(spark)}/{tag}/streams/{name}")
+
+
+def streaming_search_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Run the metrics stream over the events until caught up, then read its result."""
+    from searchlens import schemas
+    from searchlens.sources import streams
+    from searchlens.streaming import jobs as stream_jobs
+    paths = _stream_paths(spark, root, "search_metrics")
+    events = streams.stream_table(spark, root, "tracking_events", schemas.EVENT_SCHEMA)
+    stream_jobs.start_search_metrics(events, paths)
+    return stream_jobs.read_search_metrics(spark, paths)
+
+
+def streaming_user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Run the activity stream over the events until caught up, then read its result."""
+    from searchlens import schemas
+    from searchlens.sources import streams
+    from searchlens.streaming import jobs as stream_jobs
+    paths = _stream_paths(spark, root, "user_activity")
+    events = streams.stream_table(spark, root, "tracking_events", schemas.EVENT_SCHEMA)
+    stream_jobs.start_user_activity(events, paths)
+    return stream_jobs.read_user_activity(spark, paths)
+
+
+def streaming_api_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Run the API merge stream over the log until caught up, then read its result."""
+    from searchlens import schemas
+    from searchlens.sources import streams
+    from searchlens.streaming import jobs as stream_jobs
+    paths = _stream_paths(spark, root, "api_merge")
+    log = streams.stream_table(spark, root, "api_log", schemas.API_LOG_SCHEMA)
+    stream_jobs.start_api_merge(log, paths)
+    return stream_jobs.read_api_merge(spark, paths)

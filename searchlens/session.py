@@ -53,10 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where the registered jobs write their outputs.
 
-    ``searchlens.output.dir`` wins; otherwise a folder next to the
+    ``spark.searchlens.output.dir`` wins; otherwise a folder next to the
     checkpoints in the shared checkpoint folder is used.
     """
-    path = spark.conf.get("searchlens.output.dir", None)
+    path = spark.conf.get("spark.searchlens.output.dir", None)
     return (path or checkpoint_root(spark) + "/searchlens-output").rstrip("/")
 
 

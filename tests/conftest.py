@@ -39,7 +39,7 @@ def spark(scratch):
         "searchlens-tests", master="local[8]",
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-              "searchlens.output.dir": os.path.join(scratch, "out")})
+              "spark.searchlens.output.dir": os.path.join(scratch, "out")})
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
