@@ -89,6 +89,18 @@ def classified_rows(events: DataFrame, keep: list[str] | None = None) -> DataFra
         "timestamp", *keep)
 
 
+def qualifying_events(events: DataFrame) -> DataFrame:
+    """Events that yield at least one activity row.
+
+    The task join is a left join and never drops rows, so a storage day has
+    activity exactly when it has such an event; this needs only the
+    classification columns, not the join.
+    """
+    return events.where(classify.action().isNotNull() & classify.action_page().isNotNull()
+                        & classify.page_category().isNotNull()
+                        & (F.size("payload.candidate_records") > 0))
+
+
 def tag_search_version(rows: DataFrame, tasks: DataFrame, keys: list[str]) -> DataFrame:
     """Attach each matching task's search mode; n matching tasks give n copies.
 

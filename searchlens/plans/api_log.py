@@ -123,3 +123,17 @@ WHERE half = 'neither' OR requestId IS NULL
          SELECT 1 FROM l y WHERE y.requestId = x.requestId AND y.half IN ('response', 'both')))
    OR (half = 'response' AND NOT EXISTS (
          SELECT 1 FROM l y WHERE y.requestId = x.requestId AND y.half IN ('request', 'both')))"""
+
+# Every storage day merged on its own (what the continuous merge converges to).
+MERGE_API_LOG_ALL_DAYS_SQL = """
+WITH l AS (SELECT * FROM api_log),
+req AS (SELECT * FROM (
+  SELECT year AS y, month AS m, day AS d, requestId AS k, requestBody,
+         row_number() OVER (PARTITION BY year, month, day, requestId ORDER BY log_id) AS rn
+  FROM l WHERE requestResp = '' AND requestId IS NOT NULL) WHERE rn = 1),
+resp AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month, day, requestId ORDER BY log_id) AS rn
+  FROM l WHERE requestBody = '' AND requestId IS NOT NULL) WHERE rn = 1)
+SELECT resp.*, req.requestBody AS requestBodyReq, req.k AS requestIdReq
+FROM resp JOIN req ON resp.requestId = req.k AND resp.year = req.y AND resp.month = req.m
+  AND resp.day = req.d"""

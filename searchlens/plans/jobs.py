@@ -52,12 +52,11 @@ def activity_backfill(events: DataFrame, out_path: str, start: dt.date | str,
     in_range = tables.scan_days(events, start, end)
     result = activity_plan.user_activity_by_day(in_range)
     input_days = _days_of(in_range)
-    if input_days:
+    active = set(_days_of(activity_plan.qualifying_events(in_range)))
+    if active:
         sinks.write_day_partitions(result, out_path)
-        written = set(_days_of(events.sparkSession.read.parquet(out_path)
-                               .where(dates.day_range_filter(start, end))))
-        _write_empty_days(events.sparkSession, result, out_path,
-                          [d for d in input_days if d not in written])
+    _write_empty_days(events.sparkSession, result, out_path,
+                      [d for d in input_days if d not in active])
     return read_days(events.sparkSession, out_path, input_days, result)
 
 

@@ -67,6 +67,9 @@ CASES = {
     "merge_api_log_by_trace": api_log.MERGE_API_LOG_BY_TRACE_SQL,
     "merged_log_count": api_log.MERGED_LOG_COUNT_SQL,
     "unmatched_api_halves": api_log.UNMATCHED_API_HALVES_SQL,
+    "streaming_search_metrics": metrics.search_metrics_sql("(" + activity.USER_ACTIVITY_SQL + ")"),
+    "streaming_user_activity": activity.USER_ACTIVITY_SQL,
+    "streaming_api_merge": api_log.MERGE_API_LOG_ALL_DAYS_SQL,
 }
 
 ORDERED = {"event_type_counts": reports.EVENT_TYPE_COUNTS_SQL}
