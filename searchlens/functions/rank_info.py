@@ -1,8 +1,8 @@
 """Reading the per-candidate rank-info JSON.
 
-The text is parsed once into a VARIANT (``try_parse_json`` gives NULL for
-text that is not JSON) and every field is read from that value, instead of
-re-parsing the string once per field.  Type tests use
+The text is parsed once per record with ``from_json`` into a struct of the
+three fields the jobs use, each kept as a VARIANT, instead of re-parsing the
+string once per field.  Type tests use
 ``schema_of_variant`` so that a JSON integer, a quoted number and a string
 can be told apart where a rule needs it.
 """
@@ -15,8 +15,22 @@ from pyspark.sql import functions as F
 _INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# The three rank-info fields the jobs read, each kept as a VARIANT so that
+# its JSON type can still be tested.  Other fields are skipped by the parser.
+FIELDS_DDL = "searchSample variant, rankVersion variant, recallSource variant"
+
+
 def parse(rank_info: Column | str = "candidate_rank_info") -> Column:
-    """Rank-info text as a VARIANT; NULL when it is NULL or not JSON."""
+    """Rank-info text parsed once into a struct of VARIANT fields.
+
+    Text that is not JSON, or JSON that is not an object, gives NULL fields.
+    """
+    c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
+    return F.from_json(c, FIELDS_DDL)
+
+
+def parse_document(rank_info: Column | str = "candidate_rank_info") -> Column:
+    """The whole rank-info text as one VARIANT; NULL when it is not JSON."""
     c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
     return F.try_parse_json(c)
 
@@ -43,52 +57,52 @@ def is_number(v: Column) -> Column:
     return F.coalesce(t.isin(*_INTEGER, "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
 
 
-def rank_lenient(v: Column) -> Column:
+def rank_lenient(fields: Column) -> Column:
     """searchSample as an int: JSON or quoted number, fractions cut toward zero."""
-    field = _field(v, "$.searchSample")
+    field = fields["searchSample"]
     as_double = F.when(is_number(field) | (_type(field) == F.lit("STRING")),
                        F.try_variant_get(field, "$", "double"))
-    return F.when(is_object(v), as_double.try_cast("int"))
+    return as_double.try_cast("int")
 
 
-def rank_strict(v: Column) -> Column:
+def rank_strict(fields: Column) -> Column:
     """searchSample only when it is a JSON integer (in int range), else NULL."""
-    field = _field(v, "$.searchSample")
-    return F.when(is_object(v) & is_integer(field), F.try_variant_get(field, "$", "int"))
+    field = fields["searchSample"]
+    return F.when(is_integer(field), F.try_variant_get(field, "$", "int"))
 
 
-def model_version_text(v: Column) -> Column:
+def model_version_text(fields: Column) -> Column:
     """rankVersion as text, whatever its JSON scalar type; NULL if absent or null."""
-    return F.when(is_object(v), F.try_variant_get(v, "$.rankVersion", "string"))
+    return F.try_variant_get(fields["rankVersion"], "$", "string")
 
 
-def model_version_string(v: Column) -> Column:
+def model_version_string(fields: Column) -> Column:
     """rankVersion only when it is a JSON string."""
-    field = _field(v, "$.rankVersion")
-    return F.when(is_object(v) & (_type(field) == F.lit("STRING")),
-                  F.try_variant_get(field, "$", "string"))
+    field = fields["rankVersion"]
+    return F.when(_type(field) == F.lit("STRING"), F.try_variant_get(field, "$", "string"))
 
 
-def recall_source(v: Column) -> Column:
+def recall_source(fields: Column) -> Column:
     """Retrieval-source code from the recallSource array.
 
     [0] gives 0; [1] or [2] gives 1; any two-element array gives 2; anything
     else (other or quoted single elements, [], longer arrays, non-arrays)
     gives NULL.  The log text is parsed as JSON, never evaluated.
     """
-    arr = F.try_variant_get(v, "$.recallSource", "array<variant>")
+    arr = F.try_variant_get(fields["recallSource"], "$", "array<variant>")
     first = F.get(arr, 0)
     first_num = F.when(is_number(first), F.try_variant_get(first, "$", "double"))
     n = F.size(arr)
-    return F.when(is_object(v), (
-        F.when(n == 2, F.lit(2))
-        .when((n == 1) & (first_num == 0), F.lit(0))
-        .when((n == 1) & first_num.isin(1.0, 2.0), F.lit(1))
-    ).cast("int"))
+    return (F.when(n == 2, F.lit(2))
+            .when((n == 1) & (first_num == 0), F.lit(0))
+            .when((n == 1) & first_num.isin(1.0, 2.0), F.lit(1))).cast("int")
 
 
 def quarantine_reason(rank_info: Column | str, v: Column) -> Column:
-    """Why a rank-info record cannot be used, or NULL when it is fine."""
+    """Why a rank-info record cannot be used, or NULL when it is fine.
+
+    ``v`` is the whole document from :func:`parse_document`.
+    """
     c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
     return (
         F.when(c.isNull(), F.lit("missing"))

@@ -114,7 +114,7 @@ def unmatched_api_halves_job(log: DataFrame, quarantine_path: str, day: dt.date
 def rank_info_quarantine(events: DataFrame) -> DataFrame:
     """Candidate records whose rank info is missing, not a JSON object, or has no integer rank."""
     rows = extract.explode_candidates(events, "event_id", *DAY)
-    rows = rows.select("*", rank_info.parse(F.col("rec.candidate_rank_info")).alias("_ri"))
+    rows = rows.select("*", rank_info.parse_document(F.col("rec.candidate_rank_info")).alias("_ri"))
     return (rows.select("event_id", F.col("rec.candidate_id").alias("candidate_id"),
                         F.col("rec.candidate_rank_info").alias("candidate_rank_info"),
                         rank_info.quarantine_reason(F.col("rec.candidate_rank_info"), F.col("_ri"))

@@ -70,11 +70,13 @@ def test_rank_info_fields(spark):
             ('{"searchSample": 3, "recallSource": [0, 1, 2]}',),
             ('{"searchSample":12,"sortByCount":',),
             ('undefined',), ('',), (None,), ('[1, 2]',)]
-    df = spark.createDataFrame(rows, schema).select(rank_info.parse(F.col("r")).alias("v"), "r")
+    df = spark.createDataFrame(rows, schema).select(
+        rank_info.parse(F.col("r")).alias("f"), rank_info.parse_document(F.col("r")).alias("v"), "r")
+    f = F.col("f")
     got = [tuple(x) for x in df.select(
-        rank_info.rank_lenient(F.col("v")), rank_info.rank_strict(F.col("v")),
-        rank_info.model_version_text(F.col("v")), rank_info.model_version_string(F.col("v")),
-        rank_info.recall_source(F.col("v")), rank_info.quarantine_reason(F.col("r"), F.col("v"))).collect()]
+        rank_info.rank_lenient(f), rank_info.rank_strict(f),
+        rank_info.model_version_text(f), rank_info.model_version_string(f),
+        rank_info.recall_source(f), rank_info.quarantine_reason(F.col("r"), F.col("v"))).collect()]
     assert got == [
         (5, 5, "v1", "v1", 0, None),
         (7, None, "3", None, None, "bad_rank"),
