@@ -364,3 +364,10 @@ def streaming_api_merge(spark: SparkSession, root: str) -> DataFrame:
     log = streams.stream_table(spark, root, "api_log", schemas.API_LOG_SCHEMA)
     stream_jobs.start_api_merge(log, paths)
     return stream_jobs.read_api_merge(spark, paths)
+
+
+def relevance_ranker(spark: SparkSession, root: str) -> DataFrame:
+    """Train the ranking model on activity built from the events and score all examples."""
+    from searchlens.plans import ranker
+    act = activity.user_activity(tables.read_events(spark, root))
+    return ranker.relevance_ranker(act, tables.read_profiles(spark, root))
