@@ -58,3 +58,19 @@ def default_run_day(now: dt.datetime | None = None, hours_back: int = 24) -> dt.
     """The day a daily job processes: the UTC date of now minus ``hours_back``."""
     now = now or dt.datetime.now(dt.timezone.utc)
     return (now - dt.timedelta(hours=hours_back)).date()
+
+
+def epoch_parts(ts: Column | str = "timestamp") -> list[Column]:
+    """Year, month, day, hour, minute and second (UTC) of epoch seconds."""
+    t = F.timestamp_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    return [F.year(t).alias("year"), F.month(t).alias("month"), F.dayofmonth(t).alias("day"),
+            F.hour(t).alias("hour"), F.minute(t).alias("minute"), F.second(t).alias("second")]
+
+
+def text_to_epoch(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """'yyyy-MM-dd HH:mm:ss' text (UTC) to epoch seconds."""
+    return F.unix_timestamp(F.col(text) if isinstance(text, str) else text, fmt)
+
+
+def days_before(day_col: Column, n: int) -> Column:
+    return F.date_sub(day_col, n)

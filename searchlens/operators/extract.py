@@ -65,12 +65,13 @@ EXACT_CLICKS = {
 }
 
 
-def extract_clicks(events: DataFrame, strict: bool = False) -> DataFrame:
+def extract_clicks(events: DataFrame, strict: bool = False, with_payload: bool = False) -> DataFrame:
     """Profile-interest clicks with their rank.
 
     By default only the external profile link is required to be a click on
     a results page (the product's rule); ``strict=True`` applies that page
-    and type test to every kind of click.
+    and type test to every kind of click.  ``with_payload=True`` returns the
+    whole event payload in place of the rank.
     """
     name = F.col("event_name")
     on_page = on_results() & (F.col("type") == "click")
@@ -81,6 +82,9 @@ def extract_clicks(events: DataFrame, strict: bool = False) -> DataFrame:
         .when(name == "candidate_name", F.lit(EXACT_CLICKS["candidate_name"])) \
         .when(name == "reveal_contact_info", F.lit(EXACT_CLICKS["reveal_contact_info"])) \
         .otherwise(F.replace(name, F.lit("more"), F.lit("click")))
+    if with_payload:
+        rows = _common(events, where, action=act, payload=F.col("payload"))
+        return rows.select("candidate_id", "user_id", "sourcing_search_id", "payload", "action")
     rows = _common(events, where, action=act)
     return rows.select("candidate_id", "user_id", "sourcing_search_id", "position", "action")
 

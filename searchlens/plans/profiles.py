@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from searchlens.functions import profile_json
 from searchlens.operators import extract
+from searchlens.sources import tables
 
 
 def profile_by_title(profiles: DataFrame, title: str) -> DataFrame:
@@ -87,12 +88,7 @@ def profile_cells_latest(cells: DataFrame, data_cell: tuple[str, str] = ("f1", "
     order and aggregates map-side, so a row key with many versions costs no
     more shuffle than one with a single cell.
     """
-    def latest(cell: tuple[str, str], alias: str):
-        hit = (F.col("family") == cell[0]) & (F.col("qualifier") == cell[1])
-        return F.max(F.when(hit, F.struct("version", "value")))["value"].alias(alias)
-
-    return (cells.groupBy(F.col("row_key").alias("uid"))
-            .agg(latest(data_cell, "oridata"), latest(name_cell, "name")))
+    return tables.scan_keyed(cells, {"oridata": data_cell, "name": name_cell}, key_name="uid")
 
 
 def profile_upsert(profiles: DataFrame, batch: DataFrame) -> DataFrame:

@@ -109,3 +109,25 @@ def partition_coverage(df: DataFrame, start: dt.date | str, end: dt.date | str)
 def stored_days(df: DataFrame) -> DataFrame:
     """Distinct storage days present in a table, as DATE column ``day``."""
     return df.select(dates.storage_day().alias("day")).distinct()
+
+
+def scan_keyed(cells: DataFrame, mapping: dict[str, tuple[str, str]], key_name: str = "row_key") -> DataFrame:
+    """A wide-column cell table exposed as columns.
+
+    ``cells`` has ``row_key, family, qualifier, value, version``; ``mapping``
+    names each output column's (family, qualifier).  Each column takes its
+    latest cell (highest version; ties to the greatest value, NULL lowest).
+    One row per row key, whatever cells it has.
+    """
+    def latest(family: str, qualifier: str, alias: str):
+        hit = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+        return F.max(F.when(hit, F.struct("version", "value")))["value"].alias(alias)
+
+    return cells.groupBy(F.col("row_key").alias(key_name)).agg(
+        *[latest(fam, qual, col) for col, (fam, qual) in mapping.items()])
+
+
+def sql_over_view(df: DataFrame, view: str, query: str, args: dict | None = None) -> DataFrame:
+    """Register ``df`` as a temporary view and run parameterised SQL over it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query, args=args or {})

@@ -171,3 +171,23 @@ def test_api_halves_pair_by_smallest_log_id(spark):
     assert got == [(3, "a"), (4, "b")]
     unmatched = sorted((r["log_id"], r["half"]) for r in api_log.unmatched_api_halves(log, "2024-03-05").collect())
     assert unmatched == [(5, "both"), (6, "neither"), (7, "request")]
+
+
+def test_dedupe_by_key_keeps_smallest_order(spark):
+    from searchlens.operators.dedupe import dedupe_by_key
+    df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("a", 1, "z"), ("b", None, "w"), ("b", 2, "v")],
+                               "k string, o int, v string")
+    got = sorted(tuple(r) for r in dedupe_by_key(df, ["k"], ["o"]).collect())
+    assert got == [("a", 1, "y"), ("b", None, "w")]
+
+
+def test_keyed_cells_and_sql_over_view(spark):
+    from searchlens.sources import tables
+    cells = spark.createDataFrame(
+        [("r1", "f1", "name", "old", 1), ("r1", "f1", "name", "new", 2), ("r1", "f2", "legacy_id", "9", 5),
+         ("r2", "f1", "name", None, 7), ("r2", "f1", "name", "x", 7), ("r3", "f9", "other", "z", 1)],
+        "row_key string, family string, qualifier string, value string, version bigint")
+    wide = tables.scan_keyed(cells, {"name": ("f1", "name"), "legacy": ("f2", "legacy_id")})
+    assert sorted(tuple(r) for r in wide.collect()) == [("r1", "new", "9"), ("r2", "x", None), ("r3", None, None)]
+    picked = tables.sql_over_view(wide, "wide_cells", "SELECT row_key FROM wide_cells WHERE name = :n", {"n": "x"})
+    assert [r[0] for r in picked.collect()] == ["r2"]
