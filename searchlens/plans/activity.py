@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens import schemas
@@ -89,16 +89,21 @@ def classified_rows(events: DataFrame, keep: list[str] | None = None) -> DataFra
         "timestamp", *keep)
 
 
-def qualifying_events(events: DataFrame) -> DataFrame:
-    """Events that yield at least one activity row.
+def qualifies() -> Column:
+    """True for an event that yields at least one activity row.
 
     The task join is a left join and never drops rows, so a storage day has
     activity exactly when it has such an event; this needs only the
     classification columns, not the join.
     """
-    return events.where(classify.action().isNotNull() & classify.action_page().isNotNull()
-                        & classify.page_category().isNotNull()
-                        & (F.size("payload.candidate_records") > 0))
+    return F.coalesce(classify.action().isNotNull() & classify.action_page().isNotNull()
+                      & classify.page_category().isNotNull()
+                      & (F.size("payload.candidate_records") > 0), F.lit(False))
+
+
+def qualifying_events(events: DataFrame) -> DataFrame:
+    """Events that yield at least one activity row."""
+    return events.where(qualifies())
 
 
 def tag_search_version(rows: DataFrame, tasks: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,10 +112,16 @@ def tag_search_version(rows: DataFrame, tasks: DataFrame, keys: list[str]) -> Da
     Rows with no matching task (or a NULL search id) stay once with a NULL
     search_version.
     """
-    joined = rows.join(tasks, ["search_id", *keys], "left")
-    return (joined
-            .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), F.col("n_tasks"))))
-            .select(*schemas.ACTIVITY_COLUMNS, *keys))
+    keyed = rows.where(F.col("search_id").isNotNull())
+    joined = (keyed.join(tasks, ["search_id", *keys], "left")
+              .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), F.col("n_tasks"))))
+              .select(*schemas.ACTIVITY_COLUMNS, *keys))
+    # rows without a search can match no task; they skip the join so that they
+    # do not all meet in the one partition a NULL join key hashes to
+    unkeyed = (rows.where(F.col("search_id").isNull())
+               .withColumn("search_version", F.lit(None).cast("string"))
+               .select(*schemas.ACTIVITY_COLUMNS, *keys))
+    return joined.unionByName(unkeyed)
 
 
 def user_activity(events: DataFrame) -> DataFrame:

@@ -51,8 +51,11 @@ def activity_backfill(events: DataFrame, out_path: str, start: dt.date | str,
     start, end = dates.as_date(start), dates.as_date(end)
     in_range = tables.scan_days(events, start, end)
     result = activity_plan.user_activity_by_day(in_range)
-    input_days = _days_of(in_range)
-    active = set(_days_of(activity_plan.qualifying_events(in_range)))
+    day_flags = (in_range.groupBy(dates.storage_day().alias("day"))
+                 .agg(F.bool_or(activity_plan.qualifies()).alias("active"))
+                 .collect())
+    input_days = sorted(r["day"] for r in day_flags)
+    active = {r["day"] for r in day_flags if r["active"]}
     if active:
         sinks.write_day_partitions(result, out_path)
     _write_empty_days(events.sparkSession, result, out_path,

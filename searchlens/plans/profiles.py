@@ -46,7 +46,8 @@ def candidate_basic_profiles(events: DataFrame, profiles: DataFrame) -> DataFram
     """The ``basic`` section of every profile whose candidate appears in the events."""
     ids = (extract.explode_candidates(events)
            .select(F.col("rec.candidate_id").alias("uid"))
-           .where(F.col("uid").isNotNull()))
+           .where(F.col("uid").isNotNull())
+           .distinct())
     return (profiles.join(ids, "uid", "left_semi")
             .select(F.col("uid").alias("candidate_id"),
                     profile_json.basic_section().alias("profile")))
@@ -68,7 +69,7 @@ def window_candidates(activity: DataFrame, lo: int, hi: int) -> DataFrame:
 def window_candidate_profiles(activity: DataFrame, profiles: DataFrame, lo: int, hi: int) -> DataFrame:
     """Profile documents of the candidates active in the window (semi-join)."""
     active = (activity.where(F.col("timestamp").between(lo, hi) & F.col("candidate_id").isNotNull())
-              .select(F.col("candidate_id").alias("uid")))
+              .select(F.col("candidate_id").alias("uid")).distinct())
     return (profiles.join(active, "uid", "left_semi")
             .select(F.col("uid").alias("candidate_id"), "oridata"))
 
@@ -76,7 +77,11 @@ def window_candidate_profiles(activity: DataFrame, profiles: DataFrame, lo: int,
 def activity_profile_lookup(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every activity row's candidate with its profile document (NULL if none)."""
     prof = profiles.select(F.col("uid").alias("candidate_id"), "oridata")
-    return activity.select("candidate_id").join(prof, "candidate_id", "left")
+    ids = activity.select("candidate_id")
+    # NULL ids match nothing; keep them out of the join's shuffle
+    keyed = ids.where(F.col("candidate_id").isNotNull()).join(prof, "candidate_id", "left")
+    unkeyed = ids.where(F.col("candidate_id").isNull()).withColumn("oridata", F.lit(None).cast("string"))
+    return keyed.unionByName(unkeyed)
 
 
 def profile_cells_latest(cells: DataFrame, data_cell: tuple[str, str] = ("f1", "data"),
