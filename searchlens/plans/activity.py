@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from searchlens import schemas
 from searchlens.functions import classify, rank_info
 from searchlens.operators.extract import TASK_EVENT, explode_candidates
+from searchlens.operators.joins import left_join_spreading_nulls
 
 
 def classify_actions(events: DataFrame) -> DataFrame:
@@ -112,16 +113,11 @@ def tag_search_version(rows: DataFrame, tasks: DataFrame, keys: list[str]) -> Da
     Rows with no matching task (or a NULL search id) stay once with a NULL
     search_version.
     """
-    keyed = rows.where(F.col("search_id").isNotNull())
-    joined = (keyed.join(tasks, ["search_id", *keys], "left")
-              .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), F.col("n_tasks"))))
-              .select(*schemas.ACTIVITY_COLUMNS, *keys))
-    # rows without a search can match no task; they skip the join so that they
-    # do not all meet in the one partition a NULL join key hashes to
-    unkeyed = (rows.where(F.col("search_id").isNull())
-               .withColumn("search_version", F.lit(None).cast("string"))
-               .select(*schemas.ACTIVITY_COLUMNS, *keys))
-    return joined.unionByName(unkeyed)
+    spread = F.xxhash64("event_id", "candidate_id", "timestamp")
+    joined = left_join_spreading_nulls(rows, tasks, "search_id", spread, keys)
+    return (joined
+            .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), F.col("n_tasks"))))
+            .select(*schemas.ACTIVITY_COLUMNS, *keys))
 
 
 def user_activity(events: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from searchlens.functions import profile_json
 from searchlens.operators import extract
+from searchlens.operators.joins import left_join_spreading_nulls
 from searchlens.sources import tables
 
 
@@ -77,11 +78,10 @@ def window_candidate_profiles(activity: DataFrame, profiles: DataFrame, lo: int,
 def activity_profile_lookup(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every activity row's candidate with its profile document (NULL if none)."""
     prof = profiles.select(F.col("uid").alias("candidate_id"), "oridata")
-    ids = activity.select("candidate_id")
-    # NULL ids match nothing; keep them out of the join's shuffle
-    keyed = ids.where(F.col("candidate_id").isNotNull()).join(prof, "candidate_id", "left")
-    unkeyed = ids.where(F.col("candidate_id").isNull()).withColumn("oridata", F.lit(None).cast("string"))
-    return keyed.unionByName(unkeyed)
+    spread = F.xxhash64("event_id", "search_id", "user_id", "timestamp", "action")
+    rows = activity.select("candidate_id", spread.alias("_spread"))
+    return (left_join_spreading_nulls(rows, prof, "candidate_id", F.col("_spread"))
+            .select("candidate_id", "oridata"))
 
 
 def profile_cells_latest(cells: DataFrame, data_cell: tuple[str, str] = ("f1", "data"),
