@@ -32,6 +32,11 @@ def get_session(app_name: str = "searchlens", master: str | None = None,
     for key, value in DEFAULT_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    # jobs that cut lineage use DataFrame.checkpoint, which needs the context's
+    # checkpoint folder; take it from spark.checkpoint.dir when one is named
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(named)
     return spark
 
 
