@@ -37,6 +37,21 @@ def candidate_records_flat(events: DataFrame) -> DataFrame:
         rank_info.recall_source(v).alias("recall_source"))
 
 
+def latest_task_versions(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One search mode per search: that of its latest task event.
+
+    Latest is the highest timestamp, ties broken by the greater event id; the
+    choice is a ``max`` over a struct, so it aggregates map-side.
+    """
+    keys = keys or []
+    latest = F.max(F.struct("timestamp", "event_id", F.col("payload.sourcing.sourcing_from").alias("v")))
+    return (events.where((F.col("event_name") == TASK_EVENT)
+                         & F.col("payload.sourcing.sourcing_search_id").isNotNull())
+            .groupBy(*keys, F.col("payload.sourcing.sourcing_search_id").alias("search_id"))
+            .agg(latest["v"].alias("search_version"))
+            .withColumn("n_tasks", F.lit(1).cast("bigint")))
+
+
 def task_versions(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Search mode of each search's task events, with how many carry it.
 
@@ -120,13 +135,17 @@ def tag_search_version(rows: DataFrame, tasks: DataFrame, keys: list[str]) -> Da
             .select(*schemas.ACTIVITY_COLUMNS, *keys))
 
 
-def user_activity(events: DataFrame) -> DataFrame:
+def user_activity(events: DataFrame, dedupe_tasks: bool = False) -> DataFrame:
     """The flat activity table: one classified row per event and candidate.
 
     Task events are taken from the whole (unfiltered) input.  Nothing is
-    deduplicated: repeated deliveries give repeated rows.
+    deduplicated: repeated deliveries give repeated rows, and a search with n
+    task events repeats its activity n times (the product's rule).  With
+    ``dedupe_tasks=True`` each row is tagged once, with the search's latest
+    task mode, so repeated task events no longer inflate the metrics.
     """
-    return tag_search_version(classified_rows(events), task_versions(events), [])
+    tasks = latest_task_versions(events) if dedupe_tasks else task_versions(events)
+    return tag_search_version(classified_rows(events), tasks, [])
 
 
 def user_activity_by_day(events: DataFrame) -> DataFrame:

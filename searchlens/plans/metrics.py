@@ -78,9 +78,11 @@ def search_metrics(activity: DataFrame) -> DataFrame:
     return metrics_from_per_search(per_search(activity)).select(*schemas.METRICS_COLUMNS)
 
 
-def _summary_aggs() -> list[Column]:
+def _summary_aggs(grain: str = "project") -> list[Column]:
+    if grain not in ("project", "search"):
+        raise ValueError("grain must be 'project' or 'search'")
     valid = F.col("valid")
-    n_proj = F.when(valid, F.size("projects"))
+    n_proj = F.when(valid, F.size("projects") if grain == "project" else F.lit(1))
     valid_cnt = F.count_if(valid)
 
     def hit_rate(cnt: str) -> Column:
@@ -105,14 +107,16 @@ SUMMARY_COLUMNS = ["search_total_cnt", "search_valid_cnt", "gf_ratio", "gf25_rat
                    "gf50_ratio", "gf25_cnt_ratio_avg", "gf50_cnt_ratio_avg"]
 
 
-def search_metrics_summary(activity: DataFrame) -> DataFrame:
+def search_metrics_summary(activity: DataFrame, grain: str = "project") -> DataFrame:
     """The seven headline numbers, in one row.
 
     Hit rates count metric rows (one per valid search and project) and divide
     by valid searches, so a search with several projects counts once per
-    project and a rate can exceed 1.  With no valid search the ratios are NULL.
+    project and a rate can exceed 1 (the product's definition).  With
+    ``grain="search"`` every valid search counts once, so rates stay within
+    [0, 1].  With no valid search the ratios are NULL.
     """
-    return per_search(activity).agg(*_summary_aggs())
+    return per_search(activity).agg(*_summary_aggs(grain))
 
 
 def daily_search_quality(activity: DataFrame) -> DataFrame:

@@ -191,3 +191,23 @@ def test_keyed_cells_and_sql_over_view(spark):
     assert sorted(tuple(r) for r in wide.collect()) == [("r1", "new", "9"), ("r2", "x", None), ("r3", None, None)]
     picked = tables.sql_over_view(wide, "wide_cells", "SELECT row_key FROM wide_cells WHERE name = :n", {"n": "x"})
     assert [r[0] for r in picked.collect()] == ["r2"]
+
+
+def test_search_grain_summary_and_latest_task_tagging(spark):
+    rows = [("s1", "p1", "u", "c1", "t", "impression", 1)] * 3 + [
+        ("s1", "p2", "u", "c1", "t", "good_fit", 1)]
+    df = _activity(spark, rows)
+    assert metrics.search_metrics_summary(df).first()["gf_ratio"] == 2.0
+    assert metrics.search_metrics_summary(df, grain="search").first()["gf_ratio"] == 1.0
+
+
+def test_dedupe_tasks_tags_each_row_once(spark):
+    import os
+    from conftest import data_root
+    from searchlens.plans import activity
+    from searchlens.sources import tables
+    events = tables.read_events(spark, data_root("sf0.01"))
+    base = activity.classified_rows(events).count()
+    tagged = activity.user_activity(events, dedupe_tasks=True)
+    assert tagged.count() == base
+    assert os.environ["TEST_DATA_DIR"]
