@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions import rank_info
+from searchlens.sources import tables
 
 
 
@@ -25,7 +26,9 @@ def explode_candidates(events: DataFrame, *keep: Column | str) -> DataFrame:
     The element is exposed as ``rec`` next to the kept columns.
     """
     cols = [F.col(k) if isinstance(k, str) else k for k in keep]
-    return events.select(*cols, F.explode("payload.candidate_records").alias("rec"))
+    # the per-record work after the explode (JSON parsing) is the heavy part;
+    # make sure it runs on all cores even when the scan yields few splits
+    return tables.spread(events).select(*cols, F.explode("payload.candidate_records").alias("rec"))
 
 
 def _common(events: DataFrame, where: Column, **extra: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from searchlens import schemas
 from searchlens.functions import classify, rank_info
 from searchlens.operators.extract import TASK_EVENT, explode_candidates
 from searchlens.operators.joins import left_join_spreading_nulls
+from searchlens.sources import tables
 
 
 def classify_actions(events: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def classified_rows(events: DataFrame, keep: list[str] | None = None) -> DataFra
         *keep,
     ).where(F.col("action").isNotNull() & F.col("action_page").isNotNull()
             & F.col("page_category").isNotNull())
-    rows = ev.select("*", F.explode("records").alias("rec")).drop("records")
+    rows = tables.spread(ev).select("*", F.explode("records").alias("rec")).drop("records")
     rows = rows.select("*", rank_info.parse(F.col("rec.candidate_rank_info")).alias("_ri"))
     v = F.col("_ri")
     rank = rank_info.rank_lenient(v)
