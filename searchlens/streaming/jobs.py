@@ -185,7 +185,11 @@ def read_api_merge(spark: SparkSession, paths: StreamPaths, key: str = "requestI
 
 # ---- user activity ---------------------------------------------------------------------
 
-def start_user_activity(events: DataFrame, paths: StreamPaths, trigger_once: bool = True) -> StreamingQuery:
+ROW_BUCKETS = 64
+
+
+def start_user_activity(events: DataFrame, paths: StreamPaths, trigger_once: bool = True,
+                        buckets: int = ROW_BUCKETS) -> StreamingQuery:
     """Maintain the activity table from an event stream.
 
     Each micro-batch stores its classified rows and its task versions, and
@@ -193,22 +197,38 @@ def start_user_activity(events: DataFrame, paths: StreamPaths, trigger_once: boo
     plus earlier rows joined to the new tasks.  Rows whose search has no task
     yet are not emitted; they are resolved when the table is read, so a task
     arriving after its activity still tags every row once.
+
+    Earlier rows are needed only for tasks of searches that already have
+    stored rows.  A small index of (search, bucket) per batch finds those
+    searches, and the rows store is partitioned by a hash bucket of the
+    search id, so such a batch reads just the buckets involved; a batch whose
+    tasks all precede their activity reads no earlier rows at all.
     """
-    rows_dir, tasks_dir, out_dir = (f"{paths.sink}/{p}" for p in ("rows", "tasks", "matched"))
+    rows_dir, tasks_dir, out_dir, index_dir = (
+        f"{paths.sink}/{p}" for p in ("rows", "tasks", "matched", "index"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        new_rows = activity.classified_rows(df)
-        new_tasks = activity.task_versions(df)
-        _write_batch(new_rows, rows_dir, batch_id)
-        _write_batch(new_tasks, tasks_dir, batch_id)
-        tasks_upto = spark.read.parquet(tasks_dir).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        older_rows = spark.read.parquet(rows_dir).where(F.col(BATCH) < batch_id).drop(BATCH)
-        fresh = spark.read.parquet(f"{tasks_dir}/{BATCH}={batch_id}")
+        new_rows = activity.classified_rows(df).withColumn(
+            "_bucket", F.pmod(F.xxhash64("search_id"), F.lit(buckets)))
+        new_rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{rows_dir}/{BATCH}={batch_id}")
         rows_now = spark.read.parquet(f"{rows_dir}/{BATCH}={batch_id}")
-        matched = (_tagged(rows_now, tasks_upto)
-                   .unionByName(_tagged(older_rows.join(fresh.select("search_id").distinct(),
-                                                        "search_id", "left_semi"), fresh)))
+        _write_batch(rows_now.where(F.col("search_id").isNotNull())
+                     .select("search_id", "_bucket").distinct(), index_dir, batch_id)
+        _write_batch(activity.task_versions(df), tasks_dir, batch_id)
+        fresh = spark.read.parquet(f"{tasks_dir}/{BATCH}={batch_id}")
+        tasks_upto = spark.read.parquet(tasks_dir).where(F.col(BATCH) <= batch_id).drop(BATCH)
+        matched = _tagged(rows_now, tasks_upto)
+        if batch_id > 0:
+            late = (spark.read.parquet(index_dir).where(F.col(BATCH) < batch_id)
+                    .join(fresh.select("search_id").distinct(), "search_id", "left_semi")
+                    .select("search_id", "_bucket").distinct())
+            wanted = [r["_bucket"] for r in late.select("_bucket").distinct().collect()]
+            if wanted:
+                older = (spark.read.parquet(rows_dir)
+                         .where((F.col(BATCH) < batch_id) & F.col("_bucket").isin(wanted))
+                         .join(late.select("search_id"), "search_id", "left_semi"))
+                matched = matched.unionByName(_tagged(older, fresh))
         _write_batch(matched, out_dir, batch_id)
 
     writer = events.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(sink)
@@ -228,7 +248,7 @@ def read_user_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
         matched = spark.read.parquet(out_dir).select(*schemas.ACTIVITY_COLUMNS)
     except Exception:  # nothing committed yet
         return spark.createDataFrame([], schemas.ACTIVITY_SCHEMA)
-    rows = spark.read.parquet(rows_dir).drop(BATCH)
+    rows = spark.read.parquet(rows_dir).drop(BATCH, "_bucket")
     tasks = spark.read.parquet(tasks_dir).select("search_id")
     untagged = (rows.join(tasks, "search_id", "left_anti")
                 .withColumn("search_version", F.lit(None).cast("string"))

@@ -202,7 +202,6 @@ def test_search_grain_summary_and_latest_task_tagging(spark):
 
 
 def test_dedupe_tasks_tags_each_row_once(spark):
-    import os
     from conftest import data_root
     from searchlens.plans import activity
     from searchlens.sources import tables
@@ -210,4 +209,3 @@ def test_dedupe_tasks_tags_each_row_once(spark):
     base = activity.classified_rows(events).count()
     tagged = activity.user_activity(events, dedupe_tasks=True)
     assert tagged.count() == base
-    assert os.environ["TEST_DATA_DIR"]

@@ -98,3 +98,46 @@ def test_replaying_a_batch_does_not_double_count(spark):
             streams.stream_parquet(spark, source, schemas.EVENT_SCHEMA, 1), paths)
     batch = metrics.search_metrics(activity.user_activity(tables.read_events(spark, data_root("sf0.01"))))
     assert_same_rows(_rows(stream_jobs.read_search_metrics(spark, paths)), _rows(batch))
+
+
+def _event(event_id, name, type_, search, records, text="", module="app-candidate-card",
+           url="/sourcing_new/pP1/search-result", sourcing_from=None, day=5):
+    # a made-up event row in the stored event layout
+    payload = {"candidate_records": records, "project": {"project_id": None},
+               "sourcing": {"sourcing_search_id": search, "sourcing_from": sourcing_from,
+                            "sourcing_filters": None},
+               "impression": {"stay_time": None}}
+    return {"event_id": event_id, "payload": payload, "team_id": "t1", "user_id": "u1",
+            "inner_text": text, "event_name": name, "type": type_, "module": module, "url": url,
+            "timestamp": 1709600000 + day, "year": 2024, "month": 3, "day": day}
+
+
+def test_task_after_its_activity_tags_earlier_rows(spark):
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(tmp, "source")
+    recs = [{"candidate_id": "c1", "candidate_rank_info": '{"searchSample": 1}'},
+            {"candidate_id": "c2", "candidate_rank_info": '{"searchSample": 2}'}]
+    first = [_event("e1", "candidate_impression", "impression", "s1", recs),
+             _event("e2", "candidate_impression", "impression", "s2", recs),
+             _event("e3", "ai_sourcing_task", "custom", "s2", None, sourcing_from="classic")]
+    later = [_event("e4", "ai_sourcing_task", "custom", "s1", None, sourcing_from="guided", day=6),
+             _event("e5", "ai_sourcing_task", "custom", "s1", None, sourcing_from="guided", day=6),
+             _event("e6", "candidate_impression", "impression", "s1", recs[:1], day=6)]
+    paths = stream_jobs.StreamPaths(os.path.join(tmp, "ck"), os.path.join(tmp, "sink"))
+    spark.createDataFrame(first, schemas.EVENT_SCHEMA).write.parquet(os.path.join(source, "a"))
+
+    def stream():
+        return streams.stream_parquet(spark, os.path.join(source, "*"), schemas.EVENT_SCHEMA)
+
+    stream_jobs.start_user_activity(stream(), paths)
+    before = sorted((r["event_id"], r["search_version"])
+                    for r in stream_jobs.read_user_activity(spark, paths).collect())
+    assert before == [("e1", None), ("e1", None), ("e2", "classic"), ("e2", "classic")]
+    spark.createDataFrame(later, schemas.EVENT_SCHEMA).write.parquet(os.path.join(source, "b"))
+    stream_jobs.start_user_activity(stream(), paths)
+    final = stream_jobs.read_user_activity(spark, paths)
+    all_events = spark.createDataFrame(first + later, schemas.EVENT_SCHEMA)
+    assert_same_rows(_rows(final), _rows(activity.user_activity(all_events)))
+    # two task events for s1: every s1 row appears twice, none untagged
+    assert sorted((r["event_id"], r["search_version"]) for r in final.where("search_id = 's1'").collect()) == \
+        [("e1", "guided")] * 4 + [("e6", "guided")] * 2
