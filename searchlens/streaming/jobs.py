@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -46,17 +47,30 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
 
 
-def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+def _committed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The batches written so far, or None before the first commit."""
     try:
         return spark.read.parquet(folder)
-    except Exception:  # nothing committed yet
-        return spark.createDataFrame([], schema.add(BATCH, "long"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    found = _committed(spark, folder)
+    return found if found is not None else spark.createDataFrame([], schema.add(BATCH, "long"))
 
 
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key written by the highest batch (update-mode compaction)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH)
+    """The row of each key written by the highest batch (update-mode compaction).
+
+    A ``max`` over a struct led by the batch id: an aggregation that combines
+    map-side, so a key updated in many batches is reduced before the shuffle.
+    """
+    values = [c for c in df.columns if c not in keys and c != BATCH]
+    latest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_latest")
+    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
 
 
 # ---- search metrics ----------------------------------------------------------------
@@ -171,11 +185,9 @@ def start_api_merge(log: DataFrame, paths: StreamPaths, key: str = "requestId",
 
 def read_api_merge(spark: SparkSession, paths: StreamPaths, key: str = "requestId") -> DataFrame:
     """Merged calls so far: latest state per (day, key) where both halves are present."""
-    try:
-        updates = spark.read.parquet(paths.sink)
-    except Exception:  # nothing committed yet
-        empty = spark.createDataFrame([], schemas.API_LOG_SCHEMA)
-        return api_log.pair_halves(empty, key)
+    updates = _committed(spark, paths.sink)
+    if updates is None:
+        return api_log.pair_halves(spark.createDataFrame([], schemas.API_LOG_SCHEMA), key)
     state = _latest_per_key(updates, [*schemas.STORAGE_DAY_COLUMNS, "_key"])
     return (state.where(F.col("resp").isNotNull() & F.col("req").isNotNull())
             .select(*[F.col("resp")[c].alias(c) for c in api_log.API_COLUMNS],
@@ -244,10 +256,10 @@ def _tagged(rows: DataFrame, tasks: DataFrame) -> DataFrame:
 def read_user_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Activity so far: matched rows plus rows whose search still has no task."""
     rows_dir, tasks_dir, out_dir = (f"{paths.sink}/{p}" for p in ("rows", "tasks", "matched"))
-    try:
-        matched = spark.read.parquet(out_dir).select(*schemas.ACTIVITY_COLUMNS)
-    except Exception:  # nothing committed yet
+    committed = _committed(spark, out_dir)
+    if committed is None:
         return spark.createDataFrame([], schemas.ACTIVITY_SCHEMA)
+    matched = committed.select(*schemas.ACTIVITY_COLUMNS)
     rows = spark.read.parquet(rows_dir).drop(BATCH, "_bucket")
     tasks = spark.read.parquet(tasks_dir).select("search_id")
     untagged = (rows.join(tasks, "search_id", "left_anti")
