@@ -137,3 +137,24 @@ resp AS (SELECT * EXCLUDE (rn) FROM (
 SELECT resp.*, req.requestBody AS requestBodyReq, req.k AS requestIdReq
 FROM resp JOIN req ON resp.requestId = req.k AND resp.year = req.y AND resp.month = req.m
   AND resp.day = req.d"""
+
+
+def api_latency_by_endpoint(log: DataFrame, key: str = "requestId", accuracy: int = 10000) -> DataFrame:
+    """Latency and error report per service, endpoint and storage day of the merged calls.
+
+    Calls are the pairs of :func:`pair_halves` (each storage day on its own);
+    status and latency come from the response half.  Percentiles are
+    approximate (a bounded sketch per group), so a service carrying most of
+    the traffic costs no more memory than a quiet one.
+    """
+    calls = pair_halves(log, key)
+    q = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
+    return (calls.groupBy("service", "endpoint", *schemas.STORAGE_DAY_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.count_if(F.col("status_code") >= 500).alias("server_errors"),
+                 q.alias("q"), F.max("latency_ms").alias("max_latency_ms"))
+            .select("service", "endpoint", F.make_date("year", "month", "day").alias("day"), "calls",
+                    "server_errors",
+                    F.try_divide(F.col("server_errors").cast("double"), F.col("calls")).alias("error_rate"),
+                    F.col("q")[0].alias("p50_latency_ms"), F.col("q")[1].alias("p95_latency_ms"),
+                    "max_latency_ms"))

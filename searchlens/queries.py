@@ -371,3 +371,8 @@ def relevance_ranker(spark: SparkSession, root: str) -> DataFrame:
     from searchlens.plans import ranker
     act = activity.user_activity(tables.read_events(spark, root))
     return ranker.relevance_ranker(act, tables.read_profiles(spark, root))
+
+
+def api_latency_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Latency percentiles and error rates per service, endpoint and day of merged calls."""
+    return api_log.api_latency_by_endpoint(tables.read_api_log(spark, root))

@@ -39,3 +39,28 @@ def test_position_quantiles_meet_rank_error_bound(spark):
             at_or_below = sum(v <= p for v in vals) / n
             # p is a q-quantile up to the allowed slack (ties make the share jump)
             assert below - (0.01 + 1 / n) <= q <= at_or_below + 0.01 + 1 / n
+
+
+def test_api_latency_report_against_brute_force(spark):
+    from searchlens.plans import api_log
+    root = data_root("sf0.01")
+    log = tables.read_api_log(spark, root)
+    calls = api_log.pair_halves(log)
+    values: dict = {}
+    for r in calls.select("service", "endpoint", "year", "month", "day", "latency_ms", "status_code").collect():
+        values.setdefault((r[0], r[1], r[2], r[3], r[4]), []).append((r[5], r[6]))
+    got = api_log.api_latency_by_endpoint(log).collect()
+    assert len(got) == len(values)
+    for r in got:
+        rows = values[(r["service"], r["endpoint"], r["day"].year, r["day"].month, r["day"].day)]
+        assert r["calls"] == len(rows)
+        assert r["server_errors"] == sum(1 for _, s in rows if s is not None and s >= 500)
+        lat = [v for v, _ in rows if v is not None]
+        if not lat:
+            assert r["p50_latency_ms"] is None
+            continue
+        assert r["max_latency_ms"] == max(lat)
+        n = len(lat)
+        for q, p in ((0.5, r["p50_latency_ms"]), (0.95, r["p95_latency_ms"])):
+            assert p in lat
+            assert sum(v < p for v in lat) / n - 1 / n <= q <= sum(v <= p for v in lat) / n + 1 / n
