@@ -18,6 +18,7 @@ from searchlens.functions import dates, rank_info
 from searchlens.operators import extract
 from searchlens.plans import activity as activity_plan
 from searchlens.plans import api_log, metrics, profiles as profile_plan
+from searchlens.session import checkpoint_root
 from searchlens.sources import catalog, sinks, tables
 
 DAY = schemas.STORAGE_DAY_COLUMNS
@@ -85,7 +86,8 @@ def metrics_for_range(activity: DataFrame, out_path: str, start: dt.date | str,
     # the per-search table feeds both outputs; checkpoint it into the shared
     # folder so the activity is scanned and shuffled once for both writes
     spark = activity.sparkSession
-    per_search = per_search.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else per_search
+    checkpoint_root(spark)
+    per_search = per_search.checkpoint(eager=True)
     table = metrics.metrics_from_per_search(per_search).select(*schemas.METRICS_COLUMNS)
     sinks.write_replace(table, out_path)
     sinks.write_replace(per_search.agg(*metrics._summary_aggs()), summary_path or out_path + "_summary")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.plans import labels
+from searchlens.session import checkpoint_root
 
 NUMERIC_FEATURES = ["best_rank", "rank_missing", "recall_source_code", "skills", "experiences",
                     "about_chars", "has_title", "has_profile", "times_shown"]
@@ -85,8 +86,8 @@ def relevance_ranker(activity: DataFrame, profiles: DataFrame, seed: int = 7) ->
     examples = ranking_examples(activity, profiles)
     spark = examples.sparkSession
     # the examples feed several training passes; cut their lineage once
-    if spark.sparkContext.getCheckpointDir():
-        examples = examples.checkpoint(eager=True)
+    checkpoint_root(spark)
+    examples = examples.checkpoint(eager=True)
     model = ranker_pipeline(seed).fit(examples.where(F.col("split") == "train"))
     return model.transform(examples).select(
         "search_id", "user_id", "candidate_id", "split", "label",

@@ -41,17 +41,19 @@ def get_session(app_name: str = "searchlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, streaming progress and scratch tables.
 
-    Jobs that cut lineage, keep streaming progress or need a scratch table
-    write below this folder, which a cluster points at shared storage.  It
-    must be set by the deployment (or by a test) before such jobs run.
+    ``spark.checkpoint.dir`` names it on a cluster.  When a session names
+    none, a folder below the session's warehouse location (the storage the
+    deployment configured for tables) is used and registered as the
+    context's checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_searchlens_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -69,4 +71,5 @@ def folder_tag(path: str) -> str:
     """A short stable tag for an input path, used to keep outputs apart."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]
+    full = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(full.rstrip("/").encode()).hexdigest()[:10]
