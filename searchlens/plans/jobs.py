@@ -68,10 +68,9 @@ def read_days(spark: SparkSession, path: str, days: list[dt.date], template: Dat
     """Rows of the given storage days from a day-partitioned output."""
     if not days:
         return spark.createDataFrame([], template.schema)
-    wanted = F.lit(False)
-    for d in days:
-        wanted = wanted | dates.day_filter(d)
-    return spark.read.schema(template.schema).parquet(path).where(wanted)
+    lo, hi = min(days), max(days)
+    return (spark.read.schema(template.schema).parquet(path)
+            .where(dates.day_range_filter(lo, hi) & dates.storage_day().isin(days)))
 
 
 def metrics_for_range(activity: DataFrame, out_path: str, start: dt.date | str,
