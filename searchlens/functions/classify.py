@@ -92,7 +92,7 @@ def _sql_list(values: list[str]) -> str:
     return ", ".join("'" + v + "'" for v in values)
 
 
-# DuckDB reference forms of the classification rules, used by the tests.
+# The classification rules as DuckDB expressions, used by the tests.
 ACTION_SQL = f"""CASE
   WHEN contains(lower(inner_text), 'good-fit') OR contains(lower(inner_text), 'good_fit')
     THEN CASE WHEN lower(event_name) = 'bulk_move' THEN 'bulk_move_good_fit' ELSE 'good_fit' END

@@ -54,7 +54,7 @@ def problem(oridata: Column | str = "oridata") -> Column:
     )
 
 
-# DuckDB reference forms (used by the tests).  {d} is the document column.
+# The same rules as DuckDB expressions (used by the tests).  {d} is the document column.
 VALID_OBJECT_SQL = ("CASE WHEN json_valid({d}) THEN CASE WHEN json_type({d}) = 'OBJECT' "
                     "THEN {d} END END")
 BASIC_SECTION_SQL = "json_extract(" + VALID_OBJECT_SQL + ", '$.basic')::VARCHAR"

@@ -111,7 +111,7 @@ def quarantine_reason(rank_info: Column | str, v: Column) -> Column:
     )
 
 
-# DuckDB reference forms of the rules above, used by the tests as an
+# The rules above as DuckDB expressions, used by the tests as an
 # independent statement of the same semantics.  ``{j}`` is rank-info text
 # already known to be a JSON object (see RANK_OBJECT_SQL).
 RANK_OBJECT_SQL = ("CASE WHEN json_valid({r}) THEN CASE WHEN json_type({r}) = 'OBJECT' "

@@ -166,7 +166,7 @@ def search_filters(events: DataFrame) -> DataFrame:
     ).distinct()
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 def _extract_sql(where: str, extra: str, extra_first: bool = False) -> str:
     j = "j"

@@ -160,7 +160,7 @@ def user_activity_by_day(events: DataFrame) -> DataFrame:
                               task_versions(events, keys=days), days)
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 _RANK = rank_info
 _J = {"j": "j"}

@@ -86,7 +86,7 @@ def unmatched_api_halves(log: DataFrame, day: dt.date | str, key: str = "request
     return rows.where(F.col(key).isNull()).unionByName(unmatched_keyed)
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 # The day the registered daily jobs process: the latest stored day.
 LATEST_DAY_SQL = "SELECT max(make_date(year, month, day)) FROM api_log"

@@ -165,7 +165,7 @@ def profile_upsert_job(profiles: DataFrame, cells: DataFrame, out_path: str) ->
     return profiles.sparkSession.read.parquet(out_path)
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 RANK_INFO_QUARANTINE_SQL = f"""
 WITH rec AS (SELECT event_id, year, month, day, unnest(payload.candidate_records) AS c FROM tracking_events),

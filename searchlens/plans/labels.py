@@ -95,7 +95,7 @@ def attach_profiles(label_rows: DataFrame, profiles: DataFrame) -> DataFrame:
             .select("candidate_id", *[c for c in LABEL_COLUMNS if c != "candidate_id"], "profile"))
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 def _labels_sql(source: str, per_search: bool) -> str:
     verdict_join = ("LEFT JOIN ver ON ver.user_id = s.user_id AND ver.candidate_id = s.candidate_id "

@@ -204,7 +204,7 @@ def search_ndcg_at_k(activity: DataFrame, k: int) -> DataFrame:
                       F.try_divide(F.col("dcg"), F.when(ideal_gain > 0, ideal_gain)).alias("ndcg"))
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 def _per_search_sql(source: str, keys: str = "") -> str:
     """Per-search counts of ``source`` (a table name or a parenthesised query)."""

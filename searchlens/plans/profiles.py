@@ -120,7 +120,7 @@ def profile_title_counts(profiles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_profiles")))
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 _TITLE = profile_json.TITLE_TEXT_SQL.format(d="oridata")
 _NORM_TITLE = profile_json.NORMALIZED_TITLE_SQL.format(d="oridata")

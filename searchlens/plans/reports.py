@@ -185,7 +185,7 @@ def verdict_conflicts(activity: DataFrame) -> DataFrame:
             .where((F.col("good_rows") > 0) & (F.col("bad_rows") > 0)))
 
 
-# ---- DuckDB reference SQL over the stored tables (used by the tests) -----------
+# ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 _GF = "action IN ('good_fit', 'bulk_move_good_fit')"
 _EVENT_DAY = "(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER))"
