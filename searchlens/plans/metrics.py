@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens import schemas
-from searchlens.functions import classify, dates
+from searchlens.functions import classify, dates, rank_info
+from searchlens.operators.extract import TASK_EVENT
+from searchlens.sources import tables
 
 VALID_MIN_IMPRESSIONS = 3
 CUTOFFS = (25, 50)
@@ -204,6 +206,86 @@ def search_ndcg_at_k(activity: DataFrame, k: int) -> DataFrame:
                       F.try_divide(F.col("dcg"), F.when(ideal_gain > 0, ideal_gain)).alias("ndcg"))
 
 
+# ---- metrics straight from events -------------------------------------------------
+#
+# Tagging activity with its search's task events repeats each row once per
+# task (once when there is none) and changes nothing else a metric reads, so
+# every count of a search is its untagged count times max(n_tasks, 1), and
+# its project set is unchanged.  Aggregating untagged rows per search and
+# joining per-search task counts therefore gives exactly the metrics of the
+# tagged table without materialising or joining the row-level copies.  The
+# same per-search state is what the continuous metrics job keeps.
+
+def _metric_items(events: DataFrame) -> DataFrame:
+    """Per event: one item per activity row it yields, plus one if it is a search task."""
+    ev = events.select(
+        F.col("payload.sourcing.sourcing_search_id").alias("search_id"),
+        classify.project_id().alias("project_id"),
+        classify.action().alias("action"),
+        classify.action_page().alias("action_page"),
+        classify.page_category().alias("page_category"),
+        (F.col("event_name") == TASK_EVENT).alias("is_task"),
+        F.col("payload.candidate_records").alias("records"))
+    item = "struct<is_row:int,rank_info:string>"
+    none = F.array_repeat(F.lit(None).cast(item), 0)
+    rows = F.when(F.col("action").isNotNull() & F.col("action_page").isNotNull()
+                  & F.col("page_category").isNotNull(),
+                  F.transform("records", lambda r: F.struct(F.lit(1).alias("is_row"),
+                                                            r["candidate_rank_info"].alias("rank_info"))))
+    task = F.when(F.col("is_task"), F.array(F.struct(F.lit(0).alias("is_row"),
+                                                     F.lit(None).cast("string").alias("rank_info"))))
+    items = tables.spread(ev.where(F.col("search_id").isNotNull())).select(
+        "search_id", "project_id", "action",
+        F.explode(F.concat(F.coalesce(rows, none), F.coalesce(task, none))).alias("it"))
+    items = items.select("*", rank_info.parse(F.col("it.rank_info")).alias("_ri"))
+    return items.select("search_id", "project_id", "action", F.col("it.is_row").alias("is_row"),
+                        rank_info.rank_lenient(F.col("_ri")).alias("ranking_position"))
+
+
+SEARCH_STATE_DDL = ("search_id string, rows bigint, imps bigint, gf25 bigint, gf50 bigint, gf bigint, "
+                    "tasks bigint, projects array<struct<project_id:string>>")
+
+
+def search_metrics_from_events(events: DataFrame) -> DataFrame:
+    """Search metrics of the activity built from raw events (see the note above)."""
+    return metrics_from_state(search_state(events))
+
+
+def search_state(events: DataFrame) -> DataFrame:
+    """Running per-search state: row counts before task multiplication, task count, projects."""
+    items = _metric_items(events)
+    is_row = F.col("is_row") == 1
+    gf = is_row & classify.is_good_fit()
+    rank = F.col("ranking_position")
+    return items.groupBy("search_id").agg(
+        F.count_if(is_row).alias("rows"),
+        F.count_if(is_row & (F.col("action") == "impression")).alias("imps"),
+        F.count_if(gf & (rank <= 25)).alias("gf25"),
+        F.count_if(gf & (rank <= 50)).alias("gf50"),
+        F.count_if(gf).alias("gf"),
+        F.count_if(~is_row).alias("tasks"),
+        F.collect_set(F.when(is_row, F.struct("project_id"))).alias("projects"))
+
+
+def metrics_from_state(state: DataFrame) -> DataFrame:
+    """Search metrics from per-search state.
+
+    Joining activity to its search's n task events repeats every row n times
+    (once when there is none), so every count is the state count times
+    max(n, 1); the project set is unchanged by the repetition.
+    """
+    copies = F.greatest(F.col("tasks"), F.lit(1))
+    per = state.where(F.col("rows") > 0).select(
+        "search_id", "projects",
+        (F.col("rows") * copies).alias("count"),
+        (F.col("imps") * copies).alias("impressions"),
+        (F.col("gf25") * copies).alias("gf25_cnt"),
+        (F.col("gf50") * copies).alias("gf50_cnt"),
+        (F.col("gf") * copies).alias("gf_cnt"),
+    ).withColumn("valid", F.col("impressions") >= VALID_MIN_IMPRESSIONS)
+    return metrics_from_per_search(per).select(*schemas.METRICS_COLUMNS)
+
+
 # ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 def _per_search_sql(source: str, keys: str = "") -> str:

@@ -143,11 +143,13 @@ def approx_distinct_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_metrics_from_events(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.search_metrics(activity.user_activity(tables.read_events(spark, root)))
+    return metrics.search_metrics_from_events(tables.read_events(spark, root))
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
-    act = activity.user_activity(tables.read_events(spark, root))
+    # labels read only distinct sets and flags of the activity, which repeated
+    # task events cannot change, so the untagged rows give the same labels
+    act = activity.classified_rows(tables.read_events(spark, root))
     return labels.attach_profiles(labels.training_labels(act), tables.read_profiles(spark, root))
 
 
@@ -369,7 +371,7 @@ def streaming_api_merge(spark: SparkSession, root: str) -> DataFrame:
 def relevance_ranker(spark: SparkSession, root: str) -> DataFrame:
     """Train the ranking model on activity built from the events and score all examples."""
     from searchlens.plans import ranker
-    act = activity.user_activity(tables.read_events(spark, root))
+    act = activity.classified_rows(tables.read_events(spark, root))
     return ranker.relevance_ranker(act, tables.read_profiles(spark, root))
 
 

@@ -19,8 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from searchlens import schemas
-from searchlens.functions import classify, rank_info
-from searchlens.operators.extract import TASK_EVENT
 from searchlens.plans import activity, api_log, metrics
 
 BATCH = "batch_id"
@@ -75,84 +73,20 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 # ---- search metrics ----------------------------------------------------------------
 
-def _metric_items(events: DataFrame) -> DataFrame:
-    """Per event: one item per activity row it yields, plus one if it is a search task."""
-    ev = events.select(
-        F.col("payload.sourcing.sourcing_search_id").alias("search_id"),
-        classify.project_id().alias("project_id"),
-        classify.action().alias("action"),
-        classify.action_page().alias("action_page"),
-        classify.page_category().alias("page_category"),
-        (F.col("event_name") == TASK_EVENT).alias("is_task"),
-        F.col("payload.candidate_records").alias("records"))
-    item = "struct<is_row:int,rank_info:string>"
-    none = F.array_repeat(F.lit(None).cast(item), 0)
-    rows = F.when(ev["action"].isNotNull() & ev["action_page"].isNotNull() & ev["page_category"].isNotNull(),
-                  F.transform("records", lambda r: F.struct(F.lit(1).alias("is_row"),
-                                                            r["candidate_rank_info"].alias("rank_info"))))
-    task = F.when(F.col("is_task"), F.array(F.struct(F.lit(0).alias("is_row"),
-                                                     F.lit(None).cast("string").alias("rank_info"))))
-    items = ev.where(F.col("search_id").isNotNull()).select(
-        "search_id", "project_id", "action",
-        F.explode(F.concat(F.coalesce(rows, none), F.coalesce(task, none))).alias("it"))
-    items = items.select("*", rank_info.parse(F.col("it.rank_info")).alias("_ri"))
-    return items.select("search_id", "project_id", "action", F.col("it.is_row").alias("is_row"),
-                        rank_info.rank_lenient(F.col("_ri")).alias("ranking_position"))
-
-
-SEARCH_STATE_DDL = ("search_id string, rows bigint, imps bigint, gf25 bigint, gf50 bigint, gf bigint, "
-                    "tasks bigint, projects array<struct<project_id:string>>")
-
-
-def search_state(events: DataFrame) -> DataFrame:
-    """Running per-search state: row counts before task multiplication, task count, projects."""
-    items = _metric_items(events)
-    is_row = F.col("is_row") == 1
-    gf = is_row & classify.is_good_fit()
-    rank = F.col("ranking_position")
-    return items.groupBy("search_id").agg(
-        F.count_if(is_row).alias("rows"),
-        F.count_if(is_row & (F.col("action") == "impression")).alias("imps"),
-        F.count_if(gf & (rank <= 25)).alias("gf25"),
-        F.count_if(gf & (rank <= 50)).alias("gf50"),
-        F.count_if(gf).alias("gf"),
-        F.count_if(~is_row).alias("tasks"),
-        F.collect_set(F.when(is_row, F.struct("project_id"))).alias("projects"))
-
-
-def metrics_from_state(state: DataFrame) -> DataFrame:
-    """Search metrics from per-search state.
-
-    Joining activity to its search's n task events repeats every row n times
-    (once when there is none), so every count is the state count times
-    max(n, 1); the project set is unchanged by the repetition.
-    """
-    copies = F.greatest(F.col("tasks"), F.lit(1))
-    per = state.where(F.col("rows") > 0).select(
-        "search_id", "projects",
-        (F.col("rows") * copies).alias("count"),
-        (F.col("imps") * copies).alias("impressions"),
-        (F.col("gf25") * copies).alias("gf25_cnt"),
-        (F.col("gf50") * copies).alias("gf50_cnt"),
-        (F.col("gf") * copies).alias("gf_cnt"),
-    ).withColumn("valid", F.col("impressions") >= metrics.VALID_MIN_IMPRESSIONS)
-    return metrics.metrics_from_per_search(per).select(*schemas.METRICS_COLUMNS)
-
-
 def start_search_metrics(events: DataFrame, paths: StreamPaths, trigger_once: bool = True) -> StreamingQuery:
     """Maintain per-search state from an event stream (update mode)."""
     def sink(df: DataFrame, batch_id: int) -> None:
         _write_batch(df, paths.sink, batch_id)
 
-    writer = (search_state(events).writeStream.outputMode("update")
+    writer = (metrics.search_state(events).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(sink))
     return _run(writer, trigger_once)
 
 
 def read_search_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current metrics table from the state updates written so far."""
-    updates = _read_batches(spark, paths.sink, StructType.fromDDL(SEARCH_STATE_DDL))
-    return metrics_from_state(_latest_per_key(updates, ["search_id"]))
+    updates = _read_batches(spark, paths.sink, StructType.fromDDL(metrics.SEARCH_STATE_DDL))
+    return metrics.metrics_from_state(_latest_per_key(updates, ["search_id"]))
 
 
 # ---- API merge ------------------------------------------------------------------------
