@@ -73,7 +73,7 @@ def ranker_pipeline(seed: int = 7) -> Pipeline:
         StringIndexer(inputCol="model_version", outputCol="model_version_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["model_version_idx"], outputCols=["model_version_vec"]),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["model_version_vec"], outputCol="features"),
-        GBTRegressor(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed),
+        GBTRegressor(labelCol="label", featuresCol="features", maxIter=10, maxDepth=3, seed=seed),
     ])
 
 
