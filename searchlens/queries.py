@@ -329,10 +329,12 @@ def merged_log_count(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_paths(spark: SparkSession, root: str, name: str):
     from searchlens.session import checkpoint_root
+    from searchlens.streaming import jobs as stream_jobs
     from searchlens.streaming.jobs import StreamPaths
     tag = folder_tag(root)
-    return StreamPaths(checkpoint=f"{checkpoint_root(spark)}/streams/{tag}/{name}",
-                       sink=f"{output_root(spark)}/{tag}/streams/{name}")
+    version = stream_jobs.LAYOUT_VERSION
+    return StreamPaths(checkpoint=f"{checkpoint_root(spark)}/streams/{version}/{tag}/{name}",
+                       sink=f"{output_root(spark)}/{tag}/streams/{version}/{name}")
 
 
 def streaming_search_metrics(spark: SparkSession, root: str) -> DataFrame:

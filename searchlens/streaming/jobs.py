@@ -23,6 +23,11 @@ from searchlens.plans import activity, api_log, metrics
 
 BATCH = "batch_id"
 
+# Version of the state and sink layout of these jobs.  It is part of the
+# checkpoint and sink folders, so a release that changes the layout starts
+# fresh folders instead of resuming from state it cannot read.
+LAYOUT_VERSION = "v1"
+
 
 @dataclass
 class StreamPaths:
