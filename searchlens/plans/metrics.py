@@ -383,6 +383,7 @@ FROM r GROUP BY {dimension}"""
 
 QUALITY_BY_MODEL_VERSION_SQL = quality_by_sql("model_version")
 QUALITY_BY_SEARCH_VERSION_SQL = quality_by_sql("search_version")
+QUALITY_BY_TEAM_SQL = quality_by_sql("team_id")
 
 
 def search_ndcg_at_k_sql(k: int) -> str:

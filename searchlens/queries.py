@@ -380,3 +380,8 @@ def relevance_ranker(spark: SparkSession, root: str) -> DataFrame:
 def api_latency_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
     """Latency percentiles and error rates per service, endpoint and day of merged calls."""
     return api_log.api_latency_by_endpoint(tables.read_api_log(spark, root))
+
+
+def quality_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, good fits and good-fit rate per team over valid searches."""
+    return metrics.quality_by(tables.read_activity(spark, root), "team_id")
