@@ -28,11 +28,6 @@ def _day_folder(root: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/year={day.year}/month={day.month}/day={day.day}"
 
 
-def _days_of(df: DataFrame) -> list[dt.date]:
-    """Distinct storage days of ``df`` (bounded by the calendar, not the data)."""
-    return sorted(r["day"] for r in tables.stored_days(df).collect())
-
-
 def _write_empty_days(spark: SparkSession, template: DataFrame, root: str,
                       days: list[dt.date]) -> None:
     """Replace the given day folders with an empty dataset of the output schema."""
@@ -52,6 +47,8 @@ def activity_backfill(events: DataFrame, out_path: str, start: dt.date | str,
     start, end = dates.as_date(start), dates.as_date(end)
     in_range = tables.scan_days(events, start, end)
     result = activity_plan.user_activity_by_day(in_range)
+    # one small aggregate over the range: which days have input, and which of
+    # those yield activity (bounded by the calendar, not by the data)
     day_flags = (in_range.groupBy(dates.storage_day().alias("day"))
                  .agg(F.bool_or(activity_plan.qualifies()).alias("active"))
                  .collect())
