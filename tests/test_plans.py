@@ -38,3 +38,39 @@ def test_metrics_scan_activity_once(spark):
     plan = _plan(queries.search_metrics(spark, data_root("sf0.01")))
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<search_id:string,project_id:string,ranking_position:int,action:string>" in plan
+
+
+ALL_JOBS = sorted(n for n, fn in vars(queries).items()
+                  if callable(fn) and getattr(fn, "__module__", "") == queries.__name__
+                  and n not in ("day_span", "latest_day", "activity_window", "most_common_title")
+                  and not n.startswith("_"))
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_no_pairs_and_no_python_rows(spark, name):
+    plan = _plan(getattr(queries, name)(spark, data_root("sf0.001")))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan, node
+
+
+def test_day_range_prunes_partitions(spark, tmp_path):
+    from searchlens.sources import tables
+    act = tables.read_activity(spark, data_root("sf0.01"))
+    act.write.partitionBy("year", "month", "day").parquet(str(tmp_path / "act"))
+    stored = spark.read.parquet(str(tmp_path / "act"))
+    df = tables.scan_days(stored, "2024-02-03", "2024-02-05").select("search_id")
+    plan = _plan(df)
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
+    assert "day" in filters and "month" in filters and "year" in filters
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    read = scan.metrics().get("numFiles").get().value()
+    assert 0 < read <= 3
+
+
+def test_spread_leaves_many_split_inputs_alone(spark):
+    from searchlens.sources import tables
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert tables.spread(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    assert tables.spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
