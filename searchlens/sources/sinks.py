@@ -10,7 +10,8 @@ from searchlens import schemas
 def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   compression: str = "snappy") -> None:
     """Replace a whole Parquet dataset with ``df`` (Spark's overwrite commit)."""
-    writer = df.write.mode("overwrite").option("compression", compression)
+    writer = (df.write.mode("overwrite").option("compression", compression)
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
