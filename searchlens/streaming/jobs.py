@@ -26,7 +26,7 @@ BATCH = "batch_id"
 # Version of the state and sink layout of these jobs.  It is part of the
 # checkpoint and sink folders, so a release that changes the layout starts
 # fresh folders instead of resuming from state it cannot read.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 @dataclass
@@ -60,9 +60,37 @@ def _committed(spark: SparkSession, folder: str) -> DataFrame | None:
         raise
 
 
-def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    found = _committed(spark, folder)
-    return found if found is not None else spark.createDataFrame([], schema.add(BATCH, "long"))
+# Update-mode sinks fold a snapshot into ``<sink>/snapshot/upto=<batch>``
+# every SNAPSHOT_EVERY micro-batches, so reading the current state costs the
+# latest snapshot plus the batches after it, not the whole update history.
+SNAPSHOT_EVERY = 32
+
+
+def _snapshot_dir(sink: str) -> str:
+    return f"{sink}/snapshot"
+
+
+def _current_updates(spark: SparkSession, sink: str) -> DataFrame | None:
+    """Latest snapshot (as a low batch id) plus the update batches written after it."""
+    updates = _committed(spark, f"{sink}/updates")
+    if updates is None:
+        return None
+    snaps = _committed(spark, _snapshot_dir(sink))
+    if snaps is None:
+        return updates
+    upto = snaps.agg(F.max("upto")).first()[0]
+    base = (snaps.where(F.col("upto") == upto).drop("upto")
+            .withColumn(BATCH, F.lit(-1).cast("long")).select(*updates.columns))
+    return base.unionByName(updates.where(F.col(BATCH) > upto))
+
+
+def _write_update_batch(df: DataFrame, sink: str, batch_id: int, keys: list[str]) -> None:
+    """Append one update batch; every SNAPSHOT_EVERY batches fold the state so far."""
+    _write_batch(df, f"{sink}/updates", batch_id)
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        spark = df.sparkSession
+        state = _latest_per_key(_current_updates(spark, sink), keys)
+        state.write.mode("overwrite").parquet(f"{_snapshot_dir(sink)}/upto={batch_id}")
 
 
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,7 +109,7 @@ def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 def start_search_metrics(events: DataFrame, paths: StreamPaths, trigger_once: bool = True) -> StreamingQuery:
     """Maintain per-search state from an event stream (update mode)."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, paths.sink, batch_id)
+        _write_update_batch(df, paths.sink, batch_id, ["search_id"])
 
     writer = (metrics.search_state(events).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(sink))
@@ -90,7 +118,9 @@ def start_search_metrics(events: DataFrame, paths: StreamPaths, trigger_once: bo
 
 def read_search_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current metrics table from the state updates written so far."""
-    updates = _read_batches(spark, paths.sink, StructType.fromDDL(metrics.SEARCH_STATE_DDL))
+    updates = _current_updates(spark, paths.sink)
+    if updates is None:
+        updates = spark.createDataFrame([], StructType.fromDDL(metrics.SEARCH_STATE_DDL).add(BATCH, "long"))
     return metrics.metrics_from_state(_latest_per_key(updates, ["search_id"]))
 
 
@@ -115,7 +145,7 @@ def api_pair_state(log: DataFrame, key: str = "requestId", watermark: str = "1 d
 def start_api_merge(log: DataFrame, paths: StreamPaths, key: str = "requestId",
                     watermark: str = "1 day", trigger_once: bool = True) -> StreamingQuery:
     def sink(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, paths.sink, batch_id)
+        _write_update_batch(df, paths.sink, batch_id, [*schemas.STORAGE_DAY_COLUMNS, "_key"])
 
     writer = (api_pair_state(log, key, watermark).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(sink))
@@ -124,7 +154,7 @@ def start_api_merge(log: DataFrame, paths: StreamPaths, key: str = "requestId",
 
 def read_api_merge(spark: SparkSession, paths: StreamPaths, key: str = "requestId") -> DataFrame:
     """Merged calls so far: latest state per (day, key) where both halves are present."""
-    updates = _committed(spark, paths.sink)
+    updates = _current_updates(spark, paths.sink)
     if updates is None:
         return api_log.pair_halves(spark.createDataFrame([], schemas.API_LOG_SCHEMA), key)
     state = _latest_per_key(updates, [*schemas.STORAGE_DAY_COLUMNS, "_key"])

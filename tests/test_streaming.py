@@ -141,3 +141,17 @@ def test_task_after_its_activity_tags_earlier_rows(spark):
     # two task events for s1: every s1 row appears twice, none untagged
     assert sorted((r["event_id"], r["search_version"]) for r in final.where("search_id = 's1'").collect()) == \
         [("e1", "guided")] * 4 + [("e6", "guided")] * 2
+
+
+def test_snapshots_fold_update_history(spark, monkeypatch):
+    """With a snapshot every two batches the result still equals the batch job."""
+    monkeypatch.setattr(stream_jobs, "SNAPSHOT_EVERY", 2)
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(tmp, "source")
+    os.makedirs(source)
+    _split(os.path.join(data_root("sf0.01"), "api_log.parquet"), source, ["logged_at", "log_id"], 5)
+    paths = stream_jobs.StreamPaths(os.path.join(tmp, "ck"), os.path.join(tmp, "sink"))
+    stream_jobs.start_api_merge(streams.stream_parquet(spark, source, schemas.API_LOG_SCHEMA, 1), paths)
+    assert os.path.isdir(os.path.join(paths.sink, "snapshot"))
+    batch = api_log.pair_halves(tables.read_api_log(spark, data_root("sf0.01")))
+    assert_same_rows(_rows(stream_jobs.read_api_merge(spark, paths)), _rows(batch))
