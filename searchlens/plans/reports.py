@@ -185,6 +185,42 @@ def verdict_conflicts(activity: DataFrame) -> DataFrame:
             .where((F.col("good_rows") > 0) & (F.col("bad_rows") > 0)))
 
 
+def candidate_profile_completeness(activity: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per team and week: distinct candidates shown, and how many have usable profiles.
+
+    A candidate counts once per (team, week) in which it had an impression
+    (UTC week starting Monday).  The shown set is reduced to distinct
+    (team, week, candidate) before it meets the profiles, whose attributes are
+    computed once per profile.
+    """
+    cand = F.col("candidate_id")
+    shown = (activity.where((F.col("action") == "impression") & cand.isNotNull() & (cand != ""))
+             .select("team_id",
+                     F.to_date(F.date_trunc("week", F.timestamp_seconds("timestamp"))).alias("week"),
+                     "candidate_id")
+             .where(F.col("week").isNotNull())
+             .distinct())
+    doc = F.col("oridata")
+    attrs = profiles.select(
+        F.col("uid").alias("candidate_id"),
+        F.lit(True).alias("has_profile"),
+        profile_json.normalized_title().isNotNull().alias("has_title"),
+        (F.coalesce(F.json_array_length(F.get_json_object(doc, "$.basic.skills")), F.lit(0)) > 0)
+        .alias("has_skills"),
+        (F.coalesce(F.json_array_length(F.get_json_object(doc, "$.experience")), F.lit(0)) > 0)
+        .alias("has_experience"))
+    joined = shown.join(attrs, "candidate_id", "left")
+    complete = F.coalesce(F.col("has_title") & F.col("has_skills") & F.col("has_experience"), F.lit(False))
+    return (joined.groupBy("team_id", "week")
+            .agg(F.count(F.lit(1)).alias("shown_candidates"),
+                 F.count_if(F.col("has_profile")).alias("with_profile"),
+                 F.count_if(F.col("has_title")).alias("with_title"),
+                 F.count_if(F.col("has_skills")).alias("with_skills"),
+                 F.count_if(F.col("has_experience")).alias("with_experience"),
+                 F.count_if(complete).alias("complete"))
+            .withColumn("complete_share", F.col("complete") / F.col("shown_candidates")))
+
+
 # ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 _GF = "action IN ('good_fit', 'bulk_move_good_fit')"
@@ -285,3 +321,24 @@ FROM stored_activity
 WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL
   AND (suffix(action, 'good_fit') OR suffix(action, 'not_a_fit'))
 GROUP BY user_id, candidate_id HAVING good_rows > 0 AND bad_rows > 0"""
+
+CANDIDATE_PROFILE_COMPLETENESS_SQL = f"""
+WITH shown AS (
+  SELECT DISTINCT team_id, CAST(date_trunc('week', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER))
+         AS DATE) AS week, candidate_id
+  FROM stored_activity
+  WHERE action = 'impression' AND candidate_id IS NOT NULL AND candidate_id <> '' AND timestamp IS NOT NULL),
+attrs AS (
+  SELECT uid, {profile_json.NORMALIZED_TITLE_SQL.format(d='oridata')} IS NOT NULL AS has_title,
+         coalesce(json_array_length(json_extract({profile_json.VALID_OBJECT_SQL.format(d='oridata')},
+                  '$.basic.skills')), 0) > 0 AS has_skills,
+         coalesce(json_array_length(json_extract({profile_json.VALID_OBJECT_SQL.format(d='oridata')},
+                  '$.experience')), 0) > 0 AS has_experience
+  FROM profiles)
+SELECT team_id, week, count(*) AS shown_candidates, count(a.uid) AS with_profile,
+       count(*) FILTER (WHERE has_title) AS with_title, count(*) FILTER (WHERE has_skills) AS with_skills,
+       count(*) FILTER (WHERE has_experience) AS with_experience,
+       count(*) FILTER (WHERE has_title AND has_skills AND has_experience) AS complete,
+       count(*) FILTER (WHERE has_title AND has_skills AND has_experience) / count(*) AS complete_share
+FROM shown LEFT JOIN attrs a ON a.uid = shown.candidate_id
+GROUP BY team_id, week"""

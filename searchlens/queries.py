@@ -385,3 +385,9 @@ def api_latency_by_endpoint(spark: SparkSession, root: str) -> DataFrame:
 def quality_by_team(spark: SparkSession, root: str) -> DataFrame:
     """Impressions, good fits and good-fit rate per team over valid searches."""
     return metrics.quality_by(tables.read_activity(spark, root), "team_id")
+
+
+def candidate_profile_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and week: shown candidates and how many have title, skills and experience."""
+    return reports.candidate_profile_completeness(tables.read_activity(spark, root),
+                                                  tables.read_profiles(spark, root))

@@ -39,6 +39,7 @@ CASES = {
     "quality_by_model_version": metrics.QUALITY_BY_MODEL_VERSION_SQL,
     "quality_by_search_version": metrics.QUALITY_BY_SEARCH_VERSION_SQL,
     "quality_by_team": metrics.QUALITY_BY_TEAM_SQL,
+    "candidate_profile_completeness": reports.CANDIDATE_PROFILE_COMPLETENESS_SQL,
     "search_ndcg_at_k": metrics.search_ndcg_at_k_sql(queries.DEFAULT_K),
     "recall_source_quality": reports.RECALL_SOURCE_QUALITY_SQL,
     "click_through_by_position": reports.CLICK_THROUGH_BY_POSITION_SQL,
