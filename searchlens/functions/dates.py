@@ -14,9 +14,18 @@ def storage_day(year: str = "year", month: str = "month", day: str = "day") -> C
 
 
 def event_day(ts: Column | str = "timestamp") -> Column:
-    """UTC calendar date of an epoch-seconds timestamp."""
+    """UTC calendar date of an epoch-seconds timestamp.
+
+    Computed by day arithmetic from the epoch, so it is the UTC date whatever
+    the session time zone is.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.timestamp_seconds(c))
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(c / 86400).cast("int"))
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date (time-zone free)."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
 
 
 def epoch_to_text(ts: Column | str = "timestamp") -> Column:

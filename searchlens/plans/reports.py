@@ -196,7 +196,7 @@ def candidate_profile_completeness(activity: DataFrame, profiles: DataFrame) ->
     cand = F.col("candidate_id")
     shown = (activity.where((F.col("action") == "impression") & cand.isNotNull() & (cand != ""))
              .select("team_id",
-                     F.to_date(F.date_trunc("week", F.timestamp_seconds("timestamp"))).alias("week"),
+                     dates.week_start(dates.event_day()).alias("week"),
                      "candidate_id")
              .where(F.col("week").isNotNull())
              .distinct())
