@@ -29,24 +29,10 @@ def parse(rank_info: Column | str = "candidate_rank_info") -> Column:
     return F.from_json(c, FIELDS_DDL)
 
 
-def parse_document(rank_info: Column | str = "candidate_rank_info") -> Column:
-    """The whole rank-info text as one VARIANT; NULL when it is not JSON."""
-    c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
-    return F.try_parse_json(c)
-
-
-def _field(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
-
-
 def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
-
-
 def is_integer(v: Column) -> Column:
     """True when the variant holds a JSON whole number that fits a long."""
     return F.coalesce(_type(v).isin(*_INTEGER), F.lit(False))
@@ -98,16 +84,17 @@ def recall_source(fields: Column) -> Column:
             .when((n == 1) & first_num.isin(1.0, 2.0), F.lit(1))).cast("int")
 
 
-def quarantine_reason(rank_info: Column | str, v: Column) -> Column:
+def quarantine_reason(rank_info: Column | str, fields: Column) -> Column:
     """Why a rank-info record cannot be used, or NULL when it is fine.
 
-    ``v`` is the whole document from :func:`parse_document`.
+    ``fields`` is the parsed struct from :func:`parse`.  ``json_object_keys``
+    is NULL exactly when the text is not a valid JSON object.
     """
     c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
     return (
         F.when(c.isNull(), F.lit("missing"))
-        .when(~is_object(v), F.lit("invalid_json"))
-        .when(~is_integer(_field(v, "$.searchSample")), F.lit("bad_rank"))
+        .when(F.json_object_keys(c).isNull(), F.lit("invalid_json"))
+        .when(~is_integer(fields["searchSample"]), F.lit("bad_rank"))
     )
 
 
