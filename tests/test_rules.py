@@ -209,3 +209,25 @@ def test_dedupe_tasks_tags_each_row_once(spark):
     base = activity.classified_rows(events).count()
     tagged = activity.user_activity(events, dedupe_tasks=True)
     assert tagged.count() == base
+
+
+def test_option_paths_on_real_tables(spark):
+    from conftest import data_root
+    from searchlens.operators import extract
+    from searchlens.plans import profiles
+    from searchlens.sources import tables
+    root = data_root("sf0.01")
+    prof = tables.read_profiles(spark, root)
+    some = [r["uid"] for r in prof.orderBy("uid").limit(3).collect()]
+    got = profiles.profile_multi_get(prof, some + some[:1] + ["no-such-id"])
+    assert sorted(r["uid"] for r in got.collect()) == sorted(some)
+    events = tables.read_events(spark, root)
+    loose = extract.extract_clicks(events).count()
+    strict = extract.extract_clicks(events, strict=True)
+    assert strict.count() <= loose
+    assert strict.where(~strict.action.startswith("click")).count() == 0
+    moves = extract.extract_bulk_moves(events, normalize=True)
+    assert moves.where(moves.bulk_move.isin("good_fit", "not_a_fit")).count() > 0
+    assert moves.where(moves.bulk_move != F.lower(moves.bulk_move)).count() == 0
+    with_payload = extract.extract_clicks(events, with_payload=True)
+    assert "payload" in with_payload.columns and with_payload.count() == loose
