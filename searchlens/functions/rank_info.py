@@ -1,10 +1,10 @@
 """Reading the per-candidate rank-info JSON.
 
 The text is parsed once per record with ``from_json`` into a struct of the
-three fields the jobs use, each kept as a VARIANT, instead of re-parsing the
-string once per field.  Type tests use
-``schema_of_variant`` so that a JSON integer, a quoted number and a string
-can be told apart where a rule needs it.
+three fields the jobs use, instead of re-parsing the string once per field.
+Where a rule depends on the JSON type (a JSON integer versus a quoted number,
+a JSON string versus a number) the field is kept as a VARIANT and tested with
+``schema_of_variant``; where it does not, the field is read as text.
 """
 
 from __future__ import annotations
@@ -29,6 +29,19 @@ def parse(rank_info: Column | str = "candidate_rank_info") -> Column:
     return F.from_json(c, FIELDS_DDL)
 
 
+# The fields the activity table reads, with the rank and model version as
+# JSON text: a number or a quoted number both arrive as their digits, and
+# anything else (true, an object) fails the numeric cast.  Only the retrieval
+# sources keep their JSON types.
+TEXT_FIELDS_DDL = "searchSample string, rankVersion string, recallSource variant"
+
+
+def parse_text(rank_info: Column | str = "candidate_rank_info") -> Column:
+    """Rank-info text parsed once for the activity fields (see TEXT_FIELDS_DDL)."""
+    c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
+    return F.from_json(c, TEXT_FIELDS_DDL)
+
+
 def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -44,11 +57,11 @@ def is_number(v: Column) -> Column:
 
 
 def rank_lenient(fields: Column) -> Column:
-    """searchSample as an int: JSON or quoted number, fractions cut toward zero."""
-    field = fields["searchSample"]
-    as_double = F.when(is_number(field) | (_type(field) == F.lit("STRING")),
-                       F.try_variant_get(field, "$", "double"))
-    return as_double.try_cast("int")
+    """searchSample as an int: JSON or quoted number, fractions cut toward zero.
+
+    ``fields`` comes from :func:`parse_text`.
+    """
+    return fields["searchSample"].try_cast("double").try_cast("int")
 
 
 def rank_strict(fields: Column) -> Column:
@@ -58,8 +71,11 @@ def rank_strict(fields: Column) -> Column:
 
 
 def model_version_text(fields: Column) -> Column:
-    """rankVersion as text, whatever its JSON scalar type; NULL if absent or null."""
-    return F.try_variant_get(fields["rankVersion"], "$", "string")
+    """rankVersion as text, whatever its JSON scalar type; NULL if absent or null.
+
+    ``fields`` comes from :func:`parse_text`.
+    """
+    return fields["rankVersion"]
 
 
 def model_version_string(fields: Column) -> Column:

@@ -29,7 +29,7 @@ def candidate_records_flat(events: DataFrame) -> DataFrame:
     rows = explode_candidates(
         events, "event_id",
         F.col("payload.sourcing.sourcing_search_id").alias("search_id"))
-    rows = rows.select("*", rank_info.parse(F.col("rec.candidate_rank_info")).alias("_ri"))
+    rows = rows.select("*", rank_info.parse_text(F.col("rec.candidate_rank_info")).alias("_ri"))
     v = F.col("_ri")
     return rows.select(
         "event_id", "search_id", F.col("rec.candidate_id").alias("candidate_id"),
@@ -91,7 +91,7 @@ def classified_rows(events: DataFrame, keep: list[str] | None = None) -> DataFra
     ).where(F.col("action").isNotNull() & F.col("action_page").isNotNull()
             & F.col("page_category").isNotNull())
     rows = tables.spread(ev).select("*", F.explode("records").alias("rec")).drop("records")
-    rows = rows.select("*", rank_info.parse(F.col("rec.candidate_rank_info")).alias("_ri"))
+    rows = rows.select("*", rank_info.parse_text(F.col("rec.candidate_rank_info")).alias("_ri"))
     v = F.col("_ri")
     rank = rank_info.rank_lenient(v)
     model = rank_info.model_version_text(v)

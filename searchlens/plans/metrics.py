@@ -237,7 +237,7 @@ def _metric_items(events: DataFrame) -> DataFrame:
     items = tables.spread(ev.where(F.col("search_id").isNotNull())).select(
         "search_id", "project_id", "action",
         F.explode(F.concat(F.coalesce(rows, none), F.coalesce(task, none))).alias("it"))
-    items = items.select("*", rank_info.parse(F.col("it.rank_info")).alias("_ri"))
+    items = items.select("*", rank_info.parse_text(F.col("it.rank_info")).alias("_ri"))
     return items.select("search_id", "project_id", "action", F.col("it.is_row").alias("is_row"),
                         rank_info.rank_lenient(F.col("_ri")).alias("ranking_position"))
 

@@ -71,12 +71,12 @@ def test_rank_info_fields(spark):
             ('{"searchSample":12,"sortByCount":',),
             ('undefined',), ('',), (None,), ('[1, 2]',)]
     df = spark.createDataFrame(rows, schema).select(
-        rank_info.parse(F.col("r")).alias("f"), "r")
-    f = F.col("f")
+        rank_info.parse(F.col("r")).alias("f"), rank_info.parse_text(F.col("r")).alias("t"), "r")
+    f, t = F.col("f"), F.col("t")
     got = [tuple(x) for x in df.select(
-        rank_info.rank_lenient(f), rank_info.rank_strict(f),
-        rank_info.model_version_text(f), rank_info.model_version_string(f),
-        rank_info.recall_source(f), rank_info.quarantine_reason(F.col("r"), f)).collect()]
+        rank_info.rank_lenient(t), rank_info.rank_strict(f),
+        rank_info.model_version_text(t), rank_info.model_version_string(f),
+        rank_info.recall_source(t), rank_info.quarantine_reason(F.col("r"), f)).collect()]
     assert got == [
         (5, 5, "v1", "v1", 0, None),
         (7, None, "3", None, None, "bad_rank"),
