@@ -105,3 +105,20 @@ def test_day_coverage_reports_missing_days(spark):
     assert got[dt.date(2024, 2, 27)] == (0, False)
     assert got[dt.date(2024, 3, 1)][1] is True
     assert len(got) == 5
+
+
+def test_day_partitioned_layout_gives_the_same_results(spark):
+    from searchlens import queries
+    src = data_root("sf0.01")
+    root = os.path.join(_tmp(), "root")
+    os.makedirs(root)
+    for t in ("tracking_events", "stored_activity", "api_log"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.partitionBy("year", "month", "day") \
+            .parquet(f"{root}/{t}.parquet")
+    for t in ("profiles", "profile_cells"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    for name in ("user_activity", "search_metrics_for_range", "merge_api_log", "user_activity_backfill",
+                 "streaming_search_metrics"):
+        flat = getattr(queries, name)(spark, src)
+        parted = getattr(queries, name)(spark, root)
+        assert_same_rows(_rows(parted), _rows(flat))
