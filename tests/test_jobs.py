@@ -122,3 +122,24 @@ def test_day_partitioned_layout_gives_the_same_results(spark):
         flat = getattr(queries, name)(spark, src)
         parted = getattr(queries, name)(spark, root)
         assert_same_rows(_rows(parted), _rows(flat))
+
+
+def test_quarantine_writers_round_trip(spark):
+    from searchlens.plans import api_log, profiles as profile_plan
+    root = data_root("sf0.01")
+    out = _tmp()
+    events = tables.read_events(spark, root)
+    written = jobs.rank_info_quarantine_job(events, os.path.join(out, "rank_info"))
+    assert_same_rows(_rows(written), _rows(jobs.rank_info_quarantine(events)))
+    day_dirs = {d for d in os.listdir(os.path.join(out, "rank_info")) if d.startswith("year=")}
+    assert day_dirs == {"year=2024"}
+    log = tables.read_api_log(spark, root)
+    day = dt.date(2024, 3, 10)
+    halves = jobs.unmatched_api_halves_job(log, os.path.join(out, "api"), day)
+    assert os.path.isdir(os.path.join(out, "api", "year=2024", "month=3", "day=10"))
+    assert_same_rows(_rows(halves), _rows(api_log.unmatched_api_halves(log, day)))
+    prof = tables.read_profiles(spark, root)
+    flagged = jobs.profile_json_validation_job(prof, os.path.join(out, "profiles"))
+    assert_same_rows(_rows(flagged), _rows(profile_plan.profile_json_validation(prof)))
+    merged = jobs.merge_api_log_job(log, os.path.join(out, "merged"), day)
+    assert_same_rows(_rows(merged), _rows(api_log.merge_api_log(log, day)))
