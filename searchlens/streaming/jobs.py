@@ -192,7 +192,9 @@ def start_user_activity(events: DataFrame, paths: StreamPaths, trigger_once: boo
         spark = df.sparkSession
         new_rows = activity.classified_rows(df).withColumn(
             "_bucket", F.pmod(F.xxhash64("search_id"), F.lit(buckets)))
-        new_rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{rows_dir}/{BATCH}={batch_id}")
+        # cluster by bucket first so each bucket folder gets one file per batch
+        (new_rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
+         .parquet(f"{rows_dir}/{BATCH}={batch_id}"))
         rows_now = spark.read.parquet(f"{rows_dir}/{BATCH}={batch_id}")
         _write_batch(rows_now.where(F.col("search_id").isNotNull())
                      .select("search_id", "_bucket").distinct(), index_dir, batch_id)
