@@ -1,0 +1 @@
+"""Column expressions: event classification, rank-info and profile JSON, labels, dates."""

@@ -1,0 +1 @@
+"""Scans of the stored tables (batch and streaming), sinks and catalog tables."""

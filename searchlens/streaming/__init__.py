@@ -1,0 +1 @@
+"""Continuous activity, metrics and API-merge jobs on Structured Streaming."""
