@@ -136,7 +136,7 @@ def write_token_file(docs: DataFrame, tokenizer: str, path: str, work: str) -> N
 
     ordered = (docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
                .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie"))
-    (encode_documents(ordered, tokenizer).mapInArrow(place, "shard long, before long, doc_id long, ids binary")
+    (encode_documents(ordered, tokenizer, place, "shard long, before long, doc_id long, ids binary")
      .write.option("compression", "zstd").parquet(work))
     encoded = spark.read.parquet(work)
     lengths = code_lengths(count_ids(encoded))

@@ -47,8 +47,8 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequence, offset
 
 
-def cut_pieces(encoded: DataFrame, capacity: int, shards: int) -> DataFrame:
-    """Cut documents longer than ``capacity`` tokens; the last piece may be shorter.
+def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, shards: int) -> DataFrame:
+    """Encode documents and cut those longer than ``capacity`` tokens; the last piece may be shorter.
 
     Pieces are dealt to the shards in turn, so no key decides how many one gets.
     """
@@ -69,7 +69,7 @@ def cut_pieces(encoded: DataFrame, capacity: int, shards: int) -> DataFrame:
                 pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids", "shard"])
 
-    return encoded.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, shard long")
+    return encode_documents(docs, tokenizer, cut, "doc_id long, piece int, start long, length long, ids binary, shard long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
@@ -90,5 +90,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
         return table.drop_columns("shard").append_column(
             "sequence_id", pa.array((shard << 32) + sequence)).append_column("offset", pa.array(offset))
 
-    return cut_pieces(encode_documents(docs, tokenizer), capacity, shards).groupBy("shard").applyInArrow(
+    return cut_pieces(docs, tokenizer, capacity, shards).groupBy("shard").applyInArrow(
         pack, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ MARKS = byte_set((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B,
 # white space beyond ASCII, and characters that regular-expression engines class differently
 OTHER_SPACE = re.compile("[\x00-\x08\x0e-\x1f\x7f\x85\xa0 ᠎ -‏    ⁠　﻿]")
 MAYBE_OTHER = byte_set((0x00, 0x08), (0x0E, 0x1F), (0x7F, 0x7F), (0xC2, 0xC2), (0xE1, 0xE3), (0xEF, 0xEF))
-# Distinct pieces kept by a task's process, about 130 bytes each.
-PIECES = 1_000_000
+# Distinct pieces kept by a task's process, about 40 bytes each.
+PIECES = 3_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -55,23 +56,27 @@ class TextEncoder:
         return cls.opened[path]
 
     def forget(self) -> None:
-        self.number: dict[int, int] = {}
-        self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.start, self.length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
-
-    def _store(self, hashes: list[int], pieces: list[str]) -> None:
-        for at in range(0, len(pieces), 8192):
-            for key, encoded in zip(hashes[at:at + 8192],
-                                    self.tokenizer.encode_batch_fast(pieces[at:at + 8192], add_special_tokens=False)):
-                ids, k = encoded.ids, len(self.number)
-                if k >= len(self.start):
-                    self.start, self.length = np.resize(self.start, 2 * k), np.resize(self.length, 2 * k)
-                while self.used + len(ids) > len(self.pool):
-                    self.pool = np.resize(self.pool, 2 * len(self.pool))
-                self.start[k], self.length[k] = self.used, len(ids)
-                self.pool[self.used:self.used + len(ids)] = ids
-                self.used += len(ids)
-                self.number[key] = k
+        """Begin anew with no stored pieces: hashes in order, the place of each one's ids, and the ids."""
+        self.hashes, self.start = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.length, self.pool = np.zeros(0, np.int64), np.zeros(1 << 20, np.uint32)
+        self.used = 0
+
+    def _store(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Encode new pieces, given in order of their hashes."""
+        lengths = np.zeros(len(pieces), np.int64)
+        begin = self.used
+        for at in range(0, len(pieces), 4096):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at:at + 4096], add_special_tokens=False)]
+            lengths[at:at + len(ids)] = [len(x) for x in ids]
+            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+            if self.used + len(flat) > len(self.pool):
+                self.pool = np.concatenate((self.pool, np.zeros(len(self.pool) // 2 + len(flat), np.uint32)))
+            self.pool[self.used:self.used + len(flat)] = flat
+            self.used += len(flat)
+        where = np.searchsorted(self.hashes, hashes)
+        self.start = np.insert(self.start, where, begin + np.cumsum(lengths) - lengths)
+        self.length = np.insert(self.length, where, lengths)
+        self.hashes = np.insert(self.hashes, where, hashes)
 
     def _block(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of texts, and where each text's ids begin."""
@@ -94,19 +99,19 @@ class TextEncoder:
         distinct = coded.dictionary.to_numpy()
         first = np.empty(len(distinct), np.int64)
         first[inverse[::-1]] = np.arange(len(inverse) - 1, -1, -1)
-        if len(self.number) + len(distinct) > PIECES:
+        if len(self.hashes) + len(distinct) > PIECES:
             self.forget()
-        keys, get = distinct.tolist(), self.number.get
-        numbers = [get(key, -1) for key in keys]
-        new = [k for k, number in enumerate(numbers) if number < 0]
-        if new:
+        number = np.searchsorted(self.hashes, distinct)
+        known = number < len(self.hashes)
+        known[known] = self.hashes[number[known]] == distinct[known]
+        if not known.all():
+            new = np.flatnonzero(~known)
+            new = new[np.argsort(distinct[new])]
             raw = data.tobytes()
-            self._store([keys[k] for k in new],
-                        [raw[start[first[k]]:end[first[k]]].decode() for k in new])
-            for k in new:
-                numbers[k] = get(keys[k])
-        number = np.array(numbers, np.int64)[inverse]
-        length = self.length[number].astype(np.int64)
+            self._store(distinct[new], [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())])
+            number = np.searchsorted(self.hashes, distinct)
+        number = number[inverse]
+        length = self.length[number]
         total = np.concatenate(([0], np.cumsum(length)))
         ids = self.pool[np.repeat(self.start[number] - total[:-1], length) + np.arange(total[-1])]
         return ids, total[np.searchsorted(start, at)]
@@ -126,14 +131,16 @@ class TextEncoder:
                     yield ids[where[k]:where[k + 1]]
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """One row (doc_id, ids) for each document, in the order of the input.
+def encode_documents(docs: DataFrame, tokenizer: str, then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                     schema: str) -> DataFrame:
+    """Encode all documents and hand them on to ``then`` in the same task.
 
-    ``ids`` holds all ids of the whole text and then the end id 0, as
-    little-endian unsigned 32-bit integers.  A null text has the end id alone.
-    Other columns are left out, whatever their names.
+    ``then`` gets batches of (doc_id, ids) in the order of the input and
+    returns batches of ``schema``.  ``ids`` holds all ids of the whole text
+    and then the end id 0, as little-endian unsigned 32-bit integers.  A null
+    text has the end id alone.  Other columns are left out, whatever their names.
     """
-    def encode(batches):
+    def encoded(batches):
         end = np.array([END_ID], "<u4").tobytes()
         encoder = TextEncoder.open(tokenizer)
         for batch in batches:
@@ -141,12 +148,10 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
             for ids in encoder.encode(batch.column(1)):
                 rows.append(ids.astype("<u4").tobytes() + end)
                 size += len(rows[-1])
-                if size > 1 << 23:
+                if size > 1 << 22 or first + len(rows) == len(batch):
                     yield pa.record_batch([batch.column(0).slice(first, len(rows)), pa.array(rows, pa.binary())],
                                           names=["doc_id", "ids"])
                     rows, size, first = [], 0, first + len(rows)
-            if rows:
-                yield pa.record_batch([batch.column(0).slice(first, len(rows)), pa.array(rows, pa.binary())],
-                                      names=["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        lambda batches: then(encoded(batches)), schema)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; the arrays below take about 30 bytes for each.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -74,11 +74,11 @@ class _Powers:
     @classmethod
     def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, BLOCK_BYTES * 2)
+            size = max(n, BLOCK_BYTES + 1)
             up, down = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
             up[0] = down[0] = 1
             up, down = np.cumprod(up), np.cumprod(down)
-            if size > BLOCK_BYTES * 4:  # a single very long text; don't keep
+            if size > BLOCK_BYTES * 2:  # a single very long text; don't keep
                 return up, down
             cls.up, cls.down = up, down
         return cls.up, cls.down
