@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm import contamination, huffman, packing, quality_rules, url_filter
+from searchlens.llm.line_duplicates import remove_repeated_lines
+from searchlens.llm.near_duplicates import group_near_duplicates
 from searchlens.llm.storage import new_folder
 from searchlens.llm.tokens import tokenizer_file
 
@@ -66,3 +68,13 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
 def quality_filtered(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether the adaptive quality rules keep it."""
     return quality_rules.filter_by_quality(documents(spark, root))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by shingles of four words."""
+    return group_near_duplicates(documents(spark, root), shingle=4)
+
+
+def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat elsewhere."""
+    return remove_repeated_lines(documents(spark, root)).select("doc_id", "text", "n_lines_removed")
