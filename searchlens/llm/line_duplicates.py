@@ -20,12 +20,12 @@ from searchlens.llm.words import span_hasher, text_blocks
 # Bytes of UTF-8 in a shingle, and in the shortest line compared.  Shorter
 # lines repeat by chance and stay.
 SHINGLE, SHORTEST = 12, 24
-# Lines that share 80 % of their shingles are in a common band 998 times in 1000.
-BANDS, ROWS = 12, 4
+# Lines that share 80 % of their shingles are in a common band 995 times in 1000.
+BANDS, ROWS = 10, 4
 
 
 def _lines(texts: pa.Array):
-    """For each block of texts: row, number in its text, key, first byte and end of each line that is long enough."""
+    """For each block of texts: its bytes; row, number in its text, key, first byte and end of each line that is long enough."""
     for first_row, data, at in text_blocks(texts):
         breaks = np.flatnonzero(data == 10)
         start = np.sort(np.concatenate((at[:-1], breaks + 1)))
@@ -39,17 +39,22 @@ def _lines(texts: pa.Array):
         hasher = span_hasher(data)
         long = end - start >= SHORTEST
         start, end = start[long], end[long]
-        yield first_row + row[long], number[long], hasher(start, end).view(np.int64), start, end, hasher
+        yield data, first_row + row[long], number[long], hasher(start, end).view(np.int64), start, end, hasher
 
 
-def _line_sets(texts: pa.Array, wanted=lambda keys: np.ones(len(keys), bool)):
-    """(key, distinct shingles) of each different line."""
-    for _, _, key, start, end, hasher in _lines(texts):
-        key, first = np.unique(key, return_index=True)
-        some = wanted(key)
-        for k, a, b in zip(key[some].tolist(), start[first[some]].tolist(), end[first[some]].tolist()):
-            at = np.arange(a, b - SHINGLE + 1)
-            yield k, np.unique(hasher(at, at + SHINGLE))
+def _line_shingles(texts: pa.Array):
+    """(key, shingles) of each line; shingles can repeat."""
+    for _, _, _, key, start, end, hasher in _lines(texts):
+        if len(key):
+            at = np.arange(int(end.max()) - SHINGLE + 1)
+            runs = hasher(at, at + SHINGLE)
+            for k, a, b in zip(key.tolist(), start.tolist(), end.tolist()):
+                yield k, runs[a:b - SHINGLE + 1]
+
+
+def _shingle_set(line: bytes) -> np.ndarray:
+    at = np.arange(len(line) - SHINGLE + 1)
+    return np.unique(span_hasher(np.frombuffer(line, np.uint8))(at, at + SHINGLE))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -63,23 +68,27 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.drop("n_lines_removed")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"))
-    clusters = connected_components(candidate_links(texts, lambda batch: _line_sets(batch.column(1)), BANDS, ROWS))
+    clusters = connected_components(candidate_links(texts, lambda batch: _line_shingles(batch.column(1)), BANDS, ROWS))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
     known = KeyFilter(clusters.select("node"))
 
     def candidates(batches):
         for batch in batches:
-            found = dict(_line_sets(batch.column(1), known))
-            yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary())],
-                                  names=["node", "elements"])
-
-    sets = texts.mapInArrow(candidates, "node long, elements binary").join(clusters, "node").select(
-        F.col("component").alias("cluster"), "node", "elements")
-    groups = connected_components(confirmed_links(sets, percent))
+            found = {}
+            for data, _, _, key, start, end, _ in _lines(batch.column(1)):
+                some = known(key)
+                found.update((k, data[a:b].tobytes()) for k, a, b in zip(
+                    key[some].tolist(), start[some].tolist(), end[some].tolist()))
+            yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
+                                  names=["node", "content"])
+
+    sets = texts.mapInArrow(candidates, "node long, content binary").join(clusters, "node").select(
+        F.col("component").alias("cluster"), "node", "content")
+    groups = connected_components(confirmed_links(sets, percent, _shingle_set))
 
     def places(batches):
         for batch in batches:
-            for row, number, key, *_ in _lines(batch.column(1)):
+            for _, row, number, key, *_ in _lines(batch.column(1)):
                 yield pa.record_batch([batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)), pa.array(number),
                                        pa.array(key)], names=["doc_id", "version", "line", "node"])
 

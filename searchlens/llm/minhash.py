@@ -36,15 +36,20 @@ class CirculantMinHash:
         self.ranks = np.lib.stride_tricks.sliding_window_view(np.concatenate((ranks, ranks[:bands * rows])), bands * rows)
         self.salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
-    def band_hashes(self, elements: np.ndarray) -> np.ndarray:
-        """For a set of 64-bit hashes, which must not be empty."""
+    def signature(self, elements: np.ndarray) -> np.ndarray:
+        """All coordinates for a set of 64-bit hashes, which must not be empty and may repeat elements."""
         places = self.scatter[elements & np.uint64(CIRCLE - 1)]
-        signature = self.ranks[places[:1024]].min(axis=0)
+        least = self.ranks[places[:1024]].min(axis=0)
         for at in range(1024, len(places), 1024):
-            signature = np.minimum(signature, self.ranks[places[at:at + 1024]].min(axis=0))
-        total = self.salt.copy()
-        for column in signature.reshape(self.bands, self.rows).T:
-            total = mix(total ^ column)
+            least = np.minimum(least, self.ranks[places[at:at + 1024]].min(axis=0))
+        return least
+
+    def band_hashes(self, signatures: list[np.ndarray]) -> np.ndarray:
+        """A row of band hashes for each signature."""
+        total = np.tile(self.salt, (len(signatures), 1))
+        columns = np.array(signatures).reshape(len(signatures), self.bands, self.rows)
+        for k in range(self.rows):
+            total = mix(total ^ columns[:, :, k])
         return total
 
 
@@ -63,31 +68,53 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
     ``find`` yields a number and the elements for each set in a batch of
     ``sets``.  Sets of a batch that share a hash are linked there, and one of
     them stands for all in the shuffle, so no bucket grows with its copies.
+    Band hashes travel as arrays, one for each batch and range of hashes.
     """
+    ranges = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.array([k * (1 << 64) // ranges - (1 << 63) for k in range(1, ranges)], np.int64)
+
+    def row(part, *arrays):
+        return pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in arrays)], names=["part", "bucket", "a", "b"])
+
     def bucket(batches):
-        hasher = CirculantMinHash(bands, rows)
+        hasher, none = CirculantMinHash(bands, rows), np.zeros(0, np.int64)
         for batch in batches:
-            found = {node: elements for node, elements in find(batch)}
-            if not found:
+            signatures: dict[int, np.ndarray] = {}
+            for node, elements in find(batch):
+                if node not in signatures:
+                    signatures[node] = hasher.signature(elements)
+            if not signatures:
                 continue
-            hashes = np.concatenate([hasher.band_hashes(x) for x in found.values()]).view(np.int64)
-            hashes, node, least = _stars(hashes, np.repeat(np.fromiter(found, np.int64), bands))
+            hashes, node, least = _stars(hasher.band_hashes(list(signatures.values())).ravel().view(np.int64),
+                                         np.repeat(np.fromiter(signatures, np.int64), bands))
             inner = node != least
-            a, b = union_find(node[inner], least[inner])
+            if inner.any():
+                a, b = union_find(node[inner], least[inner])
+                yield row(int(a[0]) % ranges, none, a, b)
             first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-            yield pa.record_batch([pa.array(np.concatenate((hashes[first], a))), pa.array(np.concatenate((least[first], a))),
-                                   pa.array(np.concatenate((least[first], b)))], names=["bucket", "a", "b"])
+            hashes, least = hashes[first], least[first]
+            cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
+            for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
+                if high > low:
+                    yield row(part, hashes[low:high], least[low:high], none)
 
     def join(batches):
-        table = pa.Table.from_batches(batches, pa.schema([("bucket", pa.int64()), ("a", pa.int64()), ("b", pa.int64())]))
-        bucket, a, b = (c.to_numpy() for c in table.columns)
-        if len(a):
-            whole = a == b
-            _, node, least = _stars(bucket[whole], a[whole]) if whole.any() else (a[:0],) * 3
-            a, b = union_find(np.concatenate((a[~whole], node)), np.concatenate((b[~whole], least)))
-        yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    return sets.mapInArrow(bucket, "bucket long, a long, b long").repartition("bucket").mapInArrow(join, "a long, b long")
+        hashes, nodes, a, b = ([np.zeros(0, np.int64)] for _ in range(4))
+        for batch in batches:
+            for bucket, x, y in zip(*(batch.column(k) for k in (1, 2, 3))):
+                bucket, x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (bucket, x, y))
+                for to, values in ((hashes, bucket), (nodes, x)) if len(bucket) else ((a, x), (b, y)):
+                    to.append(values)
+        hashes, nodes = np.concatenate(hashes), np.concatenate(nodes)
+        if len(hashes):
+            _, node, least = _stars(hashes, nodes)
+            a.append(node[node != least])
+            b.append(least[node != least])
+        x, y = union_find(np.concatenate(a), np.concatenate(b))
+        yield pa.record_batch([pa.array(x), pa.array(y)], names=["a", "b"])
+
+    return (sets.mapInArrow(bucket, "part long, bucket binary, a binary, b binary").repartition("part")
+            .mapInArrow(join, "a long, b long"))
 
 
 def similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,10 +141,11 @@ def similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarra
     return np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
 
 
-def confirmed_links(sets: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes], np.ndarray]) -> DataFrame:
     """Links (a, b) that join the similar sets of each cluster.
 
-    ``sets`` has cluster, node and elements (64-bit hashes as binary).  Every
+    ``sets`` has cluster, node and content (binary), from which ``elements_of``
+    makes a set as an array of distinct 64-bit hashes.  Every
     two sets of a cluster are compared on their full elements.  Large clusters
     are cut into blocks and each task compares two blocks; small clusters share tasks.
     """
@@ -133,8 +161,8 @@ def confirmed_links(sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         clusters: dict[int, dict[int, np.ndarray]] = {}
-        for cluster, node, elements in zip(table["cluster"].to_pylist(), table["node"].to_pylist(), table["elements"]):
-            clusters.setdefault(cluster, {})[node] = np.frombuffer(elements.as_buffer(), np.uint64)
+        for cluster, node, content in zip(table["cluster"].to_pylist(), table["node"].to_pylist(), table["content"]):
+            clusters.setdefault(cluster, {})[node] = elements_of(content.as_py())
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for members in clusters.values():
             if len(members) > 1:
@@ -145,7 +173,7 @@ def confirmed_links(sets: DataFrame, percent: int) -> DataFrame:
                 b.append(y)
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    return dealt.select("task", "cluster", "node", "elements").groupBy("task").applyInArrow(compare, "a long, b long")
+    return dealt.select("task", "cluster", "node", "content").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 class KeyFilter:

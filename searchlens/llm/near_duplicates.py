@@ -59,11 +59,12 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
         for batch in batches:
             found = {node: own for _, node, own in shingle_sets(batch.column(1), shingle) if known(np.array([node]))[0]}
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary())],
-                                  names=["node", "elements"])
+                                  names=["node", "content"])
 
-    sets = texts.mapInArrow(candidates, "node long, elements binary").join(clusters, "node").select(
-        F.col("component").alias("cluster"), "node", "elements")
-    groups = connected_components(confirmed_links(sets, percent))
+    sets = texts.mapInArrow(candidates, "node long, content binary").join(clusters, "node").select(
+        F.col("component").alias("cluster"), "node", "content")
+    groups = connected_components(confirmed_links(
+        sets, percent, lambda content: np.frombuffer(content, np.uint64)))
     grouped = member.join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
     grouped = stored(grouped, "grouped")
