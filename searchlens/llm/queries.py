@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import contamination, huffman, packing, quality_rules, url_filter
+from searchlens.llm import contamination, huffman, katz, packing, quality_rules, url_filter
 from searchlens.llm.line_duplicates import remove_repeated_lines
 from searchlens.llm.near_duplicates import group_near_duplicates
 from searchlens.llm.storage import new_folder
@@ -78,3 +78,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat elsewhere."""
     return remove_repeated_lines(documents(spark, root)).select("doc_id", "text", "n_lines_removed")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, by a model learned from four fifths of them."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
+    return katz.score_texts(documents(spark, root), training).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
