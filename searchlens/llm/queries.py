@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import contamination, huffman, katz, packing, quality_rules, url_filter
+from searchlens.llm import contamination, huffman, katz, packing, quality_rules, toxicity, url_filter
 from searchlens.llm.line_duplicates import remove_repeated_lines
 from searchlens.llm.near_duplicates import group_near_duplicates
 from searchlens.llm.storage import new_folder
@@ -85,3 +85,11 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     training = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
     return katz.score_texts(documents(spark, root), training).select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of the doc_ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
+    return toxicity.score_toxicity(documents(spark, root), labels, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
