@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from searchlens.llm.components import connected_components
 from searchlens.llm.minhash import KeyFilter, candidate_links, confirmed_links
 from searchlens.llm.storage import stored
-from searchlens.llm.words import span_hasher, text_blocks
+from searchlens.llm.words import run_hashes, span_hasher, text_blocks
 
 # Bytes of UTF-8 in a shingle, and in the shortest line compared.  Shorter
 # lines repeat by chance and stay.
@@ -36,25 +36,21 @@ def _lines(texts: pa.Array):
         last = np.append(row[1:] != row[:-1], True)
         end[last] = at[row[last] + 1]
         number = np.arange(len(row)) - np.searchsorted(row, row)
-        hasher = span_hasher(data)
         long = end - start >= SHORTEST
         start, end = start[long], end[long]
-        yield data, first_row + row[long], number[long], hasher(start, end).view(np.int64), start, end, hasher
+        yield data, first_row + row[long], number[long], span_hasher(data)(start, end).view(np.int64), start, end
 
 
 def _line_shingles(texts: pa.Array):
     """(key, shingles) of each line; shingles can repeat."""
-    for _, _, _, key, start, end, hasher in _lines(texts):
-        if len(key):
-            at = np.arange(int(end.max()) - SHINGLE + 1)
-            runs = hasher(at, at + SHINGLE)
-            for k, a, b in zip(key.tolist(), start.tolist(), end.tolist()):
-                yield k, runs[a:b - SHINGLE + 1]
+    for data, _, _, key, start, end in _lines(texts):
+        runs = run_hashes(data, SHINGLE)
+        for k, a, b in zip(key.tolist(), start.tolist(), end.tolist()):
+            yield k, runs[a:b - SHINGLE + 1]
 
 
 def _shingle_set(line: bytes) -> np.ndarray:
-    at = np.arange(len(line) - SHINGLE + 1)
-    return np.unique(span_hasher(np.frombuffer(line, np.uint8))(at, at + SHINGLE))
+    return np.unique(run_hashes(np.frombuffer(line, np.uint8), SHINGLE))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -75,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     def candidates(batches):
         for batch in batches:
             found = {}
-            for data, _, _, key, start, end, _ in _lines(batch.column(1)):
+            for data, _, _, key, start, end in _lines(batch.column(1)):
                 some = known(key)
                 found.update((k, data[a:b].tobytes()) for k, a, b in zip(
                     key[some].tolist(), start[some].tolist(), end[some].tolist()))
