@@ -22,7 +22,9 @@ from searchlens.llm.words import mix
 CIRCLE = 1 << 20
 # Sets compared with each other at once; larger clusters are compared block by block.
 BLOCK_SETS = 512
-COLUMNS = 8192
+COLUMNS = 2048
+# Rows of a batch whose signatures are held at once.
+SLICE_ROWS = 2048
 
 
 class CirculantMinHash:
@@ -78,7 +80,7 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
 
     def bucket(batches):
         hasher, none = CirculantMinHash(bands, rows), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
             signatures: dict[int, np.ndarray] = {}
             for node, elements in find(batch):
                 if node not in signatures:

@@ -29,7 +29,7 @@ MARKS = byte_set((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B,
 OTHER_SPACE = re.compile("[\x00-\x08\x0e-\x1f\x7f\x85\xa0 ᠎ -‏    ⁠　﻿]")
 MAYBE_OTHER = byte_set((0x00, 0x08), (0x0E, 0x1F), (0x7F, 0x7F), (0xC2, 0xC2), (0xE1, 0xE3), (0xEF, 0xEF))
 # Distinct pieces kept by a task's process, about 40 bytes each.
-PIECES = 3_000_000
+PIECES = 1_500_000
 
 
 def tokenizer_file(name: str) -> str:
