@@ -69,8 +69,8 @@ def page_category(url: Column | str = "url") -> Column:
 # URL shapes that carry a project id; group 1 drops the first character of
 # the path segment, as the product always has.
 PROJECT_URL_PATTERNS = [
-    r"sourcing_new/.(.*?)/search-result",
-    r"project-list/.(.*?)/search-result",
+    r"(?s)sourcing_new/.(.*?)/search-result",
+    r"(?s)project-list/.(.*?)/search-result",
 ]
 
 

@@ -61,7 +61,10 @@ def rank_lenient(fields: Column) -> Column:
 
     ``fields`` comes from :func:`parse_text`.
     """
-    return fields["searchSample"].try_cast("double").try_cast("int")
+    text = fields["searchSample"]
+    # a cast alone also takes Java's suffixed numbers such as "7d"
+    return F.when(text.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"),
+                  text.try_cast("double").try_cast("int"))
 
 
 def rank_strict(fields: Column) -> Column:

@@ -124,9 +124,10 @@ def rank_info_quarantine(events: DataFrame) -> DataFrame:
 
 
 def rank_info_quarantine_job(events: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write quarantined rank-info records partitioned by storage day."""
-    sinks.write_day_partitions(rank_info_quarantine(events), quarantine_path)
-    return events.sparkSession.read.parquet(quarantine_path).select(
+    """Replace the quarantine with the records found now, partitioned by storage day."""
+    found = rank_info_quarantine(events)
+    sinks.write_replace(found, quarantine_path, partition_by=DAY)
+    return events.sparkSession.read.schema(found.schema).parquet(quarantine_path).select(
         "event_id", "candidate_id", "candidate_rank_info", "reason", *DAY)
 
 

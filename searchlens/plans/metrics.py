@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from searchlens import schemas
 from searchlens.functions import classify, dates, rank_info
 from searchlens.operators.extract import TASK_EVENT
-from searchlens.sources import tables
 
 VALID_MIN_IMPRESSIONS = 3
 CUTOFFS = (25, 50)
@@ -124,10 +123,12 @@ def search_metrics_summary(activity: DataFrame, grain: str = "project") -> DataF
 def daily_search_quality(activity: DataFrame) -> DataFrame:
     """The headline numbers per storage day, each day judged on its own rows."""
     with_day = activity.withColumn("_day", dates.storage_day())
-    return (per_search(with_day, keys=["_day"])
-            .groupBy(F.col("_day").alias("day"))
-            .agg(*_summary_aggs())
-            .select("day", *SUMMARY_COLUMNS))
+    judged = per_search(with_day, keys=["_day"]).groupBy("_day").agg(*_summary_aggs())
+    # a day whose rows all lack a search id still has a row
+    days = with_day.select(F.col("_day").alias("day")).distinct()
+    counts = ["search_total_cnt", "search_valid_cnt"]
+    return (days.join(judged, F.col("day").eqNullSafe(F.col("_day")), "left")
+            .select("day", *[F.coalesce(c, F.lit(0)).alias(c) if c in counts else c for c in SUMMARY_COLUMNS]))
 
 
 def good_fits_at_k(activity: DataFrame, k: int) -> DataFrame:
@@ -234,7 +235,7 @@ def _metric_items(events: DataFrame) -> DataFrame:
                                                             r["candidate_rank_info"].alias("rank_info"))))
     task = F.when(F.col("is_task"), F.array(F.struct(F.lit(0).alias("is_row"),
                                                      F.lit(None).cast("string").alias("rank_info"))))
-    items = tables.spread(ev.where(F.col("search_id").isNotNull())).select(
+    items = ev.where(F.col("search_id").isNotNull()).select(
         "search_id", "project_id", "action",
         F.explode(F.concat(F.coalesce(rows, none), F.coalesce(task, none))).alias("it"))
     items = items.select("*", rank_info.parse_text(F.col("it.rank_info")).alias("_ri"))

@@ -26,18 +26,11 @@ def profile_by_title(profiles: DataFrame, title: str) -> DataFrame:
             .where(F.col("position_title") == F.lit(title)))
 
 
-# Largest id list that is broadcast as is; longer lists are joined the way
-# Spark plans by size (AQE still broadcasts them when they turn out small).
-MAX_BROADCAST_IDS = 100_000
-
-
 def profile_multi_get(profiles: DataFrame, ids: Iterable[str] | DataFrame) -> DataFrame:
     """Profiles of the given candidate ids, with their current position title.
 
-    ``ids`` is either a DataFrame whose first column holds the ids (any size;
-    a semi-join that Spark plans by size) or a driver-side list.  A list of
-    at most MAX_BROADCAST_IDS distinct ids is broadcast; a longer one is
-    joined like a DataFrame.
+    ``ids`` is either a DataFrame whose first column holds the ids or a
+    driver-side list.  Spark plans the semi-join by size in both cases.
     """
     if isinstance(ids, DataFrame):
         keys = ids.select(F.col(ids.columns[0]).alias("uid"))
@@ -46,8 +39,6 @@ def profile_multi_get(profiles: DataFrame, ids: Iterable[str] | DataFrame) -> Da
         schema = T.StructType([T.StructField("uid", T.StringType())])
         distinct = list(dict.fromkeys(ids))
         keys = spark.createDataFrame([(i,) for i in distinct], schema)
-        if len(distinct) <= MAX_BROADCAST_IDS:
-            keys = F.broadcast(keys)
     return (profiles.join(keys, "uid", "left_semi")
             .select("uid", profile_json.position_title_text().alias("position_title"), "oridata"))
 

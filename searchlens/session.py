@@ -30,7 +30,8 @@ def get_session(app_name: str = "searchlens", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    defaults = {} if SparkSession.getActiveSession() else DEFAULT_CONF  # a running session keeps its own values
+    for key, value in {**defaults, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in DEFAULT_CONF.items():

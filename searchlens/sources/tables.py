@@ -29,23 +29,6 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer splits.
-
-    A large table arrives in many splits and is returned unchanged; a table
-    stored as a few large row groups (which Spark cannot split) would
-    otherwise leave most cores idle during per-record work such as JSON
-    parsing.  Filters and column pruning still reach the scan below the
-    repartition.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     return scan_parquet(spark, table_path(root, name), schema)

@@ -126,28 +126,26 @@ def read_search_metrics(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # ---- API merge ------------------------------------------------------------------------
 
-def api_pair_state(log: DataFrame, key: str = "requestId", watermark: str = "1 day") -> DataFrame:
+def api_pair_state(log: DataFrame, key: str = "requestId") -> DataFrame:
     """Per (storage day, key): the smallest-log_id response and request halves so far.
 
-    The event-time window on ``logged_at`` (one UTC day, the storage day)
-    lets the watermark drop the state of days that can no longer change.
+    Halves can arrive in any order and at any distance, so no watermark drops
+    state; it grows with the number of calls and lives in the state store.
     """
     resp = F.struct(*[F.col(c) for c in api_log.API_COLUMNS])
     req = F.struct(F.col("log_id"), F.col("requestBody"), F.col(key).alias("key"))
     return (log.where(F.col(key).isNotNull() & (api_log.is_request() | api_log.is_response()))
-            .withWatermark("logged_at", watermark)
-            .groupBy(F.window("logged_at", "1 day"), *schemas.STORAGE_DAY_COLUMNS, F.col(key).alias("_key"))
+            .groupBy(*schemas.STORAGE_DAY_COLUMNS, F.col(key).alias("_key"))
             .agg(F.min(F.when(api_log.is_response(), resp)).alias("resp"),
-                 F.min(F.when(api_log.is_request(), req)).alias("req"))
-            .drop("window"))
+                 F.min(F.when(api_log.is_request(), req)).alias("req")))
 
 
 def start_api_merge(log: DataFrame, paths: StreamPaths, key: str = "requestId",
-                    watermark: str = "1 day", trigger_once: bool = True) -> StreamingQuery:
+                    trigger_once: bool = True) -> StreamingQuery:
     def sink(df: DataFrame, batch_id: int) -> None:
         _write_update_batch(df, paths.sink, batch_id, [*schemas.STORAGE_DAY_COLUMNS, "_key"])
 
-    writer = (api_pair_state(log, key, watermark).writeStream.outputMode("update")
+    writer = (api_pair_state(log, key).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(sink))
     return _run(writer, trigger_once)
 

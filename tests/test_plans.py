@@ -66,11 +66,3 @@ def test_day_range_prunes_partitions(spark, tmp_path):
     scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
     read = scan.metrics().get("numFiles").get().value()
     assert 0 < read <= 3
-
-
-def test_spread_leaves_many_split_inputs_alone(spark):
-    from searchlens.sources import tables
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread(many) is many
-    one = spark.range(0, 1000, numPartitions=1)
-    assert tables.spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

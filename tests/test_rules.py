@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchlens import schemas
 from searchlens.functions import classify, labels, profile_json, rank_info
-from searchlens.plans import api_log, labels as label_plan, metrics
+from searchlens.plans import api_log, jobs, labels as label_plan, metrics
 
 
 def _one(spark, expr, schema, rows):
@@ -231,3 +231,26 @@ def test_option_paths_on_real_tables(spark):
     assert moves.where(moves.bulk_move != F.lower(moves.bulk_move)).count() == 0
     with_payload = extract.extract_clicks(events, with_payload=True)
     assert "payload" in with_payload.columns and with_payload.count() == loose
+
+
+def test_quoted_rank_must_be_a_plain_number(spark):
+    values = ["7", " 7.9 ", "7d", "7f", "1e1", "x"]
+    df = spark.createDataFrame([(v,) for v in values], "searchSample string").select(F.struct("searchSample").alias("f"))
+    assert [r[0] for r in df.select(rank_info.rank_lenient(F.col("f"))).collect()] == [7, 7, None, None, 10, None]
+
+
+def test_day_without_search_ids_has_a_quality_row(spark):
+    # one made-up impression without a search
+    df = spark.createDataFrame([(None, None, "impression", 1, 2024, 2, 3)],
+                               "search_id string, project_id string, action string, ranking_position int, year int, month int, day int")
+    rows = metrics.daily_search_quality(df).collect()
+    assert [tuple(r)[1:] for r in rows] == [(0, 0, None, None, None, None, None)]
+
+
+def test_quarantine_is_replaced_and_can_be_empty(spark, scratch):
+    schema = schemas.EVENT_SCHEMA
+    bad = spark.createDataFrame([{"event_id": "e", "payload": {"candidate_records": [
+        {"candidate_id": "c", "candidate_rank_info": "not JSON"}]}, "year": 2024, "month": 3, "day": 1}], schema)
+    path = scratch + "/quarantine-test"
+    assert jobs.rank_info_quarantine_job(bad, path).count() == 1
+    assert jobs.rank_info_quarantine_job(bad.where("event_id IS NULL"), path).count() == 0
