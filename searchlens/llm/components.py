@@ -8,7 +8,6 @@ every node at the smallest node near it until the links form stars.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +34,16 @@ def union_find(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(nodes, np.int64), np.array([root(x) for x in nodes], np.int64)
 
 
-def _contract(batches):
-    a, b = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        a, b = union_find(np.concatenate((a, batch.column(0))), np.concatenate((b, batch.column(1))))
-    yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that isn't the smallest of its component, which is its name.
 
     ``links`` has two long columns.  A node without links, or linked to itself
-    alone, has no row.
+    alone, has no row.  Tasks that make links should pass them through
+    ``union_find`` first, so that fewer are shuffled.
     """
     a, b = links.columns
     links = stored(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-                   .mapInArrow(_contract, "a long, b long").distinct(), "links")
+                   .distinct(), "links")
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()

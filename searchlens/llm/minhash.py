@@ -23,6 +23,10 @@ CIRCLE = 1 << 20
 # Sets compared with each other at once; larger clusters are compared block by block.
 BLOCK_SETS = 512
 COLUMNS = 2048
+# Coordinates looked up at once; more leave the processor's cache.
+LOOKUPS = 1 << 18
+# Elements of sets gathered before their signatures are made.
+GATHERED = 1 << 16
 # Rows of a batch whose signatures are held at once.
 SLICE_ROWS = 2048
 
@@ -38,18 +42,23 @@ class CirculantMinHash:
         self.ranks = np.lib.stride_tricks.sliding_window_view(np.concatenate((ranks, ranks[:bands * rows])), bands * rows)
         self.salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
-    def signature(self, elements: np.ndarray) -> np.ndarray:
-        """All coordinates for a set of 64-bit hashes, which must not be empty and may repeat elements."""
-        places = self.scatter[elements & np.uint64(CIRCLE - 1)]
-        least = self.ranks[places[:1024]].min(axis=0)
-        for at in range(1024, len(places), 1024):
-            least = np.minimum(least, self.ranks[places[at:at + 1024]].min(axis=0))
+    def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A row of all coordinates for each set of 64-bit hashes; sets must not be empty and may repeat elements."""
+        at = np.cumsum([0, *(len(s) for s in sets)])
+        places = self.scatter[np.concatenate(sets) & np.uint64(CIRCLE - 1)]
+        least = np.full((len(sets), self.ranks.shape[1]), np.iinfo(np.uint32).max, np.uint32)
+        step = LOOKUPS // least.shape[1]
+        for low in range(0, len(places), step):
+            # the sets with elements in this step; the first may have begun in an earlier one
+            first, end = np.searchsorted(at, low, "right") - 1, min(len(sets), np.searchsorted(at, low + step))
+            found = np.minimum.reduceat(self.ranks[places[low:low + step]], np.maximum(at[first:end] - low, 0), axis=0)
+            np.minimum(least[first:end], found, out=least[first:end])
         return least
 
-    def band_hashes(self, signatures: list[np.ndarray]) -> np.ndarray:
+    def band_hashes(self, signatures: np.ndarray) -> np.ndarray:
         """A row of band hashes for each signature."""
         total = np.tile(self.salt, (len(signatures), 1))
-        columns = np.array(signatures).reshape(len(signatures), self.bands, self.rows)
+        columns = signatures.reshape(len(signatures), self.bands, self.rows)
         for k in range(self.rows):
             total = mix(total ^ columns[:, :, k])
         return total
@@ -81,14 +90,21 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
     def bucket(batches):
         hasher, none = CirculantMinHash(bands, rows), np.zeros(0, np.int64)
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
-            signatures: dict[int, np.ndarray] = {}
+            seen, gathered, size, signatures = {}, [], 0, []
             for node, elements in find(batch):
-                if node not in signatures:
-                    signatures[node] = hasher.signature(elements)
+                if node not in seen:
+                    seen[node] = True
+                    gathered.append(elements)
+                    size += len(elements)
+                if size > GATHERED:
+                    signatures.append(hasher.signatures(gathered))
+                    gathered, size = [], 0
+            if gathered:
+                signatures.append(hasher.signatures(gathered))
             if not signatures:
                 continue
-            hashes, node, least = _stars(hasher.band_hashes(list(signatures.values())).ravel().view(np.int64),
-                                         np.repeat(np.fromiter(signatures, np.int64), bands))
+            hashes, node, least = _stars(hasher.band_hashes(np.concatenate(signatures)).ravel().view(np.int64),
+                                         np.repeat(np.fromiter(seen, np.int64), bands))
             inner = node != least
             if inner.any():
                 a, b = union_find(node[inner], least[inner])

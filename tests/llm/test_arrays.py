@@ -9,7 +9,7 @@ import pytest
 from searchlens.llm.components import union_find
 from searchlens.llm.huffman import Code, code_lengths
 from searchlens.llm.katz import Backoff
-from searchlens.llm.minhash import similar
+from searchlens.llm.minhash import CIRCLE, LOOKUPS, CirculantMinHash, similar
 from searchlens.llm.packing import sum_of_squares
 from searchlens.llm.tokens import TextEncoder, tokenizer_file
 from searchlens.llm.toxicity import AIMED, DENIED, INSULT, NEGATION, OTHER, QUOTED, REPORT, TARGET, match_clause
@@ -67,6 +67,13 @@ def test_similar_sets_by_brute_force():
     assert set(zip(*(x.tolist() for x in similar(sets, 80)))) == expected
 
 
+def test_signatures_are_least_ranks():
+    hasher, random = CirculantMinHash(3, 2), np.random.default_rng(2)
+    sets = [random.integers(0, 1 << 63, n).astype(np.uint64) for n in (1, 5, LOOKUPS // 3, 2, 1, 40)]
+    for elements, got in zip(sets, hasher.signatures(sets), strict=True):
+        assert (got == hasher.ranks[hasher.scatter[elements & np.uint64(CIRCLE - 1)]].min(axis=0)).all()
+
+
 def test_union_find_names_the_smallest():
     node, root = union_find(np.array([5, 3, 9]), np.array([3, 1, 8]))
     assert dict(zip(node.tolist(), root.tolist())) | {1: 1, 8: 8} == {5: 1, 3: 1, 1: 1, 9: 8, 8: 8}
