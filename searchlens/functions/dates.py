@@ -28,17 +28,6 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
 
 
-def epoch_to_text(ts: Column | str = "timestamp") -> Column:
-    """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' (UTC session)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.timestamp_seconds(c), "yyyy-MM-dd HH:mm:ss")
-
-
-def day_partition_key(day_col: Column) -> Column:
-    """Zero-padded ``year=YYYY/month=MM/day=DD`` folder key of a date."""
-    return F.date_format(day_col, "'year='yyyy'/month='MM'/day='dd")
-
-
 def day_filter(day: dt.date) -> Column:
     """Predicate on the partition columns selecting one storage day."""
     return (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
@@ -70,16 +59,9 @@ def default_run_day(now: dt.datetime | None = None, hours_back: int = 24) -> dt.
 
 
 def epoch_parts(ts: Column | str = "timestamp") -> list[Column]:
-    """Year, month, day, hour, minute and second (UTC) of epoch seconds."""
-    t = F.timestamp_seconds(F.col(ts) if isinstance(ts, str) else ts)
-    return [F.year(t).alias("year"), F.month(t).alias("month"), F.dayofmonth(t).alias("day"),
-            F.hour(t).alias("hour"), F.minute(t).alias("minute"), F.second(t).alias("second")]
-
-
-def text_to_epoch(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text (UTC) to epoch seconds."""
-    return F.unix_timestamp(F.col(text) if isinstance(text, str) else text, fmt)
-
-
-def days_before(day_col: Column, n: int) -> Column:
-    return F.date_sub(day_col, n)
+    """Year, month, day, hour, minute and second (UTC) of epoch seconds, in any session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    day = event_day(c)
+    return [F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
+            *(F.pmod(F.floor(c / size), F.lit(count)).cast("int").alias(name)
+              for name, size, count in (("hour", 3600, 24), ("minute", 60, 60), ("second", 1, 60)))]

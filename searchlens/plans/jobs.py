@@ -24,27 +24,26 @@ from searchlens.sources import catalog, sinks, tables
 DAY = schemas.STORAGE_DAY_COLUMNS
 
 
-def _day_folder(root: str, day: dt.date) -> str:
-    return f"{root.rstrip('/')}/year={day.year}/month={day.month}/day={day.day}"
-
-
 def _write_empty_days(spark: SparkSession, template: DataFrame, root: str,
                       days: list[dt.date]) -> None:
     """Replace the given day folders with an empty dataset of the output schema."""
     empty = spark.createDataFrame([], template.drop(*DAY).schema)
     for day in days:
-        sinks.write_replace(empty, _day_folder(root, day))
+        sinks.replace_day(empty, root, day)
 
 
-def activity_backfill(events: DataFrame, out_path: str, start: dt.date | str,
-                      end: dt.date | str) -> DataFrame:
+def activity_backfill(events: DataFrame, out_path: str, start: dt.date | str | None = None,
+                      end: dt.date | str | None = None) -> DataFrame:
     """Build activity for each stored day start..end and replace those day partitions.
 
+    Without a start it processes yesterday (UTC), without an end the start alone.
+
     Task matches stay within one storage day.  Days without input are left
     alone; a day with input but no qualifying rows gets an empty partition.
     Returns the processed days' rows read back from the output.
     """
-    start, end = dates.as_date(start), dates.as_date(end)
+    start = dates.as_date(start or dates.default_run_day())
+    end = dates.as_date(end or start)
     in_range = tables.scan_days(events, start, end)
     result = activity_plan.user_activity_by_day(in_range)
     # one small aggregate over the range: which days have input, and which of
@@ -55,7 +54,7 @@ def activity_backfill(events: DataFrame, out_path: str, start: dt.date | str,
     input_days = sorted(r["day"] for r in day_flags)
     active = {r["day"] for r in day_flags if r["active"]}
     if active:
-        sinks.write_day_partitions(result, out_path)
+        sinks.write_day_partitions(result, out_path, sorted(active))
     _write_empty_days(events.sparkSession, result, out_path,
                       [d for d in input_days if d not in active])
     return read_days(events.sparkSession, out_path, input_days, result)
@@ -90,13 +89,15 @@ def metrics_for_range(activity: DataFrame, out_path: str, start: dt.date | str,
     return spark.read.parquet(out_path)
 
 
-def merge_api_log_job(log: DataFrame, out_path: str, day: dt.date | str,
+def merge_api_log_job(log: DataFrame, out_path: str, day: dt.date | str | None = None,
                       key: str = "requestId") -> DataFrame:
-    """Merge one storage day's API halves and replace that day's merged folder."""
-    day = dates.as_date(day)
+    """Merge one storage day's API halves and replace that day's merged folder.
+
+    Without a day it takes the UTC date of 23 hours ago.
+    """
+    day = dates.as_date(day or dates.default_run_day(hours_back=23))
     merged = api_log.merge_api_log(log, day, key)
-    folder = _day_folder(out_path, day)
-    sinks.write_replace(merged.drop(*DAY), folder)
+    folder = sinks.replace_day(merged.drop(*DAY), out_path, day)
     back = log.sparkSession.read.parquet(folder)
     return back.select(*[F.lit(getattr(day, c)).cast("int").alias(c) if c in DAY else F.col(c)
                          for c in merged.columns])
@@ -107,8 +108,7 @@ def unmatched_api_halves_job(log: DataFrame, quarantine_path: str, day: dt.date
     """Write a day's unpairable rows to the quarantine folder for that day."""
     day = dates.as_date(day)
     rows = api_log.unmatched_api_halves(log, day, key)
-    folder = _day_folder(quarantine_path, day)
-    sinks.write_replace(rows, folder)
+    folder = sinks.replace_day(rows, quarantine_path, day)
     return log.sparkSession.read.parquet(folder)
 
 
@@ -126,7 +126,7 @@ def rank_info_quarantine(events: DataFrame) -> DataFrame:
 def rank_info_quarantine_job(events: DataFrame, quarantine_path: str) -> DataFrame:
     """Replace the quarantine with the records found now, partitioned by storage day."""
     found = rank_info_quarantine(events)
-    sinks.write_replace(found, quarantine_path, partition_by=DAY)
+    sinks.write_replace(sinks.padded_days(found), quarantine_path, partition_by=DAY)
     return events.sparkSession.read.schema(found.schema).parquet(quarantine_path).select(
         "event_id", "candidate_id", "candidate_rank_info", "reason", *DAY)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions import dates
 from searchlens.plans import activity, jobs, metrics, profiles
-from searchlens.sources import tables
+from searchlens.sources import sinks, tables
 
 
 def _rows(df):
@@ -54,6 +54,18 @@ def test_backfill_leaves_other_days_and_empties_days_without_rows(spark):
         jobs.activity_backfill(events, out, "2024-03-05", "2024-03-04")
 
 
+@pytest.mark.parametrize("padded", [True, False])
+def test_backfill_replaces_a_day_however_its_folder_is_named(spark, padded):
+    events = tables.read_events(spark, data_root("sf0.001"))
+    out, day = os.path.join(_tmp(), "activity"), dt.date(2024, 3, 4)
+    old = activity.user_activity_by_day(events)
+    (sinks.padded_days(old) if padded else old).write.partitionBy("year", "month", "day").parquet(out)
+    new = _rows(jobs.activity_backfill(events, out, day, day))
+    assert len(new) > 0
+    assert_same_rows(new, _rows(old.where(dates.day_filter(day))))
+    assert spark.read.parquet(out).count() == old.count()
+
+
 def test_backfill_keeps_task_matches_within_a_day(spark):
     events = tables.read_events(spark, data_root("sf0.01"))
     by_day = activity.user_activity_by_day(events)
@@ -136,7 +148,7 @@ def test_quarantine_writers_round_trip(spark):
     log = tables.read_api_log(spark, root)
     day = dt.date(2024, 3, 10)
     halves = jobs.unmatched_api_halves_job(log, os.path.join(out, "api"), day)
-    assert os.path.isdir(os.path.join(out, "api", "year=2024", "month=3", "day=10"))
+    assert os.path.isdir(os.path.join(out, "api", "year=2024", "month=03", "day=10"))
     assert_same_rows(_rows(halves), _rows(api_log.unmatched_api_halves(log, day)))
     prof = tables.read_profiles(spark, root)
     flagged = jobs.profile_json_validation_job(prof, os.path.join(out, "profiles"))
