@@ -254,3 +254,13 @@ def test_quarantine_is_replaced_and_can_be_empty(spark, scratch):
     path = scratch + "/quarantine-test"
     assert jobs.rank_info_quarantine_job(bad, path).count() == 1
     assert jobs.rank_info_quarantine_job(bad.where("event_id IS NULL"), path).count() == 0
+
+
+def test_rank_info_must_be_one_json_object(spark):
+    # made-up texts, most of them deliberately broken
+    cases = {'{"searchSample": 5}': 5, ' {"searchSample": 5}\n': 5, "{'searchSample': 5}": None, '{"searchSample": 5} junk': None,
+             '{"searchSample": 5},{"searchSample": 6}': None, '{"searchSample": 5}]': None, '{"searchSample": 5': None, "[1]": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select(
+        "t", rank_info.rank_lenient(rank_info.parse_text("t")), rank_info.rank_strict(rank_info.parse("t")),
+        rank_info.quarantine_reason("t", rank_info.parse("t"))).collect()
+    assert {tuple(r) for r in rows} == {(t, n, n, None if n else "invalid_json") for t, n in cases.items()}
