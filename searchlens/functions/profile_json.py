@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from searchlens.functions.json_objects import parse_object
+
 TITLE_PATH = "$.basic.current_position.position_title"
 
 
@@ -12,23 +14,30 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _basic(oridata: Column | str) -> Column:
+    """The ``basic`` value as a VARIANT; a JSON null is one too, a missing key is NULL."""
+    return parse_object(_c(oridata), "basic variant")["basic"]
+
+
 def basic_section(oridata: Column | str = "oridata") -> Column:
-    """The ``basic`` sub-document as compact JSON text, keys in document order.
+    """The ``basic`` value as compact JSON text, keys in document order.
 
-    NULL when the text is NULL, not valid JSON, or has no ``basic`` key.
+    NULL when the text is NULL, not a valid JSON object, or has no ``basic`` key.
     """
-    return F.get_json_object(_c(oridata), "$.basic")
+    basic = _basic(oridata)
+    # a VARIANT sorts its keys, so objects and arrays are taken from the text
+    nested = F.schema_of_variant(basic).rlike("^(OBJECT|ARRAY)")
+    return F.when(nested, F.get_json_object(_c(oridata), "$.basic")).otherwise(F.to_json(basic))
 
 
 def position_title_text(oridata: Column | str = "oridata") -> Column:
     """The current position title as text (any JSON scalar), NULL if absent."""
-    return F.get_json_object(_c(oridata), TITLE_PATH)
+    return F.when(_basic(oridata).isNotNull(), F.get_json_object(_c(oridata), TITLE_PATH))
 
 
 def position_title_string(oridata: Column | str = "oridata") -> Column:
     """The current position title only when it is a JSON string."""
-    current = F.try_parse_json(F.get_json_object(_c(oridata), "$.basic.current_position"))
-    title = F.try_variant_get(current, "$.position_title", "variant")
+    title = F.try_variant_get(_basic(oridata), "$.current_position.position_title", "variant")
     return F.when(F.schema_of_variant(title) == F.lit("STRING"),
                   F.try_variant_get(title, "$", "string"))
 
@@ -46,11 +55,11 @@ def problem(oridata: Column | str = "oridata") -> Column:
     object, 'no_basic' when it has no top-level ``basic`` object.
     """
     doc = _c(oridata)
-    basic = F.get_json_object(doc, "$.basic")
+    fields = parse_object(doc, "basic variant")
     return (
         F.when(doc.isNull(), F.lit("null"))
-        .when(F.json_object_keys(doc).isNull(), F.lit("invalid_json"))
-        .when(F.json_object_keys(basic).isNull(), F.lit("no_basic"))
+        .when(fields.isNull(), F.lit("invalid_json"))
+        .when(~F.coalesce(F.schema_of_variant(fields["basic"]).startswith("OBJECT"), F.lit(False)), F.lit("no_basic"))
     )
 
 

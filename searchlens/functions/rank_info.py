@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from searchlens.functions.json_objects import parse_object
+
 _INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -20,25 +22,13 @@ _INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FIELDS_DDL = "searchSample variant, rankVersion variant, recallSource variant"
 
 
-def _parse_object(text: Column, fields: str) -> Column:
-    """The fields of a JSON object; NULL for other JSON, single quotes, or text after the object.
-
-    Spark's parser stops after the first value, so the text is read as the
-    only element of an array: what follows the object then breaks the array
-    or adds an element, and an index of 1 - size finds only a single one.
-    """
-    closed = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
-    found = F.from_json(closed, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
-    return F.get(found, 1 - F.size(found))
-
-
 def parse(rank_info: Column | str = "candidate_rank_info") -> Column:
     """Rank-info text parsed once into a struct of VARIANT fields.
 
     Text that is not JSON, or JSON that is not an object, gives NULL.
     """
     c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
-    return _parse_object(c, FIELDS_DDL)
+    return parse_object(c, FIELDS_DDL)
 
 
 # The fields the activity table reads, with the rank and model version as
@@ -51,7 +41,7 @@ TEXT_FIELDS_DDL = "searchSample string, rankVersion string, recallSource variant
 def parse_text(rank_info: Column | str = "candidate_rank_info") -> Column:
     """Rank-info text parsed once for the activity fields (see TEXT_FIELDS_DDL)."""
     c = F.col(rank_info) if isinstance(rank_info, str) else rank_info
-    return _parse_object(c, TEXT_FIELDS_DDL)
+    return parse_object(c, TEXT_FIELDS_DDL)
 
 
 def _type(v: Column) -> Column:

@@ -55,7 +55,9 @@ def merge_api_log(log: DataFrame, day: dt.date | str, key: str = "requestId") ->
 def merged_log_count(log: DataFrame, day: dt.date | str, key: str = "requestId") -> DataFrame:
     """Number of merged calls of a day, as one row (0 when there are none)."""
     from searchlens.functions.dates import as_date
-    return merge_api_log(log, day, key).agg(F.count(F.lit(1)).alias("n_calls")).select(
+    halves = (tables.scan_day(log, day).where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.bool_or(is_response()).alias("answered"), F.bool_or(is_request()).alias("asked")))
+    return halves.agg(F.count_if(F.col("answered") & F.col("asked")).alias("n_calls")).select(
         F.lit(as_date(day)).alias("day"), "n_calls")
 
 

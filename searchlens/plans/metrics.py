@@ -32,20 +32,23 @@ def per_search(activity: DataFrame, keys: list[str] | None = None,
     """One row per (keys, search): counts, validity and the set of its projects.
 
     Rows with a NULL search are dropped.  Counts are of rows, so repeated
-    rows count each time.  The project set wraps each id in a struct so that
-    a NULL project is kept as a value.
+    rows count each time.  The rows are first reduced to plain counts per
+    project, so only that small table meets the project lists.  These wrap
+    each id in a struct so that a NULL project is kept as a value.
     """
     keys = keys or []
     gf = classify.is_good_fit()
     rank = F.col("ranking_position")
     return (activity.where(F.col("search_id").isNotNull())
-            .groupBy(*keys, "search_id")
+            .groupBy(*keys, "search_id", "project_id")
             .agg(F.count(F.lit(1)).alias("count"),
                  F.count_if(F.col("action") == "impression").alias("impressions"),
                  F.count_if(gf & (rank <= 25)).alias("gf25_cnt"),
                  F.count_if(gf & (rank <= 50)).alias("gf50_cnt"),
-                 F.count_if(gf).alias("gf_cnt"),
-                 F.collect_set(F.struct(F.col("project_id"))).alias("projects"))
+                 F.count_if(gf).alias("gf_cnt"))
+            .groupBy(*keys, "search_id")
+            .agg(*(F.sum(c).alias(c) for c in ("count", "impressions", "gf25_cnt", "gf50_cnt", "gf_cnt")),
+                 F.collect_list(F.struct("project_id")).alias("projects"))
             .withColumn("valid", F.col("impressions") >= min_impressions))
 
 

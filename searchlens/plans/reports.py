@@ -118,17 +118,19 @@ def impression_stay_time(events: DataFrame) -> DataFrame:
                     "max_stay_time"))
 
 
-def approx_distinct_candidates(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct candidates per team and UTC event day (HyperLogLog++).
+def approx_distinct_candidates(events: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Approximate distinct candidates per team and UTC event day (HyperLogLog).
 
     The sketch merges map-side, so a long range costs one small shuffle of
-    sketches per (team, day) instead of a shuffle of every candidate id.
+    sketches per (team, day) instead of a shuffle of every candidate id.  A
+    group with few candidates has a sketch of a few bytes; the largest has
+    2**log_registers registers and a standard error of 0.8 % at 14.
     """
     rows = extract.explode_candidates(events, "team_id", dates.event_day().alias("event_day"))
     cand = F.col("rec.candidate_id")
     return (rows.where(cand.isNotNull() & (cand != ""))
             .groupBy("team_id", "event_day")
-            .agg(F.approx_count_distinct(cand, rsd).cast("double").alias("approx_candidates")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cand, log_registers)).cast("double").alias("approx_candidates")))
 
 
 def approx_position_quantiles(activity: DataFrame, accuracy: int = 10000) -> DataFrame:

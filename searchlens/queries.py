@@ -328,13 +328,10 @@ def merged_log_count(spark: SparkSession, root: str) -> DataFrame:
 # ---- streams --------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, root: str, name: str):
-    from searchlens.session import checkpoint_root
     from searchlens.streaming import jobs as stream_jobs
-    from searchlens.streaming.jobs import StreamPaths
-    tag = folder_tag(root)
-    version = stream_jobs.LAYOUT_VERSION
-    return StreamPaths(checkpoint=f"{checkpoint_root(spark)}/streams/{version}/{tag}/{name}",
-                       sink=f"{output_root(spark)}/{tag}/streams/{version}/{name}")
+    # progress and results share a folder: a new output folder starts the stream anew
+    folder = f"{output_root(spark)}/{folder_tag(root)}/streams/{stream_jobs.LAYOUT_VERSION}/{name}"
+    return stream_jobs.StreamPaths(checkpoint=f"{folder}/progress", sink=f"{folder}/results")
 
 
 def streaming_search_metrics(spark: SparkSession, root: str) -> DataFrame:

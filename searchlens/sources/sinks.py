@@ -31,8 +31,10 @@ def write_day_partitions(df: DataFrame, path: str, days: list[dt.date]) -> None:
 
     Uses dynamic partition overwrite, so a re-run after a failure rewrites
     the same partitions and leaves the output as a single clean run would.
+    Rows are brought together by day first, large days in several tasks, so
+    that the number of files follows the data.
     """
-    (padded_days(df).write.mode("overwrite")
+    (padded_days(df).hint("rebalance", *schemas.STORAGE_DAY_COLUMNS).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*schemas.STORAGE_DAY_COLUMNS)
        .parquet(path))

@@ -112,6 +112,18 @@ def test_profile_documents(spark):
                    (None, None, "invalid_json"), (None, None, "null")]
 
 
+def test_basic_section_keeps_its_json_form(spark):
+    # documents made up for this test, some of them deliberately broken
+    docs = {'{"basic": {"b": 1, "a": {"z": [1, "x"]}}}': ('{"b":1,"a":{"z":[1,"x"]}}', None),
+            '{"basic": "flat"}': ('"flat"', "no_basic"), '{"basic": 5}': ("5", "no_basic"),
+            '{"basic": "{}"}': ('"{}"', "no_basic"), '{"basic": [1, 2]}': ("[1,2]", "no_basic"),
+            '{"other": {}}': (None, "no_basic"), "{'basic': {}}": (None, "invalid_json"),
+            '{"basic": {}} junk': (None, "invalid_json"), "[]": (None, "invalid_json"), "": (None, "invalid_json")}
+    df = spark.createDataFrame([(d,) for d in docs], "oridata string")
+    got = {r[0]: (r[1], r[2]) for r in df.select("oridata", profile_json.basic_section(), profile_json.problem()).collect()}
+    assert got == docs
+
+
 def _activity(spark, rows):
     cols = ["search_id", "project_id", "user_id", "candidate_id", "team_id", "action", "ranking_position"]
     df = spark.createDataFrame(rows, ", ".join(
