@@ -5,22 +5,21 @@ context loses goes to the words never seen after it, in proportion to their
 probability without context, with a weight that makes the context's
 probabilities sum to one; what single words lose goes to unknown words.
 
-Word counts stay in partitioned tables.  A word can serve in pairs if it makes
-up at least 1/4096 of all tokens.  No more than 4096 words can, at any size of
-the corpus, so the table of their pairs is small enough for every task.
+The counts of all words and pairs stay in partitioned tables.  A task that
+scores texts gets only the entries that occur in them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.llm.storage import stored
-from searchlens.llm.words import NOT_SPACE, HashIndex, mix, words
+from searchlens.llm.words import NOT_SPACE, mix, words
 
-FREQUENT = 4096
 GOOD_TURING_UP_TO = 5
 CHUNK_BYTES = 16 << 20
 END_WORD = mix(np.array([10], np.uint64)).view(np.int64)[0]  # a line break, never part of a word
@@ -40,67 +39,93 @@ def good_turing(having: np.ndarray) -> np.ndarray:
     return np.append(0, np.where((estimate > 0) & (estimate < r), estimate, r - 0.5))
 
 
-def discounted(counts: np.ndarray, estimates: np.ndarray) -> np.ndarray:
-    return np.where(counts <= GOOD_TURING_UP_TO, estimates[np.minimum(counts, GOOD_TURING_UP_TO)], counts)
+def _discounted(count: Column, estimates: np.ndarray) -> Column:
+    small = F.get(F.array(*(F.lit(float(e)) for e in estimates)), count.cast("int"))
+    return F.when(count <= GOOD_TURING_UP_TO, small).otherwise(count.cast("double"))
+
+
+def _having(table: DataFrame, count: str) -> np.ndarray:
+    """How many rows have each count from 0 to 6."""
+    return np.array(table.agg(*(F.count_if(F.col(count) == r) for r in range(GOOD_TURING_UP_TO + 2))).first())
+
+
+def backoff_model(vocabulary: DataFrame, pairs: DataFrame, total: int) -> tuple[DataFrame, np.ndarray, float]:
+    """The parts of the model: a table of words, the estimates of pair counts, and log10 of the chance of an unknown word.
+
+    ``vocabulary`` has word and count, which sum to ``total``, and ``pairs``
+    has context, word and n; no row repeats.  The table adds log10 values to
+    each word: ``alone``, its probability without context; ``weight``, by
+    which it scales that of words never seen after it; and ``scale``, which
+    makes discounted counts of words after it probabilities.
+    """
+    having = _having(vocabulary, "count")
+    estimates, of_pairs = good_turing(having), good_turing(_having(pairs, "n"))
+    lost = float(((np.arange(GOOD_TURING_UP_TO + 1) - estimates) * having[:-1])[1:].sum())
+    # without rare words, half a count is kept for unknown ones
+    share = 1.0 if lost > 0 else 1 - 0.5 / max(total, 1)
+    unknown = float(np.log10((lost or 0.5) / total)) if total else 0.0
+    single = vocabulary.withColumn("alone", _discounted(F.col("count"), estimates) * share / max(total, 1))
+    contexts = pairs.join(single.select("word", "alone"), "word").groupBy("context").agg(
+        F.sum(_discounted(F.col("n"), of_pairs)).alias("kept"), F.sum("alone").alias("seen")).withColumnRenamed("context", "word")
+    kept, seen = F.coalesce("kept", F.lit(0.0)), F.coalesce("seen", F.lit(0.0))
+    # a context that lost nothing gives up half a count too
+    scale = F.when(kept > F.col("count") - 0.5, 1 - 0.5 / F.col("count")).otherwise(1.0) / F.col("count")
+    return single.join(contexts, "word", "left").select(
+        "word", "count", F.log10("alone").alias("alone"), F.log10((1 - kept * scale) / (1 - seen)).alias("weight"),
+        F.log10(scale).alias("scale")), of_pairs, unknown
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each two; ``PAIR_KEY`` is the same in SQL."""
+    word = word.view(np.uint64)
+    return before ^ ((word << np.uint64(1)) | (word >> np.uint64(63))).view(np.int64)
+
+
+PAIR_KEY = "context ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))"
 
 
 class Backoff:
-    """log10 probabilities of words after words.
+    """log10 probabilities of words after words, from the model's entries for some texts.
 
-    ``word`` and ``count`` are the frequent words and their counts, ``pairs``
-    and ``pair_counts`` their pairs as first * len(word) + second by place in
-    the sorted ``word``; ``having`` tells how many words have each count from
-    0 to 6, and ``total`` is the sum of all counts.
+    ``words`` are arrays of word, count, alone, weight and scale, ``pairs``
+    of key and count.
     """
 
-    def __init__(self, word, count, pairs, pair_counts, having, total):
-        self.index = HashIndex(word.view(np.uint64))
-        self.estimates, self.total = good_turing(having), max(total, 1)
-        lost = ((np.arange(GOOD_TURING_UP_TO + 1) - self.estimates) * having[:-1])[1:].sum()
-        # without rare words, half a count is kept for unknown ones
-        self.share = 1.0 if lost > 0 else 1 - 0.5 / self.total
-        self.unknown = np.log10(lost / self.total if lost > 0 else 1 - self.share if total else 1.0)
-        count = count[np.argsort(word.view(np.uint64))]
-        self.pairs, n = pairs, len(word)
-        first, second = np.divmod(pairs, max(n, 1))
-        below = np.bincount(pair_counts[pair_counts <= GOOD_TURING_UP_TO + 1], minlength=GOOD_TURING_UP_TO + 2)
-        kept = discounted(pair_counts, good_turing(below)) / np.maximum(count[first], 1)
-        # a context that lost nothing gives up half a count too
-        full = np.bincount(first, kept, n) > 1 - 0.5 / np.maximum(count, 1)
-        kept = np.where(full[first], kept * (1 - 0.5 / np.maximum(count[first], 1)), kept)
-        self.after = np.log10(kept)
-        alone = 10 ** self.single(count)
-        self.weight = np.log10((1 - np.bincount(first, kept, n)) / (1 - np.bincount(first, alone[second], n)))
-
-    def single(self, counts: np.ndarray) -> np.ndarray:
-        """For words without context, by their counts; 0 is an unknown word."""
-        kept = discounted(counts, self.estimates) * self.share / self.total
-        return np.where(counts > 0, np.log10(np.where(counts > 0, kept, 1)), self.unknown)
-
-    def score(self, before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each word after the one before it, both by place among the frequent words or -1."""
-        result = self.single(counts) + np.where(before >= 0, np.append(self.weight, 0)[before], 0)
-        both = np.flatnonzero((before >= 0) & (word >= 0))
-        if len(self.pairs) and len(both):
-            code = before[both] * len(self.weight) + word[both]
-            at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
-            seen = self.pairs[at] == code
-            result[both[seen]] = self.after[at[seen]]
+    def __init__(self, words: list[np.ndarray], pairs: list[np.ndarray], estimates: np.ndarray, unknown: float):
+        order = np.argsort(words[0])
+        # the last entry stands for unknown words
+        self.word, self.count, self.alone, self.weight, self.scale = (
+            np.append(column[order], last) for column, last in zip(words, (np.iinfo(np.int64).max, 0, unknown, 0, 0)))
+        order = np.argsort(pairs[0])
+        self.key, n = pairs[0][order], pairs[1][order]
+        self.kept = np.log10(np.where(n <= GOOD_TURING_UP_TO, estimates[np.minimum(n, GOOD_TURING_UP_TO)], n))
+
+    def places(self, word: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.word, word)
+        return np.where(self.word[at] == word, at, len(self.word) - 1)
+
+    def score(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """For each word after the one before it."""
+        context = self.places(before)
+        result = self.alone[self.places(word)] + self.weight[context]
+        if len(self.key):
+            key = _pair_keys(before, word)
+            at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+            seen = self.key[at] == key
+            result[seen] = self.kept[at[seen]] + self.scale[context[seen]]
         return result
 
 
-def _places(block, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's tokens, with the end after its words: place among frequent words, the place before it, first token."""
-    place = np.full(len(block.hash) + block.rows, -1)
-    first = block.first_word + np.arange(block.rows + 1)
-    is_end = np.zeros(len(place), bool)
-    is_end[first[1:] - 1] = True
-    at, number = index.find(block.hash)
-    place[np.flatnonzero(~is_end)[at]] = number
-    end = index.find(np.array([END_WORD]).view(np.uint64))[1]
-    place[is_end] = end[0] if len(end) else -1
-    before = np.concatenate((place[-1:], place[:-1]))  # a text begins after the end of another
-    return place, before, first
+def _tokens(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of all texts, with the end after each text's words; the token before each; each text's first token."""
+    word = np.insert(block.hash.view(np.int64), block.first_word[1:], END_WORD)
+    # a text begins after the end of another
+    return word, np.append(END_WORD, word[:-1]), block.first_word + np.arange(block.rows + 1)
+
+
+def _distinct_pairs(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    _, at, number = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+    return before[at], word[at], np.bincount(number, n, len(at)).astype(np.int64)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -150,52 +175,48 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     in_chunk = stored(chunks.mapInArrow(count_words, "chunk long, word long, n long"), "chunk-words")
     vocabulary = stored(in_chunk.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "vocabulary")
-    n, v, *having = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), *(
-        F.count_if(F.col("count") == r) for r in range(GOOD_TURING_UP_TO + 2))).first()
-    frequent = vocabulary.where(F.col("count") * FREQUENT >= n).toPandas()
-    word, count = frequent.word.to_numpy(np.int64), frequent["count"].to_numpy(np.int64)
+    n, v = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     def count_pairs(batches):
-        index, total = HashIndex(word.view(np.uint64)), {}
-        for _, _, learned, texts, _ in rows(batches):
-            for block in words(texts.filter(pa.array(learned)), NOT_SPACE):
-                place, before, _ = _places(block, index)
-                both = (place >= 0) & (before >= 0)
-                codes, times = np.unique(before[both] * len(word) + place[both], return_counts=True)
-                for code, k in zip(codes.tolist(), times.tolist()):
-                    total[code] = total.get(code, 0) + k
-        yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], names=["code", "n"])
-
-    pairs = chunks.mapInArrow(count_pairs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas().sort_values("code")
-    model = Backoff(word, count, pairs.code.to_numpy(np.int64), pairs.n.to_numpy(np.int64), np.array(having), n)
-    known = in_chunk.join(vocabulary, "word").groupBy("chunk").agg(F.collect_list(F.struct("word", "count")).alias("known"))
-
-    def score(batches):
-        for _, doc_ids, learned, texts, (entries,) in rows(batches):
-            entries = entries.values if entries.is_valid else pa.array([], pa.struct([("word", pa.int64()), ("count", pa.int64())]))
-            word, count = (entries.field(k).to_numpy() for k in range(2))
-            order = np.argsort(word)
-            word, count = np.append(word[order], np.iinfo(np.int64).max), np.append(count[order], 0)
-
-            def count_of(hashes):
-                at = np.searchsorted(word, hashes)
-                return np.where(word[at] == hashes, count[at], 0)
-
-            end = count_of(np.array([END_WORD]))[0]
-            base_of = lambda c: np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
+        for chunk, _, learned, texts, _ in rows(batches):
+            found = []
+            for block in words(texts, NOT_SPACE):
+                word, before, first = _tokens(block)
+                found.append(_distinct_pairs(before, word, np.repeat(learned[block.first_row:block.first_row + block.rows], np.diff(first))))
+            context, word, times = _distinct_pairs(*(np.concatenate(column) for column in zip(*found)))
+            yield pa.record_batch([pa.array(np.full(len(word), chunk)), pa.array(context), pa.array(word), pa.array(times)],
+                                  names=["chunk", "context", "word", "n"])
+
+    # each chunk's pairs with their counts in all training texts
+    same = Window.partitionBy("context", "word")
+    pairs = stored(chunks.mapInArrow(count_pairs, "chunk long, context long, word long, n long").select(
+        "chunk", "context", "word", F.sum("n").over(same).alias("n"), (F.min("chunk").over(same) == F.col("chunk")).alias("is_first"))
+        .where("n > 0"), "chunk-pairs")
+    model, estimates, unknown = backoff_model(vocabulary, pairs.where("is_first").select("context", "word", "n"), n)
+    of_word = F.struct("alone", "weight", "scale")
+    entries = in_chunk.select("chunk", "word").join(model, "word").select(
+        "chunk", F.col("word").alias("key"), F.col("count").alias("n"), of_word.alias("of_word"))
+    entries = entries.union(pairs.select("chunk", F.expr(PAIR_KEY), "n", F.lit(None).cast(entries.schema["of_word"].dataType)))
+
+    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        is_word = known["of_word"].is_valid()
+        of_words, of_pairs = known.filter(is_word), known.filter(pc.invert(is_word))
+        values = of_words["of_word"].combine_chunks()
+        backoff = Backoff([of_words["key"].to_numpy(), of_words["n"].to_numpy(), *(pc.struct_field(values, k).to_numpy(
+            zero_copy_only=False) for k in range(3))], [of_pairs["key"].to_numpy(), of_pairs["n"].to_numpy()], estimates, unknown)
+        found = []
+        for _, doc_ids, learned, texts, _ in rows(chunk.to_batches()):
             for block in words(texts, NOT_SPACE):
-                own = count_of(block.hash.view(np.int64))
-                size = np.diff(block.first_word)
-                place, before, first = _places(block, model.index)
-                counts = np.full(len(place), end)
-                counts[np.delete(np.arange(len(place)), first[1:] - 1)] = own
+                word, before, first = _tokens(block)
+                count = backoff.count[backoff.places(word)]
                 part = slice(block.first_row, block.first_row + block.rows)
-                yield pa.record_batch([
-                    doc_ids[part], pa.array(learned[part].astype(bool)), pa.array(size + 1),
-                    pa.array(np.bincount(block.row, own > 0, block.rows).astype(np.int64) + int(end > 0)), pa.array(np.full(block.rows, n)),
-                    pa.array(np.bincount(block.row, base_of(own), block.rows) + base_of(end)),
-                    pa.array(np.add.reduceat(model.score(before, place, counts), first[:-1]))],
-                    names=["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return chunks.join(known, "chunk", "left").select("chunk", "doc_ids", "learned", "texts", "known").mapInArrow(
+                total = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
+                found.append(pa.record_batch([
+                    doc_ids[part], pa.array(learned[part].astype(bool)), pa.array(np.diff(first)), total((count > 0).astype(np.int64)),
+                    pa.array(np.full(block.rows, n)), total(np.log10((count + 0.5) / (n + 0.5 * (v + 1)))),
+                    total(backoff.score(before, word))],
+                    names=["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        return pa.Table.from_batches(found)
+
+    return chunks.groupBy("chunk").cogroup(entries.groupBy("chunk")).applyInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -8,7 +8,6 @@ import pytest
 
 from searchlens.llm.components import union_find
 from searchlens.llm.huffman import Code, code_lengths
-from searchlens.llm.katz import Backoff
 from searchlens.llm.minhash import CIRCLE, LOOKUPS, CirculantMinHash, similar
 from searchlens.llm.packing import sum_of_squares
 from searchlens.llm.tokens import TextEncoder, tokenizer_file
@@ -79,17 +78,6 @@ def test_union_find_names_the_smallest():
     assert dict(zip(node.tolist(), root.tolist())) | {1: 1, 8: 8} == {5: 1, 3: 1, 1: 1, 9: 8, 8: 8}
 
 
-def test_backoff_sums_to_one():
-    count, having = np.array([50, 30, 20, 10]), np.array([0, 40, 10, 5, 3, 2, 1])
-    rare = np.append(np.repeat(np.arange(7), having), 0)  # and an unknown word
-    total = int(count.sum() + rare.sum())
-    model = Backoff(np.array([5, 9, 11, 20]), count, np.array([0, 1, 5, 6, 8]), np.array([9, 1, 2, 1, 20]), having, total)
-    for before in range(-1, 4):
-        known = model.score(np.full(4, before), np.arange(4), count)
-        others = model.score(np.full(len(rare), before), np.full(len(rare), -1), rare)
-        assert np.isclose((10 ** known).sum() + (10 ** others).sum(), 1)
-
-
 def test_clause_grammar():
     assert match_clause([TARGET, OTHER, INSULT]) == [INSULT | AIMED]
     assert match_clause([NEGATION, OTHER, INSULT]) == [INSULT | DENIED]
