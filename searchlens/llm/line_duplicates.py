@@ -2,7 +2,8 @@
 
 Lines are compared by their sets of character shingles: circulant MinHash
 bands find candidates, exact comparison confirms them, and of each connected
-component only the first line stays.
+component only the first line stays.  Short lines, such as those of menus and
+footers, repeat if they are equal.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from pyspark.sql import functions as F
 from searchlens.llm.components import connected_components
 from searchlens.llm.minhash import KeyFilter, candidate_links, confirmed_links
 from searchlens.llm.storage import stored
-from searchlens.llm.words import run_hashes, span_hasher, text_blocks
+from searchlens.llm.words import NOT_SPACE, run_hashes, span_hasher, text_blocks
 
-# Bytes of UTF-8 in a shingle, and in the shortest line compared.  Shorter
-# lines repeat by chance and stay.
+# Bytes of UTF-8 in a shingle, and in the shortest line that can be similar to
+# others without being equal.
 SHINGLE, SHORTEST = 12, 24
 # Lines that share 80 % of their shingles are in a common band 995 times in 1000.
 BANDS, ROWS = 10, 4
 
 
-def _lines(texts: pa.Array):
-    """For each block of texts: its bytes; row, number in its text, key, first byte and end of each line that is long enough."""
+def _lines(texts: pa.Array, shortest: int = 1):
+    """For each block of texts: its bytes; row, number in its text, key, first byte and end of each line that is long enough and not blank."""
     for first_row, data, at in text_blocks(texts):
         breaks = np.flatnonzero(data == 10)
         start = np.sort(np.concatenate((at[:-1], breaks + 1)))
@@ -36,14 +37,15 @@ def _lines(texts: pa.Array):
         last = np.append(row[1:] != row[:-1], True)
         end[last] = at[row[last] + 1]
         number = np.arange(len(row)) - np.searchsorted(row, row)
-        long = end - start >= SHORTEST
-        start, end = start[long], end[long]
-        yield data, first_row + row[long], number[long], span_hasher(data)(start, end).view(np.int64), start, end
+        filled = np.append(0, np.cumsum(NOT_SPACE[data]))
+        some = (end - start >= shortest) & (filled[end] > filled[start])
+        start, end = start[some], end[some]
+        yield data, first_row + row[some], number[some], span_hasher(data)(start, end).view(np.int64), start, end
 
 
 def _line_shingles(texts: pa.Array):
     """(key, shingles) of each line; shingles can repeat."""
-    for data, _, _, key, start, end in _lines(texts):
+    for data, _, _, key, start, end in _lines(texts, SHORTEST):
         runs = run_hashes(data, SHINGLE)
         for k, a, b in zip(key.tolist(), start.tolist(), end.tolist()):
             yield k, runs[a:b - SHINGLE + 1]
@@ -58,8 +60,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines are similar if their shingle sets share ``percent`` % of their
     union; A-Z count as lower case.  The line that stays is the first by
-    doc_id and place.  Lines under 24 bytes always stay, and so do null and
-    empty texts.  A text may become empty.  Rows that repeat both doc_id and
+    doc_id and place.  Lines under 24 bytes are similar only if equal.  Blank
+    lines always stay, and so do null and empty texts.  A text may become empty.  Rows that repeat both doc_id and
     text are treated as one document.  An input column n_lines_removed is replaced.
     """
     docs = docs.drop("n_lines_removed")
@@ -71,7 +73,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     def candidates(batches):
         for batch in batches:
             found = {}
-            for data, _, _, key, start, end in _lines(batch.column(1)):
+            for data, _, _, key, start, end in _lines(batch.column(1), SHORTEST):
                 some = known(key)
                 found.update((k, data[a:b].tobytes()) for k, a, b in zip(
                     key[some].tolist(), start[some].tolist(), end[some].tolist()))

@@ -30,7 +30,13 @@ def test_repeated_lines(spark, docs):
     assert remove_repeated_lines(docs).count() == docs.count()
     line = "a line that is long enough to be compared with others"
     rows = spark.createDataFrame([(1, f"{line}\nx"), (2, f"own text\n{line}!\nx"), (3, None)], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in remove_repeated_lines(rows).collect()} == {1: f"{line}\nx", 2: "own text\nx", 3: None}
+    assert {r.doc_id: r.text for r in remove_repeated_lines(rows).collect()} == {1: f"{line}\nx", 2: "own text", 3: None}
+
+
+def test_short_lines_repeat_if_equal(spark):
+    rows = [(1, "Home\n\nfirst text"), (2, "home\n\nHomes\n \nсвязь"), (3, "связь\n\n \nthird")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "Home\n\nfirst text", 2: "\nHomes\n \nсвязь", 3: "\n \nthird"}
 
 
 def test_packing_and_token_file(spark, docs):
