@@ -16,13 +16,25 @@ from pyspark.sql import functions as F
 from searchlens.llm.components import connected_components
 from searchlens.llm.minhash import KeyFilter, candidate_links, confirmed_links
 from searchlens.llm.storage import stored
-from searchlens.llm.words import NOT_SPACE, run_hashes, span_hasher, text_blocks
+from searchlens.llm.words import NOT_SPACE, span_hasher, text_blocks
 
-# Bytes of UTF-8 in a shingle, and in the shortest line that can be similar to
-# others without being equal.
-SHINGLE, SHORTEST = 12, 24
-# Lines that share 80 % of their shingles are in a common band 995 times in 1000.
-BANDS, ROWS = 10, 4
+# Characters in a shingle, and in the shortest line that can be similar to
+# others without being equal: any other last character costs a shorter one
+# more than a fifth of the shingles.
+SHINGLE, SHORTEST = 5, 13
+# Lines that share 80 % are in no common band with a chance of 5 in a million.
+BANDS, ROWS = 40, 6
+
+
+def _characters_before(data: np.ndarray) -> np.ndarray:
+    """How many characters of UTF-8 begin before each byte, and before the end."""
+    return np.append(0, np.cumsum((data & 0xC0) != 0x80))
+
+
+def _shingles(data: np.ndarray) -> np.ndarray:
+    """Hashes of the shingles that begin at each character."""
+    at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    return span_hasher(data)(at[:-SHINGLE], at[SHINGLE:])
 
 
 def _lines(texts: pa.Array, shortest: int = 1):
@@ -38,7 +50,8 @@ def _lines(texts: pa.Array, shortest: int = 1):
         end[last] = at[row[last] + 1]
         number = np.arange(len(row)) - np.searchsorted(row, row)
         filled = np.append(0, np.cumsum(NOT_SPACE[data]))
-        some = (end - start >= shortest) & (filled[end] > filled[start])
+        before = _characters_before(data)
+        some = (before[end] - before[start] >= shortest) & (filled[end] > filled[start])
         start, end = start[some], end[some]
         yield data, first_row + row[some], number[some], span_hasher(data)(start, end).view(np.int64), start, end
 
@@ -46,13 +59,13 @@ def _lines(texts: pa.Array, shortest: int = 1):
 def _line_shingles(texts: pa.Array):
     """(key, shingles) of each line; shingles can repeat."""
     for data, _, _, key, start, end in _lines(texts, SHORTEST):
-        runs = run_hashes(data, SHINGLE)
-        for k, a, b in zip(key.tolist(), start.tolist(), end.tolist()):
+        runs, before = _shingles(data), _characters_before(data)
+        for k, a, b in zip(key.tolist(), before[start].tolist(), before[end].tolist()):
             yield k, runs[a:b - SHINGLE + 1]
 
 
 def _shingle_set(line: bytes) -> np.ndarray:
-    return np.unique(run_hashes(np.frombuffer(line, np.uint8), SHINGLE))
+    return np.unique(_shingles(np.frombuffer(line, np.uint8)))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -60,7 +73,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines are similar if their shingle sets share ``percent`` % of their
     union; A-Z count as lower case.  The line that stays is the first by
-    doc_id and place.  Lines under 24 bytes are similar only if equal.  Blank
+    doc_id and place.  Lines under 13 characters are similar only if equal.  Blank
     lines always stay, and so do null and empty texts.  A text may become empty.  Rows that repeat both doc_id and
     text are treated as one document.  An input column n_lines_removed is replaced.
     """

@@ -95,15 +95,6 @@ def span_hasher(data: np.ndarray, lower: bool = True) -> Callable[[np.ndarray, n
     return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the ``length`` bytes from each place on, A-Z lower-cased, as ``span_hasher`` gives them."""
-    n = max(0, len(data) - length + 1)
-    up, down = _Powers.get(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[LOWER][data] * up[:len(data)], out=sums[1:])
-    return mix((sums[length:length + n] - sums[:n]) * down[:n])
-
-
 class Words(NamedTuple):
     """Words in text order: row of each in its column, byte range in ``data``, hash."""
 

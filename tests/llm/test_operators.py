@@ -39,6 +39,13 @@ def test_short_lines_repeat_if_equal(spark):
     assert {r.doc_id: r.text for r in found} == {1: "Home\n\nfirst text", 2: "\nHomes\n \nсвязь", 3: "\n \nthird"}
 
 
+def test_lines_with_one_other_character_repeat(spark):
+    latin, cyrillic = "The office is open on 3 May for all who want to visit us", "Библиотека открыта 3 мая для всех, кто хочет к нам прийти"
+    rows = [(1, f"{latin}\n{cyrillic}"), (2, f"own\n{latin.replace('3', '4')}\n{cyrillic.replace('3', '4')}")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "own"}
+
+
 def test_packing_and_token_file(spark, docs):
     tokenizer = tokenizer_file("word_bpe_49k.json")
     pieces = packing.pack_documents(docs, tokenizer, capacity=16).collect()
