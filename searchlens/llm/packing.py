@@ -82,7 +82,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
     length, ids, sequence_id and offset (its place there).  Repeated rows are
     packed as often as they occur.  An empty table gives no rows.
     """
-    shards = max(1, -(-docs.count() // pieces_per_shard))
+    # a token has at least one byte, so there are no more pieces than this
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string")).cast("long")), F.lit(0))).first()
+    shards = max(1, -(-(rows + size // capacity) // pieces_per_shard))
 
     def pack(table: pa.Table) -> pa.Table:
         sequence, offset = sum_of_squares(table["length"].to_numpy(), capacity)

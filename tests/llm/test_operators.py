@@ -1,5 +1,7 @@
 """Training-data operators on small tables with odd rows: nulls, empty texts, repeated rows, clashing columns."""
 
+from collections import Counter
+
 import pytest
 
 from searchlens.llm import contamination, huffman, katz, packing, quality_rules, toxicity, url_filter
@@ -59,6 +61,13 @@ def test_packing_and_token_file(spark, docs):
         assert whole[p.doc_id][4 * p.start:4 * (p.start + p.length)] == bytes(p.ids)
 
 
+def test_long_documents_are_packed_in_many_shards(spark):
+    docs = spark.createDataFrame([(k, LONG * 20) for k in range(4)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=16, pieces_per_shard=50).collect()
+    shards = Counter(p.sequence_id >> 32 for p in pieces)
+    assert len(pieces) > 100 and max(shards.values()) <= 50
+
+
 def test_contamination(spark, docs):
     items = spark.createDataFrame([("a", " ".join(f"WORD{k}" for k in range(5, 25))), ("b", "short, text"), ("c", None)], "item_id string, text string")
     found = {r.doc_id: (r.n_words, [tuple(m) for m in r.matches]) for r in contamination.find_matches(docs, items, ["doc_id"]).collect()}
