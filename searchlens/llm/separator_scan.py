@@ -8,8 +8,12 @@ block began.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +23,25 @@ BLOCK_BYTES = 1 << 22
 def read_blocks(spark: SparkSession, path: str, width: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The files in a folder, cut into blocks (path, block, data) that begin at whole ids.
 
-    One file is one value in Spark, so it can have 2 GB at most.
+    Blocks of all files are dealt to the tasks, and each is read on its own, so
+    files can have any size.  Tasks open the files through Arrow, which knows
+    local and mounted folders, HDFS, S3 and Google Cloud Storage.
     """
     step = block_bytes // width * width
     number = F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / step))
-    return (spark.read.format("binaryFile").load(path).where("length > 0")
-            .select("path", F.explode(F.transform(number, lambda k: F.struct(
-                k.alias("block"), F.substring("content", (k * step + 1).cast("int"), F.lit(step)).alias("data")))).alias("b"))
-            .select("path", "b.block", "b.data"))
+    # the content column is not selected, so this only lists the files
+    ranges = (spark.read.format("binaryFile").load(path).where("length > 0").select("path", F.explode(number).alias("block"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "block"))
+
+    def read(batches):
+        for batch in batches:
+            for name, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                files, inner = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(name, safe=":/@")))
+                with files.open_input_file(inner) as file:
+                    data = file.read_at(step, block * step)
+                yield pa.record_batch([pa.array([name]), pa.array([block]), pa.array([data])], names=["path", "block", "data"])
+
+    return ranges.mapInArrow(read, "path string, block long, data binary")
 
 
 def document_lengths(blocks: DataFrame, end_id: int, width: int) -> DataFrame:
@@ -51,7 +66,7 @@ def document_lengths(blocks: DataFrame, end_id: int, width: int) -> DataFrame:
     first = F.coalesce(F.sum("size").over(before), F.lit(0))
     scanned = (blocks.select("path", "block", "data").mapInArrow(scan, "path string, block long, size long, ends array<long>")
                .withColumn("first", first)
-               .withColumn("last_end", F.col("first") + F.element_at("ends", -1)))
+               .withColumn("last_end", F.col("first") + F.try_element_at("ends", F.lit(-1))))
     stitched = (scanned
                 .withColumn("open_since", F.coalesce(F.max("last_end").over(before), F.lit(0)))
                 .withColumn("document", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
