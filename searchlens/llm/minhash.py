@@ -192,19 +192,3 @@ def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes]
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return dealt.select("task", "cluster", "node", "content").groupBy("task").applyInArrow(compare, "a long, b long")
-
-
-class KeyFilter:
-    """Tells which keys may be among given ones, from a bit table of fixed size; it errs only towards yes."""
-
-    BITS = 1 << 22
-
-    def __init__(self, keys: DataFrame):
-        places = keys.select(F.expr(f"{keys.columns[0]} & {self.BITS - 1}").alias("place")).distinct().toPandas()
-        self.table = np.zeros(self.BITS, bool)
-        self.table[places.place.to_numpy(np.int64)] = True
-        self.table = np.packbits(self.table)
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        place = keys.astype(np.int64) & (self.BITS - 1)
-        return (self.table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1

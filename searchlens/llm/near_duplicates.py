@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
-from searchlens.llm.minhash import KeyFilter, candidate_links, confirmed_links
+from searchlens.llm.minhash import candidate_links, confirmed_links
 from searchlens.llm.storage import stored
 from searchlens.llm.words import mix, shingles, words
 
@@ -53,11 +53,10 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     clusters = connected_components(candidate_links(
         texts, lambda batch: ((node, own) for _, node, own in shingle_sets(batch.column(1), shingle)), BANDS, ROWS))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
-    known = KeyFilter(clusters.select("node"))
 
     def candidates(batches):
         for batch in batches:
-            found = {node: own for _, node, own in shingle_sets(batch.column(1), shingle) if known(np.array([node]))[0]}
+            found = {node: own for _, node, own in shingle_sets(batch.column(1), shingle)}
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary())],
                                   names=["node", "content"])
 

@@ -28,6 +28,13 @@ def test_near_duplicates(docs):
         assert [f for f in found if f[0]] == [(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True), (5, 5, True), (6, 6, True), (6, 6, True)]
 
 
+def test_no_table_goes_to_the_driver(docs, monkeypatch):
+    for name in ("toPandas", "toArrow"):
+        monkeypatch.setattr(type(docs), name, lambda self: pytest.fail("a table was collected"))
+    group_near_duplicates(docs, 4)
+    remove_repeated_lines(docs)
+
+
 def test_repeated_lines(spark, docs):
     assert remove_repeated_lines(docs).count() == docs.count()
     line = "a line that is long enough to be compared with others"
