@@ -33,9 +33,11 @@ def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    others = group_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group of near duplicates, once if its row repeats."""
+    others = group_near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("of"), F.col("version").alias("of_version")).distinct()
+    rows = docs.withColumn("version", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
+    return rows.join(others, same, "left_anti").dropDuplicates(["doc_id", "version"]).select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,24 +32,27 @@ def shingle_sets(texts: pa.Array, length: int):
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id (the group's smallest doc_id) and kept for each document.
+    """doc_id, version, n_shingles, component_id (the group's smallest doc_id) and kept for each document.
 
     Two documents are linked if their shingle sets share ``percent`` % of
     their union.  A-Z are lower-cased.  Texts without words, null ones too,
     are linked with nothing.  Reads doc_id and text; each row gives one row,
     and rows that repeat a doc_id belong to the groups of their own texts.
+    ``version`` is the text's xxhash64; only rows of one doc_id and version
+    are kept in a group.
     Nodes are 64-bit hashes of whole sets.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"))
 
     def members(batches):
         for batch in batches:
             n, node = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for row, number, own in shingle_sets(batch.column(1), shingle):
                 n[row], node[row] = len(own), number
-            yield pa.record_batch([batch.column(0), pa.array(n), pa.array(node, mask=n == 0)], names=["doc_id", "n_shingles", "node"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(n), pa.array(node, mask=n == 0)],
+                                  names=["doc_id", "version", "n_shingles", "node"])
 
-    member = stored(texts.mapInArrow(members, "doc_id long, n_shingles long, node long"), "members")
+    member = stored(texts.mapInArrow(members, "doc_id long, version long, n_shingles long, node long"), "members")
     clusters = connected_components(candidate_links(
         texts, lambda batch: ((node, own) for _, node, own in shingle_sets(batch.column(1), shingle)), BANDS, ROWS))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
@@ -65,9 +68,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     groups = connected_components(confirmed_links(
         sets, percent, lambda content: np.frombuffer(content, np.uint64)))
     grouped = member.join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
+        "doc_id", "version", "n_shingles", F.coalesce("component", "node").alias("group"))
     grouped = stored(grouped, "grouped")
-    least = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
-    component = F.coalesce("least", "doc_id")
+    least = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(
+        F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))).alias("least"))
+    component = F.coalesce("least.doc_id", "doc_id")
     return grouped.join(least, "group", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+        "doc_id", "version", "n_shingles", component.alias("component_id"),
+        (component.eqNullSafe(F.col("doc_id")) & (F.coalesce("least.version", "version") == F.col("version"))).alias("kept"))

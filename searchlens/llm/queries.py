@@ -72,7 +72,7 @@ def quality_filtered(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by shingles of four words."""
-    return group_near_duplicates(documents(spark, root), shingle=4)
+    return group_near_duplicates(documents(spark, root), shingle=4).drop("version")
 
 
 def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:

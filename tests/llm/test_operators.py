@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import remove_near_duplicates
 from searchlens.llm import contamination, huffman, katz, packing, quality_rules, toxicity, url_filter
 from searchlens.llm.line_duplicates import remove_repeated_lines
 from searchlens.llm.near_duplicates import group_near_duplicates
@@ -28,6 +29,12 @@ def test_near_duplicates(docs):
         assert [f for f in found if f[0]] == [(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True), (5, 5, True), (6, 6, True), (6, 6, True)]
 
 
+def test_repeated_doc_ids_keep_each_text_once(spark):
+    rows = [(1, LONG), (1, LONG), (7, NEAR), (7, "a text of its own")]
+    left = remove_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left)) == [(1, LONG), (7, "a text of its own")]
+
+
 def test_no_table_goes_to_the_driver(docs, monkeypatch):
     for name in ("toPandas", "toArrow"):
         monkeypatch.setattr(type(docs), name, lambda self: pytest.fail("a table was collected"))
