@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import contamination, huffman, katz, packing, quality_rules, toxicity, url_filter
+from searchlens.llm import byte_pairs, contamination, hard_negatives, huffman, katz, merkle, packing, quality_rules, toxicity, url_filter
 from searchlens.llm.line_duplicates import remove_repeated_lines
 from searchlens.llm.near_duplicates import group_near_duplicates
 from searchlens.llm.storage import new_folder
@@ -93,3 +93,38 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
     return toxicity.score_toxicity(documents(spark, root), labels, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def manifest_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Prove each document against the manifest of all of them, after the text of every third one was lower-cased."""
+    docs = documents(spark, root)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.leaf_digest(*fields, F.col("text"))
+    found = merkle.merkle_versions(docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"), leaf.alias("leaf"),
+        F.when(tampered, merkle.leaf_digest(*fields, lower)).otherwise(leaf).alias("changed")))
+    proof = F.array_join(F.flatten(F.transform(F.arrays_zip("left", "right"), lambda x: F.array(x["left"], x["right"]))), "")
+    folded = F.element_at("version", -1)
+    return found.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"),
+                        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, decode its ids, and give checksums of both."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(documents(spark, root), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode_ids(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for each hundredth embedding, by whole-number scores; some labels are moved to the next class first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").where(F.col("label").isNotNull() & F.col("embedding").isNotNull() & finite).select(
+        F.col("vec_id").alias("id"), label.alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("int")).alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("id") % 100 == 0)
