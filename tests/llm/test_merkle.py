@@ -3,7 +3,6 @@
 from hashlib import sha256
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from searchlens.llm.merkle import leaf_digest, merkle_versions
