@@ -11,7 +11,9 @@ time per letter than words do.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 
 # How texts are cut before merging: contractions, words, numbers, marks and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII alone, which Python's own expressions cut in less time.
+ASCII_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 # Pieces whose ids a task's process keeps, about 150 bytes each.
-PIECES = 400_000
+PIECES = 600_000
 # Characters of text cut into pieces at once; a longer text stands alone.
 BLOCK_CHARS = 1 << 22
 # Bytes of ids or text in a batch of results.
@@ -70,8 +74,8 @@ class RankQueue:
         return rank, places
 
 
-class BytePairs(dict):
-    """Ids of pieces of text, as little-endian unsigned 32-bit integers."""
+class BytePairs:
+    """Encodes texts; ids are little-endian unsigned 32-bit integers."""
 
     opened: dict[str, BytePairs] = {}
 
@@ -84,7 +88,8 @@ class BytePairs(dict):
         joins = sorted((left << 32 | right, rank) for token, rank in self.ranks.items() for k in range(1, len(token))
                        if (left := self.ranks.get(token[:k])) is not None and (right := self.ranks.get(token[k:])) is not None)
         self.pairs, self.joined = np.array(joins, np.int64).reshape(-1, 2).T.copy()
-        self.cut = regex.compile(PATTERN).findall
+        self.pieces: dict[str, bytes] = {}  # the ids of each
+        self.cut, self.cut_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
 
     @classmethod
     def open(cls, path: str) -> BytePairs:
@@ -141,10 +146,10 @@ class BytePairs(dict):
 
     def learn(self, texts: list[list[str]]) -> None:
         """Merge the pieces of these texts that aren't known yet."""
-        new = {piece for pieces in texts for piece in pieces if piece not in self}
-        if len(self) + len(new) > PIECES:
-            self.clear()
-            new = {piece for pieces in texts for piece in pieces}
+        found = set(chain.from_iterable(texts))
+        new = found - self.pieces.keys()
+        if len(self.pieces) + len(new) > PIECES:
+            self.pieces, new = {}, found
         if not new:
             return
         raw = [piece.encode() for piece in new]
@@ -152,7 +157,7 @@ class BytePairs(dict):
         ids = ids.astype("<u4").tobytes()
         start = 0
         for piece, end in zip(new, (4 * ends).tolist()):
-            self[piece] = ids[start:end]
+            self.pieces[piece] = ids[start:end]
             start = end
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -162,14 +167,14 @@ class BytePairs(dict):
             if block and size + len(text) > BLOCK_CHARS:
                 yield from self._joined(block)
                 block, size = [], 0
-            block.append(self.cut(text))
+            block.append((self.cut_ascii if text.isascii() else self.cut)(text))
             size += len(text)
         yield from self._joined(block)
 
     def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
         self.learn(texts)
         for pieces in texts:
-            yield b"".join(map(self.__getitem__, pieces))
+            yield b"".join(map(self.pieces.__getitem__, pieces))
 
 
 def _batches(batch: pa.RecordBatch, values: Iterable[bytes], name: str, column: Callable[[list[bytes]], pa.Array]) -> Iterator[pa.RecordBatch]:
