@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens import schemas
+from searchlens.plans import metrics
+from searchlens.plans.activity import USER_ACTIVITY_SQL
 from searchlens.sources import tables
 
 API_COLUMNS = [f.name for f in schemas.API_LOG_SCHEMA.fields]
@@ -88,6 +90,23 @@ def unmatched_api_halves(log: DataFrame, day: dt.date | str, key: str = "request
     return rows.where(F.col(key).isNull()).unionByName(unmatched_keyed)
 
 
+def search_latency_quality(events: DataFrame, search_calls: DataFrame, log: DataFrame) -> DataFrame:
+    """Latency and failures of each valid search's API calls next to its good fits.
+
+    A call's response is the half with the smallest log id over all storage
+    days.  Repeated tags count once; a call tagged with two searches belongs
+    to both.  Only a call's id, status and latency are shuffled, never bodies.
+    """
+    responses = (log.where((F.col("requestBody") == "") & F.col("requestId").isNotNull()).groupBy("requestId")
+                 .agg(F.min(F.struct("log_id", "status_code", "latency_ms")).alias("response")))
+    calls = (search_calls.where("search_id IS NOT NULL").distinct().join(responses, "requestId").groupBy("search_id")
+             .agg(F.count("*").alias("calls"), F.count_if(F.col("response.status_code") >= 500).alias("failed_calls"),
+                  F.max("response.latency_ms").alias("slowest_ms"), F.avg("response.latency_ms").alias("mean_ms")))
+    searches = metrics.search_metrics_from_events(events).select("search_id", "gf25_cnt", "gf_cnt").distinct()
+    return searches.join(calls, "search_id", "left").select(
+        "search_id", "gf25_cnt", "gf_cnt", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("calls", "failed_calls")), "slowest_ms", "mean_ms")
+
+
 # ---- The same results as DuckDB statements over the stored tables (for tests) ---
 
 # The day the registered daily jobs process: the latest stored day.
@@ -160,3 +179,12 @@ def api_latency_by_endpoint(log: DataFrame, key: str = "requestId", accuracy: in
                     F.try_divide(F.col("server_errors").cast("double"), F.col("calls")).alias("error_rate"),
                     F.col("q")[0].alias("p50_latency_ms"), F.col("q")[1].alias("p95_latency_ms"),
                     "max_latency_ms"))
+
+SEARCH_LATENCY_QUALITY_SQL = f"""
+WITH m AS (SELECT DISTINCT search_id, gf25_cnt, gf_cnt FROM ({metrics.search_metrics_sql("(" + USER_ACTIVITY_SQL + ")")})),
+r AS (SELECT requestId, status_code, latency_ms FROM api_log WHERE requestBody = ''
+      QUALIFY row_number() OVER (PARTITION BY requestId ORDER BY log_id) = 1),
+c AS (SELECT DISTINCT search_id, requestId FROM search_calls)
+SELECT m.search_id, m.gf25_cnt, m.gf_cnt, count(r.requestId) AS calls, count(*) FILTER (WHERE r.status_code >= 500) AS failed_calls,
+       max(r.latency_ms) AS slowest_ms, avg(r.latency_ms) AS mean_ms
+FROM m LEFT JOIN c USING (search_id) LEFT JOIN r USING (requestId) GROUP BY ALL"""

@@ -1,8 +1,8 @@
 """The registered jobs, each a function of (session, table root).
 
 A table root is a folder holding ``tracking_events.parquet``,
-``stored_activity.parquet``, ``profiles.parquet``, ``profile_cells.parquet``
-and ``api_log.parquet``.  Jobs with parameters (a day, a range, a cut-off,
+``stored_activity.parquet``, ``profiles.parquet``, ``profile_cells.parquet``,
+``api_log.parquet``, ``search_calls.parquet`` and ``ranking_log.parquet``.  Jobs with parameters (a day, a range, a cut-off,
 a window) choose them here from the data itself - the latest stored day,
 the full stored range - so each run covers what the tables hold.  Jobs that
 write put their output below :func:`searchlens.session.output_root`.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions import dates
 from searchlens.operators import extract
-from searchlens.plans import activity, api_log, jobs, labels, metrics, profiles, reports
+from searchlens.plans import activity, api_log, event_store, experiments, history, jobs, labels, metrics, profiles, ranking_log, reports, sessions
 from searchlens.session import folder_tag, output_root
 from searchlens.sources import tables
 
@@ -388,3 +388,39 @@ def candidate_profile_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per team and week: shown candidates and how many have title, skills and experience."""
     return reports.candidate_profile_completeness(tables.read_activity(spark, root),
                                                   tables.read_profiles(spark, root))
+
+
+def search_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each recruiter's searches in sessions, with how many were reformulated and whether the last was abandoned."""
+    return sessions.search_sessions(tables.read_events(spark, root))
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """For each search and candidate, the candidate's history before the search began, and the label."""
+    return history.point_in_time_features(tables.read_activity(spark, root))
+
+
+def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Difference in search quality between each two experiment types."""
+    return experiments.experiment_readout(tables.read_activity(spark, root))
+
+
+def event_store_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Write every event once, under the day it happened, and list what was written."""
+    return event_store.rebuild_event_store(tables.read_events(spark, root), _out(spark, root, "event_store"))
+
+
+def search_latency_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Latency and failures of each search's API calls next to its good fits."""
+    return api_log.search_latency_quality(tables.read_events(spark, root), tables.read_search_calls(spark, root),
+                                          tables.read_api_log(spark, root))
+
+
+def ranking_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """NDCG of a newly trained model's order and of the logged one, on the last week's searches."""
+    return ranking_log.evaluate_ranking_model(tables.read_ranking_log(spark, root), _out(spark, root, "ranking_model_summary"), DEFAULT_K)
+
+
+def position_bias_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Training labels of the ranking log with weights that undo the pull of high ranks."""
+    return ranking_log.unbiased_labels(tables.read_ranking_log(spark, root))

@@ -87,6 +87,28 @@ API_LOG_SCHEMA = T.StructType([
     T.StructField("day", T.IntegerType()),
 ])
 
+# Which search an API call served.
+SEARCH_CALL_SCHEMA = T.StructType([
+    T.StructField("requestId", T.StringType()),
+    T.StructField("search_id", T.StringType()),
+])
+
+# Candidates as ranked for a search, with the ranking model's features and the outcome.
+RANKING_LOG_SCHEMA = T.StructType([
+    T.StructField("search_id", T.StringType()),
+    T.StructField("candidate_id", T.StringType()),
+    T.StructField("served_at", T.IntegerType()),
+    T.StructField("ranking_position", T.IntegerType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("title_match", T.DoubleType()),
+    T.StructField("skill_overlap", T.DoubleType()),
+    T.StructField("years_gap", T.IntegerType()),
+    T.StructField("reply_rate", T.DoubleType()),
+    T.StructField("profile_age_days", T.IntegerType()),
+    T.StructField("is_clicked", T.BooleanType()),
+    T.StructField("is_good_fit", T.BooleanType()),
+])
+
 # Search-quality table produced by the metrics job.
 METRICS_COLUMNS = [
     "search_id", "project_id", "count", "gf25_cnt", "gf50_cnt", "gf_cnt",

@@ -55,6 +55,14 @@ def read_api_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_log", schemas.API_LOG_SCHEMA)
 
 
+def read_search_calls(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "search_calls", schemas.SEARCH_CALL_SCHEMA)
+
+
+def read_ranking_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ranking_log", schemas.RANKING_LOG_SCHEMA)
+
+
 def scan_days(df: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Rows stored on days start..end inclusive, read as one table.
 

@@ -18,7 +18,7 @@ sys.path.insert(0, ROOT)
 # Python workers of the shared session import the library from this checkout
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-TABLES = ["tracking_events", "stored_activity", "profiles", "profile_cells", "api_log"]
+TABLES = ["tracking_events", "stored_activity", "profiles", "profile_cells", "api_log", "search_calls", "ranking_log"]
 
 
 def get_session(*args, **kwargs):

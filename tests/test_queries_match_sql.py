@@ -9,9 +9,14 @@ from conftest import compare_with_sql, data_root
 
 from searchlens import queries
 from searchlens.operators import extract
-from searchlens.plans import activity, api_log, jobs, labels, metrics, profiles, reports
+from searchlens.plans import activity, api_log, event_store, experiments, history, jobs, labels, metrics, profiles, reports, sessions
 
 CASES = {
+    "search_sessions": sessions.SEARCH_SESSIONS_SQL,
+    "point_in_time_features": history.POINT_IN_TIME_FEATURES_SQL,
+    "experiment_readout": experiments.EXPERIMENT_READOUT_SQL,
+    "event_store_rebuild": event_store.EVENT_STORE_REBUILD_SQL,
+    "search_latency_quality": api_log.SEARCH_LATENCY_QUALITY_SQL,
     "classify_actions": activity.CLASSIFY_ACTIONS_SQL,
     "classify_pages": activity.CLASSIFY_PAGES_SQL,
     "candidate_records_flat": activity.CANDIDATE_RECORDS_FLAT_SQL,
