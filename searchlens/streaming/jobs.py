@@ -20,13 +20,14 @@ from pyspark.sql.types import StructType
 
 from searchlens import schemas
 from searchlens.plans import activity, api_log, metrics
+from searchlens.streaming import folds
 
 BATCH = "batch_id"
 
 # Version of the state and sink layout of these jobs.  It is part of the
 # checkpoint and sink folders, so a release that changes the layout starts
 # fresh folders instead of resuming from state it cannot read.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 @dataclass
@@ -164,74 +165,36 @@ def read_api_merge(spark: SparkSession, paths: StreamPaths, key: str = "requestI
 
 # ---- user activity ---------------------------------------------------------------------
 
-ROW_BUCKETS = 64
+TASKS_SCHEMA = "search_id string, search_version string, n_tasks bigint"
 
 
-def start_user_activity(events: DataFrame, paths: StreamPaths, trigger_once: bool = True,
-                        buckets: int = ROW_BUCKETS) -> StreamingQuery:
+def start_user_activity(events: DataFrame, paths: StreamPaths, trigger_once: bool = True) -> StreamingQuery:
     """Maintain the activity table from an event stream.
 
     Each micro-batch stores its classified rows and its task versions, and
-    emits the newly matched rows: new rows joined to every task seen so far,
-    plus earlier rows joined to the new tasks.  Rows whose search has no task
-    yet are not emitted; they are resolved when the table is read, so a task
-    arriving after its activity still tags every row once.
-
-    Earlier rows are needed only for tasks of searches that already have
-    stored rows.  A small index of (search, bucket) per batch finds those
-    searches, and the rows store is partitioned by a hash bucket of the
-    search id, so such a batch reads just the buckets involved; a batch whose
-    tasks all precede their activity reads no earlier rows at all.
+    reads nothing of earlier ones.  Rows meet their search's tasks when the
+    table is read, so a task that arrives after its activity still tags every
+    row once.  The number of batches done is written last, in two places by
+    turns, so readers always find a whole batch.
     """
-    rows_dir, tasks_dir, out_dir, index_dir = (
-        f"{paths.sink}/{p}" for p in ("rows", "tasks", "matched", "index"))
-
     def sink(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        new_rows = activity.classified_rows(df).withColumn(
-            "_bucket", F.pmod(F.xxhash64("search_id"), F.lit(buckets)))
-        # cluster by bucket first so each bucket folder gets one file per batch
-        (new_rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
-         .parquet(f"{rows_dir}/{BATCH}={batch_id}"))
-        rows_now = spark.read.parquet(f"{rows_dir}/{BATCH}={batch_id}")
-        _write_batch(rows_now.where(F.col("search_id").isNotNull())
-                     .select("search_id", "_bucket").distinct(), index_dir, batch_id)
-        _write_batch(activity.task_versions(df), tasks_dir, batch_id)
-        fresh = spark.read.parquet(f"{tasks_dir}/{BATCH}={batch_id}")
-        tasks_upto = spark.read.parquet(tasks_dir).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        matched = _tagged(rows_now, tasks_upto)
-        if batch_id > 0:
-            late = (spark.read.parquet(index_dir).where(F.col(BATCH) < batch_id)
-                    .join(fresh.select("search_id").distinct(), "search_id", "left_semi")
-                    .select("search_id", "_bucket").distinct())
-            wanted = [r["_bucket"] for r in late.select("_bucket").distinct().collect()]
-            if wanted:
-                older = (spark.read.parquet(rows_dir)
-                         .where((F.col(BATCH) < batch_id) & F.col("_bucket").isin(wanted))
-                         .join(late.select("search_id"), "search_id", "left_semi"))
-                matched = matched.unionByName(_tagged(older, fresh))
-        _write_batch(matched, out_dir, batch_id)
+        folds.write_batch(activity.classified_rows(df), f"{paths.sink}/rows", batch_id)
+        folds.write_batch(activity.task_versions(df), f"{paths.sink}/tasks", batch_id)
+        done = df.sparkSession.range(1).select(F.lit(batch_id + 1).cast("long").alias("batches"))
+        done.write.mode("overwrite").parquet(f"{paths.sink}/done/turn={batch_id % 2}")
 
     writer = events.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(sink)
     return _run(writer, trigger_once)
 
 
-def _tagged(rows: DataFrame, tasks: DataFrame) -> DataFrame:
-    joined = rows.join(tasks, "search_id", "inner")
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n_tasks"))))
-            .select(*schemas.ACTIVITY_COLUMNS))
-
-
 def read_user_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Activity so far: matched rows plus rows whose search still has no task."""
-    rows_dir, tasks_dir, out_dir = (f"{paths.sink}/{p}" for p in ("rows", "tasks", "matched"))
-    committed = _committed(spark, out_dir)
-    if committed is None:
+    """Activity so far, tagged with the search modes of all tasks so far."""
+    done = _committed(spark, f"{paths.sink}/done")
+    batches = done and done.agg(F.max("batches")).first()[0]
+    if not batches:
         return spark.createDataFrame([], schemas.ACTIVITY_SCHEMA)
-    matched = committed.select(*schemas.ACTIVITY_COLUMNS)
-    rows = spark.read.parquet(rows_dir).drop(BATCH, "_bucket")
-    tasks = spark.read.parquet(tasks_dir).select("search_id")
-    untagged = (rows.join(tasks, "search_id", "left_anti")
-                .withColumn("search_version", F.lit(None).cast("string"))
-                .select(*schemas.ACTIVITY_COLUMNS))
-    return matched.unionByName(untagged)
+    columns = [f for f in schemas.ACTIVITY_SCHEMA if f.name != "search_version"]
+    rows = folds.read_batches(spark, f"{paths.sink}/rows", StructType(columns), batches)
+    tasks = (folds.read_batches(spark, f"{paths.sink}/tasks", TASKS_SCHEMA, batches)
+             .groupBy("search_id", "search_version").agg(F.sum("n_tasks").alias("n_tasks")))
+    return activity.tag_search_version(rows, tasks, [])

@@ -11,6 +11,7 @@ from conftest import assert_same_rows, data_root
 from searchlens import schemas
 from searchlens.plans import activity, api_log, metrics
 from searchlens.sources import streams, tables
+from searchlens.streaming import folds
 from searchlens.streaming import jobs as stream_jobs
 
 
@@ -67,7 +68,16 @@ def test_search_metrics_stream_resumes(spark):
     assert_same_rows(_rows(final), _rows(batch))
 
 
-def test_user_activity_stream_resumes(spark):
+def test_folders_read_stay_few_and_hold_each_batch_once():
+    for batches in (1, 7, 8, 9, 100, 512, 12_345, 1_000_000):
+        found = folds.folds(batches)
+        ends = [last + 1 for _, last in found]
+        assert [last + 1 - folds.FOLD ** level for level, last in found] == [0, *ends[:-1]] and ends[-1] == batches
+        assert len(found) <= 49
+
+
+def test_user_activity_stream_resumes(spark, monkeypatch):
+    monkeypatch.setattr(folds, "FOLD", 2)
     partial, final = _run_in_two_stops(
         spark, "tracking_events", schemas.EVENT_SCHEMA, ["year", "month", "day", "timestamp"],
         stream_jobs.start_user_activity, stream_jobs.read_user_activity)
