@@ -23,6 +23,8 @@ CIRCLE = 1 << 20
 # Sets compared with each other at once; larger clusters are compared block by block.
 BLOCK_SETS = 512
 COLUMNS = 2048
+# Content of small clusters that share a task, on average.
+TASK_BYTES = 1 << 24
 # Coordinates looked up at once; more leave the processor's cache.
 LOOKUPS = 1 << 18
 # Elements of sets gathered before their signatures are made.
@@ -159,10 +161,10 @@ def similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarra
     return np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
 
 
-def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes], np.ndarray]) -> DataFrame:
+def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes | str], np.ndarray]) -> DataFrame:
     """Links (a, b) that join the similar sets of each cluster.
 
-    ``sets`` has cluster, node and content (binary), from which ``elements_of``
+    ``sets`` has cluster, node and content (binary or text), from which ``elements_of``
     makes a set as an array of distinct 64-bit hashes.  Every
     two sets of a cluster are compared on their full elements.  Large clusters
     are cut into blocks and each task compares two blocks; small clusters share tasks.
@@ -170,7 +172,8 @@ def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes]
     sets = stored(sets, "sets")
     sizes = sets.groupBy("cluster").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK_SETS)
-    tasks = F.lit(max(1, sets.count() // (2 * BLOCK_SETS)))
+    total = sets.agg(F.count("*").alias("sets"), F.sum(F.octet_length("content")).alias("bytes")).first()
+    tasks = F.lit(max(1, total.sets // (2 * BLOCK_SETS), (total.bytes or 0) // TASK_BYTES))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = (sets.join(sizes, "cluster").withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

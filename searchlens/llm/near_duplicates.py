@@ -59,14 +59,15 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
     def candidates(batches):
         for batch in batches:
-            found = {node: own for _, node, own in shingle_sets(batch.column(1), shingle)}
-            yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary())],
+            found = {node: row for row, node, _ in shingle_sets(batch.column(1), shingle)}
+            yield pa.record_batch([pa.array(list(found), pa.int64()), batch.column(1).take(pa.array(list(found.values()), pa.int64()))],
                                   names=["node", "content"])
 
-    sets = texts.mapInArrow(candidates, "node long, content binary").join(clusters, "node").select(
+    # texts travel, not their shingles: they take half the space and can be compressed
+    sets = texts.mapInArrow(candidates, "node long, content string").join(clusters, "node").select(
         F.col("component").alias("cluster"), "node", "content")
     groups = connected_components(confirmed_links(
-        sets, percent, lambda content: np.frombuffer(content, np.uint64)))
+        sets, percent, lambda content: next(own for *_, own in shingle_sets(pa.array([content]), shingle))))
     grouped = member.join(groups, "node", "left").select(
         "doc_id", "version", "n_shingles", F.coalesce("component", "node").alias("group"))
     grouped = stored(grouped, "grouped")
