@@ -7,6 +7,9 @@ All but the last keep the columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +22,28 @@ from searchlens.llm.tokens import tokenizer_file
 from searchlens.llm.toxicity import score_toxicity
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def keeps_other_columns(stage: Stage) -> Stage:
+    """Pass columns that documents don't need through a stage under names that it can't use itself."""
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: f"other_column_{k}" for k, c in enumerate(docs.columns) if c not in COLUMNS}
+        return stage(spark, docs.withColumnsRenamed(names), sf_dir).withColumnsRenamed({new: c for c, new in names.items()})
+
+    return renamed
+
+
+@keeps_other_columns
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return score_toxicity(docs, labels, docs.columns).where("score < 0.5").drop("score")
 
 
+@keeps_other_columns
 def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; those of which nothing is left are copies and go."""
     cleaned = remove_repeated_lines(docs)
@@ -32,6 +51,7 @@ def remove_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@keeps_other_columns
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates, once if its row repeats."""
     others = group_near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("of"), F.col("version").alias("of_version")).distinct()
@@ -40,6 +60,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.join(others, same, "left_anti").dropDuplicates(["doc_id", "version"]).select(docs.columns)
 
 
+@keeps_other_columns
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which benchmark items cover less than a twentieth."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
