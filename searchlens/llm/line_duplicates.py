@@ -19,11 +19,11 @@ from searchlens.llm.storage import stored
 from searchlens.llm.words import NOT_SPACE, span_hasher, text_blocks
 
 # Characters in a shingle, and in the shortest line that can be similar to
-# others without being equal: any other last character costs a shorter one
-# more than a fifth of the shingles.
-SHINGLE, SHORTEST = 5, 13
-# Lines that share 80 % are in no common band with a chance of 5 in a million.
-BANDS, ROWS = 40, 6
+# others without being equal: one more character at the end of a shorter one
+# makes more than a fifth of the shingles new.
+SHINGLE, SHORTEST = 5, 8
+# Lines that share 80 % are in no common band with a chance of 1 in 14,000.
+BANDS, ROWS = 24, 5
 
 
 def _characters_before(data: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines are similar if their shingle sets share ``percent`` % of their
     union; A-Z count as lower case.  The line that stays is the first by
-    doc_id and place.  Lines under 13 characters are similar only if equal.  Blank
+    doc_id and place.  Lines under 8 characters are similar only if equal.  Blank
     lines always stay, and so do null and empty texts.  A text may become empty.  Rows that repeat both doc_id and
     text are treated as one document.  An input column n_lines_removed is replaced.
     """
