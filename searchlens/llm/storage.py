@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.session import checkpoint_root
 
+# Has Spark remove a query's shuffle files when it ends, not when the driver next collects garbage.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path below spark.checkpoint.dir that no other run uses."""
@@ -15,7 +18,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to shared storage and read it back: later steps don't repeat the work, even after executors are lost."""
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table to shared storage and read it back: later steps don't repeat the work, even after executors are lost.
+
+    They don't need the shuffle files either, which would fill the local disks over many steps.
+    """
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(REMOVE_SHUFFLES, None)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
