@@ -217,8 +217,9 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     def decode(batches):
         token = BytePairs.open(ranks).tokens.__getitem__
         for batch in batches:
-            yield from _batches(batch, (b"".join(map(token, ids.as_py() or ())) for ids in batch.column(batch.num_columns - 1)),
-                                "decoded", lambda values: pa.array(values, pa.binary()))
+            lists = (ids.values for ids in batch.column(batch.num_columns - 1))
+            texts = (b"" if ids is None else b"".join(map(token, ids.to_numpy(zero_copy_only=False).tolist())) for ids in lists)
+            yield from _batches(batch, texts, "decoded", lambda values: pa.array(values, pa.binary()))
 
     rows = encoded.drop("decoded", "ids")
     return encoded.select(*rows.columns, "ids").mapInArrow(
