@@ -6,7 +6,9 @@ probability without context, with a weight that makes the context's
 probabilities sum to one; what single words lose goes to unknown words.
 
 The counts of all words and pairs stay in partitioned tables.  A task that
-scores texts gets only the entries that occur in them.
+scores texts gets only the entries that occur in them.  Pairs travel as sorted
+arrays, one for each chunk of texts and range of hashes, and their total counts
+come back in the same order, so the pairs themselves are sent only once.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.storage import stored
@@ -44,46 +46,50 @@ def _discounted(count: Column, estimates: np.ndarray) -> Column:
     return F.when(count <= GOOD_TURING_UP_TO, small).otherwise(count.cast("double"))
 
 
-def _having(table: DataFrame, count: str) -> np.ndarray:
-    """How many rows have each count from 0 to 6."""
-    return np.array(table.agg(*(F.count_if(F.col(count) == r) for r in range(GOOD_TURING_UP_TO + 2))).first())
+def single_words(vocabulary: DataFrame, total: int) -> tuple[DataFrame, float]:
+    """The vocabulary with ``alone``, each word's probability without context, and log10 of the chance of an unknown word.
 
-
-def backoff_model(vocabulary: DataFrame, pairs: DataFrame, total: int) -> tuple[DataFrame, np.ndarray, float]:
-    """The parts of the model: a table of words, the estimates of pair counts, and log10 of the chance of an unknown word.
-
-    ``vocabulary`` has word and count, which sum to ``total``, and ``pairs``
-    has context, word and n; no row repeats.  The table adds log10 values to
-    each word: ``alone``, its probability without context; ``weight``, by
-    which it scales that of words never seen after it; and ``scale``, which
-    makes discounted counts of words after it probabilities.
+    ``vocabulary`` has word and count, which sum to ``total``; no word repeats.
     """
-    having = _having(vocabulary, "count")
-    estimates, of_pairs = good_turing(having), good_turing(_having(pairs, "n"))
+    having = np.array(vocabulary.agg(*(F.count_if(F.col("count") == r) for r in range(GOOD_TURING_UP_TO + 2))).first())
+    estimates = good_turing(having)
     lost = float(((np.arange(GOOD_TURING_UP_TO + 1) - estimates) * having[:-1])[1:].sum())
     # without rare words, half a count is kept for unknown ones
     share = 1.0 if lost > 0 else 1 - 0.5 / max(total, 1)
     unknown = float(np.log10((lost or 0.5) / total)) if total else 0.0
-    single = vocabulary.withColumn("alone", _discounted(F.col("count"), estimates) * share / max(total, 1))
-    contexts = pairs.join(single.select("word", "alone"), "word").groupBy("context").agg(
-        F.sum(_discounted(F.col("n"), of_pairs)).alias("kept"), F.sum("alone").alias("seen")).withColumnRenamed("context", "word")
+    return vocabulary.withColumn("alone", _discounted(F.col("count"), estimates) * share / max(total, 1)), unknown
+
+
+def context_sums(context: np.ndarray, n: np.ndarray, alone: np.ndarray, estimates: np.ndarray) -> pa.Table:
+    """For each context of some pairs: ``kept``, their discounted counts, and ``seen``, their words' probabilities without context."""
+    context, number = np.unique(context, return_inverse=True)
+    kept = np.where(n <= GOOD_TURING_UP_TO, estimates[np.minimum(n, GOOD_TURING_UP_TO)], n)
+    total = lambda values: np.bincount(number, values, len(context)).astype(np.float64)  # without any, it would be whole numbers
+    return pa.table({"word": context, "kept": total(kept), "seen": total(alone)})
+
+
+def backoff_model(single: DataFrame, contexts: DataFrame) -> DataFrame:
+    """A row of log10 values for each word of ``single_words``.
+
+    ``contexts`` has the sums over all pairs of each context.  ``alone`` is a
+    word's probability without context; ``weight`` scales that of words never
+    seen after it; ``scale`` makes discounted counts of words after it
+    probabilities.
+    """
     kept, seen = F.coalesce("kept", F.lit(0.0)), F.coalesce("seen", F.lit(0.0))
     # a context that lost nothing gives up half a count too
     scale = F.when(kept > F.col("count") - 0.5, 1 - 0.5 / F.col("count")).otherwise(1.0) / F.col("count")
     return single.join(contexts, "word", "left").select(
         "word", "count", F.log10("alone").alias("alone"), F.log10((1 - kept * scale) / (1 - seen)).alias("weight"),
-        F.log10(scale).alias("scale")), of_pairs, unknown
+        F.log10(scale).alias("scale"))
 
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each two; ``PAIR_KEY`` is the same in SQL."""
+    """One hash for each two."""
     word = word.view(np.uint64)
     return before ^ ((word << np.uint64(1)) | (word >> np.uint64(63))).view(np.int64)
 
 
-PAIR_KEY = "context ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))"
-
-
 class Backoff:
     """log10 probabilities of words after words, from the model's entries for some texts.
 
@@ -123,9 +129,45 @@ def _tokens(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, np.append(END_WORD, word[:-1]), block.first_word + np.arange(block.rows + 1)
 
 
-def _distinct_pairs(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    _, at, number = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
-    return before[at], word[at], np.bincount(number, n, len(at)).astype(np.int64)
+def _distinct_pairs(texts: pa.Array, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a chunk in order of their keys: key, context, word, and how often each occurs in its training texts."""
+    found = []
+    for block in words(texts, NOT_SPACE):
+        word, before, first = _tokens(block)
+        found.append((before, word, np.repeat(learned[block.first_row:block.first_row + block.rows], np.diff(first))))
+    before, word, counts = (np.concatenate(column) for column in zip(*found))
+    key, at, number = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+    return key, before[at], word[at], np.bincount(number, counts, len(key)).astype(np.int64)
+
+
+def _joined(arrays: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(arrays.to_pylist()), kind)
+
+
+def _total_counts(part: pa.Table) -> pa.Table:
+    """Add up the counts of a range of keys over all chunks.
+
+    Each chunk gets the totals of its keys in their order, and ``first``, true
+    for a key in one chunk only.  One row also has the number of keys with
+    each total from 0 to 6.
+    """
+    distinct, at, number = np.unique(_joined(part["keys"], np.int64), return_index=True, return_inverse=True)
+    total = np.bincount(number, _joined(part["n"], np.uint32), len(distinct)).astype(np.int64)
+    first = np.zeros(len(number), bool)
+    first[at] = True
+    having = np.bincount(np.minimum(total, GOOD_TURING_UP_TO + 2), minlength=GOOD_TURING_UP_TO + 3)[:-1]
+    cuts = np.cumsum([0, *(len(keys) // 8 for keys in part["keys"].to_pylist())]).tolist()
+    pieces = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+    return pa.table({"chunk": part["chunk"], "part": part["part"], "n": pieces(total[number]), "first": pieces(first),
+                     "having": pa.array([having.tolist()] + [None] * (len(part) - 1), pa.list_(pa.int64()))})
+
+
+def _entries(known: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the model knows of a chunk: words in order, ``width`` rows of values for them, totals of its pairs, and which are ``first``."""
+    is_word = known["word"].is_valid()
+    of_words, of_pairs = known.filter(is_word).sort_by("word"), known.filter(pc.invert(is_word)).sort_by("part")
+    values = np.concatenate([np.zeros(0), *(c.flatten().to_numpy() for c in of_words["values"].chunks)])
+    return of_words["word"].to_numpy(), values.reshape(-1, width).T, _joined(of_pairs["n"], np.int64), _joined(of_pairs["first"], bool)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -177,46 +219,58 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     vocabulary = stored(in_chunk.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "vocabulary")
     n, v = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-    def count_pairs(batches):
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.array([k * (1 << 64) // ranges - (1 << 63) for k in range(1, ranges)], np.int64)
+
+    def deal_pairs(batches):
         for chunk, _, learned, texts, _ in rows(batches):
-            found = []
-            for block in words(texts, NOT_SPACE):
-                word, before, first = _tokens(block)
-                found.append(_distinct_pairs(before, word, np.repeat(learned[block.first_row:block.first_row + block.rows], np.diff(first))))
-            context, word, times = _distinct_pairs(*(np.concatenate(column) for column in zip(*found)))
-            yield pa.record_batch([pa.array(np.full(len(word), chunk)), pa.array(context), pa.array(word), pa.array(times)],
-                                  names=["chunk", "context", "word", "n"])
-
-    # each chunk's pairs with their counts in all training texts
-    same = Window.partitionBy("context", "word")
-    pairs = stored(chunks.mapInArrow(count_pairs, "chunk long, context long, word long, n long").select(
-        "chunk", "context", "word", F.sum("n").over(same).alias("n"), (F.min("chunk").over(same) == F.col("chunk")).alias("is_first"))
-        .where("n > 0"), "chunk-pairs")
-    model, estimates, unknown = backoff_model(vocabulary, pairs.where("is_first").select("context", "word", "n"), n)
-    of_word = F.struct("alone", "weight", "scale")
-    entries = in_chunk.select("chunk", "word").join(model, "word").select(
-        "chunk", F.col("word").alias("key"), F.col("count").alias("n"), of_word.alias("of_word"))
-    entries = entries.union(pairs.select("chunk", F.expr(PAIR_KEY), "n", F.lit(None).cast(entries.schema["of_word"].dataType)))
+            key, _, _, times = _distinct_pairs(texts, learned)
+            cuts = [0, *np.searchsorted(key, edges).tolist(), len(key)]
+            parts = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            pieces = lambda values: pa.array([values[a:b].tobytes() for _, a, b in parts], pa.binary())
+            yield pa.record_batch([pa.array([part for part, _, _ in parts]), pa.array(np.full(len(parts), chunk)), pieces(key),
+                                   pieces(times.astype(np.uint32))], names=["part", "chunk", "keys", "n"])
+
+    pairs = stored(chunks.mapInArrow(deal_pairs, "part long, chunk long, keys binary, n binary").groupBy("part").applyInArrow(
+        _total_counts, "chunk long, part long, n binary, first binary, having array<long>"), "pair-counts")
+    estimates = good_turing(np.array(pairs.agg(*(
+        F.coalesce(F.sum(F.get("having", F.lit(r))), F.lit(0)) for r in range(GOOD_TURING_UP_TO + 2))).first()))
+
+    def with_entries(table: DataFrame, *values: str):
+        """Each chunk with the table's values for its words and the counts of its pairs."""
+        of_words = in_chunk.select("chunk", "word").join(table, "word").select(
+            "chunk", "word", F.array(*(F.col(c).cast("double") for c in values)).alias("values"))
+        entries = of_words.unionByName(pairs.drop("having"), allowMissingColumns=True)
+        return chunks.groupBy("chunk").cogroup(entries.groupBy("chunk"))
+
+    def sum_contexts(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        known_words, (alone,), total, first = _entries(known, 1)
+        (_, _, learned, texts, _), = rows(chunk.to_batches())
+        _, context, word, _ = _distinct_pairs(texts, learned)
+        new = first & (total > 0)
+        return context_sums(context[new], total[new], alone[np.searchsorted(known_words, word[new])], estimates)
+
+    single, unknown = single_words(vocabulary, n)
+    contexts = stored(with_entries(single, "alone").applyInArrow(sum_contexts, "word long, kept double, seen double")
+                      .groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("seen").alias("seen")), "contexts")
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        is_word = known["of_word"].is_valid()
-        of_words, of_pairs = known.filter(is_word), known.filter(pc.invert(is_word))
-        values = of_words["of_word"].combine_chunks()
-        backoff = Backoff([of_words["key"].to_numpy(), of_words["n"].to_numpy(), *(pc.struct_field(values, k).to_numpy(
-            zero_copy_only=False) for k in range(3))], [of_pairs["key"].to_numpy(), of_pairs["n"].to_numpy()], estimates, unknown)
+        known_words, values, times, _ = _entries(known, 4)
+        (_, doc_ids, learned, texts, _), = rows(chunk.to_batches())
+        key = _distinct_pairs(texts, learned)[0]
+        backoff = Backoff([known_words, *values], [key[times > 0], times[times > 0]], estimates, unknown)
         found = []
-        for _, doc_ids, learned, texts, _ in rows(chunk.to_batches()):
-            for block in words(texts, NOT_SPACE):
-                word, before, first = _tokens(block)
-                count = backoff.count[backoff.places(word)]
-                part = slice(block.first_row, block.first_row + block.rows)
-                total = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
-                found.append(pa.record_batch([
-                    doc_ids[part], pa.array(learned[part].astype(bool)), pa.array(np.diff(first)), total((count > 0).astype(np.int64)),
-                    pa.array(np.full(block.rows, n)), total(np.log10((count + 0.5) / (n + 0.5 * (v + 1)))),
-                    total(backoff.score(before, word))],
-                    names=["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        for block in words(texts, NOT_SPACE):
+            word, before, first = _tokens(block)
+            count = backoff.count[backoff.places(word)]
+            part = slice(block.first_row, block.first_row + block.rows)
+            total = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
+            found.append(pa.record_batch([
+                doc_ids[part], pa.array(learned[part].astype(bool)), pa.array(np.diff(first)), total((count > 0).astype(np.int64)),
+                pa.array(np.full(block.rows, n)), total(np.log10((count + 0.5) / (n + 0.5 * (v + 1)))),
+                total(backoff.score(before, word))],
+                names=["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
         return pa.Table.from_batches(found)
 
-    return chunks.groupBy("chunk").cogroup(entries.groupBy("chunk")).applyInArrow(
+    return with_entries(backoff_model(single, contexts), "count", "alone", "weight", "scale").applyInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from searchlens.llm.katz import PAIR_KEY, Backoff, backoff_model, score_texts
+from searchlens.llm.katz import Backoff, _pair_keys, backoff_model, context_sums, good_turing, score_texts, single_words
 
 
 def test_backoff_sums_to_one(spark):
@@ -12,10 +12,12 @@ def test_backoff_sums_to_one(spark):
     word = np.append([5, 9, 11, 20], 100 + np.arange(len(rare)))
     count = np.append(count, rare)
     vocabulary = spark.createDataFrame(list(zip(word.tolist(), count.tolist())), "word long, count long")
-    pairs = spark.createDataFrame([(5, 5, 9), (5, 9, 1), (9, 9, 2), (9, 11, 1), (11, 5, 20)], "context long, word long, n long")
-    table, estimates, unknown = backoff_model(vocabulary, pairs, int(count.sum()))
-    table, keys = table.toPandas(), pairs.select(F.expr(PAIR_KEY).alias("key"), "n").toPandas()
-    model = Backoff([table[c].to_numpy() for c in table], [keys[c].to_numpy() for c in keys], estimates, unknown)
+    context, after, n = np.array([(5, 5, 9), (5, 9, 1), (9, 9, 2), (9, 11, 1), (11, 5, 20)]).T
+    single, unknown = single_words(vocabulary, int(count.sum()))
+    alone, estimates = {r.word: r.alone for r in single.collect()}, good_turing(np.bincount(n[n < 7], minlength=7))
+    sums = context_sums(context, n, np.array([alone[w] for w in after.tolist()]), estimates)
+    table = backoff_model(single, spark.createDataFrame(sums)).toPandas()
+    model = Backoff([table[c].to_numpy() for c in table], [_pair_keys(context, after), n], estimates, unknown)
     every = np.append(word, 7)  # and an unknown word
     for before in (7, 5, 9, 11, 20, 100):
         assert np.isclose((10 ** model.score(np.full(len(every), before), every)).sum(), 1)
