@@ -62,7 +62,6 @@ def document_lengths(blocks: DataFrame, end_id: int, width: int) -> DataFrame:
                                    pa.array(ends, pa.list_(pa.int64()))], names=["path", "block", "size", "ends"])
 
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("path").orderBy("block").rowsBetween(1, Window.unboundedFollowing)
     first = F.coalesce(F.sum("size").over(before), F.lit(0))
     scanned = (blocks.select("path", "block", "data").mapInArrow(scan, "path string, block long, size long, ends array<long>")
                .withColumn("first", first)
@@ -70,7 +69,7 @@ def document_lengths(blocks: DataFrame, end_id: int, width: int) -> DataFrame:
     stitched = (scanned
                 .withColumn("open_since", F.coalesce(F.max("last_end").over(before), F.lit(0)))
                 .withColumn("document", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-                .withColumn("is_last", F.count("*").over(after) == 0))
+                .withColumn("is_last", F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull()))
     stop = F.col("first") + F.col("size")
     # ids that no end id follows: an entry of the last block that is not complete
     tail = F.when(F.col("is_last") & (F.greatest("last_end", "open_since") < stop), F.array(F.col("size"))).otherwise(
