@@ -15,8 +15,8 @@ from searchlens.llm.storage import stored
 
 SPACE = r"[ \t\n\x0B\f\r]"
 WINDOW = 8
-# Groups with fewer documents take the fences of their language.
-SMALL_GROUP = 200
+# A group's fences are drawn towards its language's as if by so many documents.
+PRIOR_DOCUMENTS = 200.0
 # statistic: least distance of a fence from the quartiles, so that a group of
 # nearly equal values doesn't reject small deviations
 MARGINS = {"chars_per_word": 3.0, "symbols_per_word": 0.2, "repeated_lines": 0.3, "repeated_words": 0.2}
@@ -72,12 +72,19 @@ def _fences(sketch: str, margin: float) -> Column:
     return F.struct((low - reach).alias("low"), (high + reach).alias("high"))
 
 
+def _blended(group: Column, language: Column) -> Column:
+    """Fences between those of a group and of its language; the more documents the group has, the nearer to its own."""
+    own = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    return F.struct(*((own * group[side] + (1 - own) * language[side]).alias(side) for side in ("low", "high")))
+
+
 def filter_by_quality(docs: DataFrame) -> DataFrame:
     """Each document's counts, ``base_failed`` and the verdict ``kept``.
 
     ``base_failed``: under 20 words, or more than 30 % of them in repeated runs
     of eight.  Other documents are kept unless a statistic lies beyond the
-    fences of their language and source; null languages and sources are groups
+    fences of their language and source, which lean towards those of the whole
+    language where the group is small; null languages and sources are groups
     of their own.  Reads doc_id, text, lang and source; further columns are
     ignored.  Repeated rows each get a row.
     """
@@ -90,7 +97,7 @@ def filter_by_quality(docs: DataFrame) -> DataFrame:
     languages = groups.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in rates))
     fences = groups.join(languages.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
-        *(F.when(F.col("n") < SMALL_GROUP, _fences(f"all_{name}", margin)).otherwise(_fences(name, margin)).alias(name)
+        *(_blended(_fences(name, margin), _fences(f"all_{name}", margin)).alias(name)
           for name, margin in MARGINS.items()))
     inside = F.lit(True)
     for name, rate in rates.items():
