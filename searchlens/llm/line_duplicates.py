@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searchlens.llm.components import connected_components
 from searchlens.llm.minhash import candidate_links, confirmed_links
 from searchlens.llm.storage import stored
-from searchlens.llm.words import NOT_SPACE, span_hasher, text_blocks
+from searchlens.llm.words import NOT_SPACE, distinct, span_hasher, text_blocks
 
 # Characters in a shingle, and in the shortest line that can be similar to
 # others without being equal: one more character at the end of a shorter one
@@ -24,6 +24,8 @@ from searchlens.llm.words import NOT_SPACE, span_hasher, text_blocks
 SHINGLE, SHORTEST = 5, 8
 # Lines that share 80 % are in no common band with a chance of 1 in 14,000.
 BANDS, ROWS = 24, 5
+# Lines with more shingles than this only find more candidates.
+CIRCLE = 1 << 16
 
 
 def _characters_before(data: np.ndarray) -> np.ndarray:
@@ -65,7 +67,7 @@ def _line_shingles(texts: pa.Array):
 
 
 def _shingle_set(line: bytes) -> np.ndarray:
-    return np.unique(_shingles(np.frombuffer(line, np.uint8)))
+    return distinct(_shingles(np.frombuffer(line, np.uint8)))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -79,7 +81,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.drop("n_lines_removed")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"))
-    clusters = connected_components(candidate_links(texts, lambda batch: _line_shingles(batch.column(1)), BANDS, ROWS))
+    clusters = connected_components(candidate_links(texts, lambda batch: _line_shingles(batch.column(1)), BANDS, ROWS, CIRCLE))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
 
     def candidates(batches):

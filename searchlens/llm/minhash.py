@@ -19,12 +19,12 @@ from searchlens.llm.components import union_find
 from searchlens.llm.storage import stored
 from searchlens.llm.words import mix
 
+# Places on the circle.  Fewer are faster, as ranks stay in the processor's cache, but must be many times the elements of a set.
 CIRCLE = 1 << 20
-# Sets compared with each other at once; larger clusters are compared block by block.
-BLOCK_SETS = 512
-COLUMNS = 2048
+# Content of sets compared with each other at once; larger clusters are compared block by block.
+BLOCK_BYTES = 1 << 22
 # Content of small clusters that share a task, on average.
-TASK_BYTES = 1 << 24
+TASK_BYTES = 1 << 23
 # Coordinates looked up at once; more leave the processor's cache.
 LOOKUPS = 1 << 18
 # Elements of sets gathered before their signatures are made.
@@ -36,25 +36,23 @@ SLICE_ROWS = 2048
 class CirculantMinHash:
     """Band hashes of sets; sets with equal values in all ``rows`` coordinates of a band share its hash."""
 
-    def __init__(self, bands: int, rows: int):
-        self.bands, self.rows = bands, rows
+    def __init__(self, bands: int, rows: int, circle: int = CIRCLE):
+        self.bands, self.rows, self.last = bands, rows, np.uint64(circle - 1)
         random = np.random.default_rng(7)
-        self.scatter = random.permutation(CIRCLE).astype(np.int32)
-        ranks = random.permutation(CIRCLE).astype(np.uint32)
+        self.scatter = random.permutation(circle).astype(np.int32)
+        ranks = random.permutation(circle).astype(np.uint16 if circle <= 1 << 16 else np.uint32)
         self.ranks = np.lib.stride_tricks.sliding_window_view(np.concatenate((ranks, ranks[:bands * rows])), bands * rows)
         self.salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of all coordinates for each set of 64-bit hashes; sets must not be empty and may repeat elements."""
-        at = np.cumsum([0, *(len(s) for s in sets)])
-        places = self.scatter[np.concatenate(sets) & np.uint64(CIRCLE - 1)]
-        least = np.full((len(sets), self.ranks.shape[1]), np.iinfo(np.uint32).max, np.uint32)
+        least = np.empty((len(sets), self.ranks.shape[1]), self.ranks.dtype)
         step = LOOKUPS // least.shape[1]
-        for low in range(0, len(places), step):
-            # the sets with elements in this step; the first may have begun in an earlier one
-            first, end = np.searchsorted(at, low, "right") - 1, min(len(sets), np.searchsorted(at, low + step))
-            found = np.minimum.reduceat(self.ranks[places[low:low + step]], np.maximum(at[first:end] - low, 0), axis=0)
-            np.minimum(least[first:end], found, out=least[first:end])
+        for out, elements in zip(least, sets):
+            places = self.scatter[elements & self.last]
+            np.minimum.reduce(self.ranks[places[:step]], axis=0, out=out)
+            for low in range(step, len(places), step):
+                np.minimum(out, self.ranks[places[low:low + step]].min(axis=0), out=out)
         return least
 
     def band_hashes(self, signatures: np.ndarray) -> np.ndarray:
@@ -75,7 +73,7 @@ def _stars(bucket: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]],
-                    bands: int, rows: int) -> DataFrame:
+                    bands: int, rows: int, circle: int = CIRCLE) -> DataFrame:
     """Links (a, b) that join all sets that share a band hash.
 
     ``find`` yields a number and the elements for each set in a batch of
@@ -90,7 +88,7 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
         return pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in arrays)], names=["part", "bucket", "a", "b"])
 
     def bucket(batches):
-        hasher, none = CirculantMinHash(bands, rows), np.zeros(0, np.int64)
+        hasher, none = CirculantMinHash(bands, rows, circle), np.zeros(0, np.int64)
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
             seen, gathered, size, signatures = {}, [], 0, []
             for node, elements in find(batch):
@@ -137,43 +135,99 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
             .mapInArrow(join, "a long, b long"))
 
 
-def similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets whose intersection is at least ``percent`` % of their union, by exact counts."""
+def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one of its component, where sets are linked if they share ``percent`` % of their union.
+
+    A set looks for others by its rarest elements alone: a similar one has
+    most of them.  Full sets decide.  Sets linked to one that has looked
+    needn't look themselves, so many copies cost one search, unless a set
+    searched from another component is near enough that they could have a link
+    to that component: two sets at most 20 % apart from a third are at most
+    40 % apart.
+    """
+    n, wide = len(sets), 2 * percent - 100
     size = np.array([len(s) for s in sets])
-    if len(sets) == 2:
+    if n == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
-        return (np.array([0]), np.array([1])) if 100 * both >= percent * (size.sum() - both) else (size[:0], size[:0])
-    owner = np.repeat(np.arange(len(sets)), size)
-    coded = pa.array(np.concatenate(sets)).dictionary_encode()
-    element = coded.indices.to_numpy()
-    shared = np.bincount(element) > 1
-    number = np.cumsum(shared) - 1
-    owner, element = owner[shared[element]], number[element[shared[element]]]
-    order = np.argsort(element, kind="stable")
-    owner, element = owner[order], element[order]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(shared.sum()), COLUMNS):
-        a, b = np.searchsorted(element, (low, low + COLUMNS))
-        holds = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - low)), np.float32)
-        holds[owner[a:b], element[a:b] - low] = 1
-        both += holds @ holds.T
-    both = both.astype(np.int64)
-    return np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
+        return np.array([0, 0 if 100 * both >= percent * (size.sum() - both) else 1])
+    coded = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    rank = np.empty(int(coded.max()) + 1, np.int64)
+    rank[np.argsort(np.bincount(coded), kind="stable")] = np.arange(len(rank))
+    element, owner = rank[coded], np.repeat(np.arange(n), size)
+    holders = np.sort(element << 32 | owner)
+    place = np.searchsorted(holders, np.arange(len(rank) + 1) << 32)
+    holders = (holders & 0xFFFFFFFF).astype(np.int32)
+    element = np.sort(owner << 32 | element) & 0xFFFFFFFF  # of each set, from rare to frequent
+    at = np.append(0, np.cumsum(size))
+    top, own = list(range(n)), np.zeros(len(rank), bool)
+
+    def root(x: int) -> int:
+        while top[x] != x:
+            top[x] = x = top[top[x]]
+        return x
+
+    def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+    def sharing(x: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The other sets that share at least ``limit`` % with one, and which of them are similar to it."""
+        mine = element[at[x]:at[x + 1]]
+        lacking = (100 - limit) * len(mine) // 100
+        least = min(1 + len(mine) // 20, len(mine) - lacking)
+        rare = mine[:lacking + least]
+        found = np.flatnonzero(np.bincount(holders[ranges(place[rare], place[rare + 1] - place[rare])], minlength=n) >= least)
+        found = found[found != x]
+        if not len(found):
+            return found, found > 0
+        own[mine] = True
+        both = np.add.reduceat(own[element[ranges(at[found], size[found])]], np.cumsum(size[found]) - size[found], dtype=np.int64)
+        own[mine] = False
+        union = len(mine) + size[found] - both
+        enough = 100 * both >= limit * union
+        return found[enough], (100 * both >= percent * union)[enough]
+
+    def search(x: int) -> np.ndarray:
+        """Link a set to all similar ones; return those that are only near, if others won't look themselves."""
+        found, _ = sharing(x, percent)
+        for y in found.tolist():
+            a, b = root(x), root(y)
+            top[max(a, b)] = min(a, b)
+        if wide <= 0 or not waits[found].any():
+            return found[:0]
+        waits[found] = False
+        found, linked = sharing(x, wide)
+        return found[~linked]
+
+    waits, searched = np.ones(n, bool), np.zeros(n, bool)
+    # a set near each one, and whether sets of several components were near it
+    beside, between = np.full(n, -1), np.zeros(n, bool)
+    while waits.any():
+        for x in range(n):
+            if waits[x]:
+                waits[x], searched[x] = False, True
+                near = search(x)
+                near = near[~searched[near] & ~between[near]]
+                fresh = beside[near] < 0
+                beside[near[fresh]] = x
+                for y in near[~fresh].tolist():
+                    between[y] = root(int(beside[y])) != root(x)
+        waits = ~searched & (between | np.array([b >= 0 and root(b) != root(y) for y, b in enumerate(beside.tolist())]))
+    return np.array([root(x) for x in range(n)])
 
 
 def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes | str], np.ndarray]) -> DataFrame:
     """Links (a, b) that join the similar sets of each cluster.
 
     ``sets`` has cluster, node and content (binary or text), from which ``elements_of``
-    makes a set as an array of distinct 64-bit hashes.  Every
-    two sets of a cluster are compared on their full elements.  Large clusters
-    are cut into blocks and each task compares two blocks; small clusters share tasks.
+    makes a set as an array of distinct 64-bit hashes.  No
+    link of a cluster is missed.  Large clusters are cut into blocks and each
+    task searches two blocks; small clusters share tasks.
     """
     sets = stored(sets, "sets")
-    sizes = sets.groupBy("cluster").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK_SETS)
-    total = sets.agg(F.count("*").alias("sets"), F.sum(F.octet_length("content")).alias("bytes")).first()
-    tasks = F.lit(max(1, total.sets // (2 * BLOCK_SETS), (total.bytes or 0) // TASK_BYTES))
+    sizes = sets.groupBy("cluster").agg(F.sum(F.octet_length("content").cast("long")).alias("bytes"))
+    blocks = F.greatest(F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    tasks = F.lit(total // TASK_BYTES + 1)
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = (sets.join(sizes, "cluster").withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -188,10 +242,10 @@ def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes
         for members in clusters.values():
             if len(members) > 1:
                 node = np.fromiter(members, np.int64)
-                x, y = similar(list(members.values()), percent)
-                x, y = union_find(node[x], node[y])
-                a.append(x)
-                b.append(y)
+                first = similar_groups(list(members.values()), percent)
+                linked = first != np.arange(len(node))
+                a.append(node[linked])
+                b.append(node[first[linked]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return dealt.select("task", "cluster", "node", "content").groupBy("task").applyInArrow(compare, "a long, b long")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from searchlens.llm.components import connected_components
 from searchlens.llm.minhash import candidate_links, confirmed_links
 from searchlens.llm.storage import stored
-from searchlens.llm.words import mix, shingles, words
+from searchlens.llm.words import distinct, mix, shingles, words
 
 # Two sets that share 80 % are in no common band with a chance of 5 in a million.
 BANDS, ROWS = 40, 6
@@ -27,7 +27,7 @@ def shingle_sets(texts: pa.Array, length: int):
         runs = shingles(block.hash, length)
         for row in np.flatnonzero(np.diff(block.first_word)).tolist():
             a, b = block.first_word[row], block.first_word[row + 1]
-            own = np.unique(runs[a:b - length + 1]) if b - a >= length else shingles(block.hash[a:b], b - a)
+            own = distinct(runs[a:b - length + 1]) if b - a >= length else shingles(block.hash[a:b], b - a)
             yield block.first_row + row, int(mix(own + np.uint64(len(own))).sum().view(np.int64)), own
 
 

@@ -153,6 +153,12 @@ class HashIndex:
         return at[same], number[same]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, in order; several times faster than np.unique for short arrays."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingles(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of each run of ``length`` neighbouring word hashes, by its first word."""
     n = max(0, len(hashes) - length + 1)

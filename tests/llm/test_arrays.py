@@ -8,7 +8,7 @@ import pytest
 
 from searchlens.llm.components import union_find
 from searchlens.llm.huffman import Code, code_lengths
-from searchlens.llm.minhash import CIRCLE, LOOKUPS, CirculantMinHash, similar
+from searchlens.llm.minhash import CIRCLE, LOOKUPS, CirculantMinHash, similar_groups
 from searchlens.llm.packing import sum_of_squares
 from searchlens.llm.tokens import TextEncoder, tokenizer_file
 from searchlens.llm.toxicity import AIMED, DENIED, INSULT, NEGATION, OTHER, QUOTED, REPORT, TARGET, match_clause
@@ -58,12 +58,27 @@ def test_packing_fills_sequences():
     assert sequence.max() + 1 <= 1.01 * lengths.sum() / 100
 
 
-def test_similar_sets_by_brute_force():
-    random = np.random.default_rng(5)
-    sets = [np.unique(random.integers(0, 25, 22)).astype(np.uint64) for _ in range(40)]
-    expected = {(i, j) for i in range(40) for j in range(i + 1, 40)
-                if 100 * len({*sets[i]} & {*sets[j]}) >= 80 * len({*sets[i]} | {*sets[j]})}
-    assert set(zip(*(x.tolist() for x in similar(sets, 80)))) == expected
+def components_by_all_pairs(sets, percent):
+    first = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len({*sets[i]} & {*sets[j]}) >= percent * len({*sets[i]} | {*sets[j]}):
+                a, b = sorted((first[i], first[j]))
+                first = [a if x == b else x for x in first]
+    return first
+
+
+@pytest.mark.parametrize("percent", [40, 60, 80, 100])
+@pytest.mark.parametrize("seed", range(12))
+def test_similar_groups_by_brute_force(percent, seed):
+    """Chains of sets that change a little at each step, so that many pairs lie around the limits, between unrelated ones."""
+    random = np.random.default_rng(seed)
+    sets = [np.unique(random.integers(0, 60, random.integers(1, 45))).astype(np.uint64) for _ in range(10)]
+    for _ in range(70):
+        chosen = sets[random.integers(len(sets))]
+        changed = np.append(chosen[random.random(len(chosen)) > 0.08], random.integers(0, 60, random.integers(1, 4)).astype(np.uint64))
+        sets.append(np.unique(changed))
+    assert similar_groups(sets, percent).tolist() == components_by_all_pairs(sets, percent)
 
 
 def test_signatures_are_least_ranks():
