@@ -22,8 +22,9 @@ from searchlens.llm.words import NOT_SPACE, distinct, span_hasher, text_blocks
 # others without being equal: one more character at the end of a shorter one
 # makes more than a fifth of the shingles new.
 SHINGLE, SHORTEST = 5, 8
-# Lines that share 80 % are in no common band with a chance of 1 in 14,000.
-BANDS, ROWS = 24, 5
+# Lines that share 80 % are in no common band with a chance of 1 in 9,000.
+# With fewer rows, chance meetings of unrelated lines chain most of them together.
+BANDS, ROWS = 30, 6
 # Lines with more shingles than this only find more candidates.
 CIRCLE = 1 << 16
 
