@@ -82,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.drop("n_lines_removed")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"))
-    clusters = connected_components(candidate_links(texts, lambda batch: _line_shingles(batch.column(1)), BANDS, ROWS, CIRCLE))
+    clusters = connected_components(candidate_links(texts, lambda batch: _line_shingles(batch.column(1)), BANDS, ROWS, percent, CIRCLE))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
 
     def candidates(batches):

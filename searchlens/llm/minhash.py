@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.components import union_find
+from searchlens.llm.components import connected_components, union_find
 from searchlens.llm.storage import stored
 from searchlens.llm.words import mix
 
@@ -31,6 +31,10 @@ LOOKUPS = 1 << 18
 GATHERED = 1 << 16
 # Rows of a batch whose signatures are held at once.
 SLICE_ROWS = 2048
+# Last bits of a band hash that tell the size of the set, and steps in which a size doubles.
+SIZE_BITS, SIZE_STEPS = 10, 32
+# Bands and rows that cut large clusters once more: two sets that share 80 % are in no common band with a chance of 1 in 8,000.
+FINE_BANDS, FINE_ROWS = 80, 10
 
 
 class CirculantMinHash:
@@ -43,6 +47,7 @@ class CirculantMinHash:
         ranks = random.permutation(circle).astype(np.uint16 if circle <= 1 << 16 else np.uint32)
         self.ranks = np.lib.stride_tricks.sliding_window_view(np.concatenate((ranks, ranks[:bands * rows])), bands * rows)
         self.salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
+        self.holder = np.empty(circle, np.int32)
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of all coordinates for each set of 64-bit hashes; sets must not be empty and may repeat elements."""
@@ -63,26 +68,46 @@ class CirculantMinHash:
             total = mix(total ^ columns[:, :, k])
         return total
 
+    def size(self, elements: np.ndarray) -> int:
+        """How many places of the circle a set takes; repeated elements count once."""
+        place, number = elements & self.last, np.arange(len(elements), dtype=np.int32)
+        self.holder[place] = number
+        return np.count_nonzero(self.holder[place] == number)
 
-def _stars(bucket: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by bucket; return buckets, nodes and the smallest node of each one's bucket."""
+    def buckets(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A row of band hashes for each set, with the logarithm of its size in the last bits."""
+        steps = (SIZE_STEPS * np.log2([self.size(s) for s in sets])).astype(np.uint64)
+        return (self.band_hashes(self.signatures(sets)) >> np.uint64(SIZE_BITS) << np.uint64(SIZE_BITS) | steps[:, None]).view(np.int64)
+
+
+def _stars(bucket: np.ndarray, node: np.ndarray, apart: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort by bucket; return buckets, nodes and the smallest node of each one's group.
+
+    A group has one band hash, and no two neighbouring sizes in it are more than ``apart`` steps apart.
+    """
     order = np.argsort(bucket)
     bucket, node = bucket[order], node[order]
-    first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+    new = (bucket[1:] >> SIZE_BITS != bucket[:-1] >> SIZE_BITS) | (bucket[1:] - bucket[:-1] > apart)
+    first = np.flatnonzero(np.concatenate(([True], new)))
     return bucket, node, np.repeat(np.minimum.reduceat(node, first), np.diff(np.append(first, len(bucket))))
 
 
 def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]],
-                    bands: int, rows: int, circle: int = CIRCLE) -> DataFrame:
-    """Links (a, b) that join all sets that share a band hash.
+                    bands: int, rows: int, percent: int, circle: int = CIRCLE) -> DataFrame:
+    """Links (a, b) that join all sets that share a band hash and may share ``percent`` % of their union.
 
     ``find`` yields a number and the elements for each set in a batch of
-    ``sets``.  Sets of a batch that share a hash are linked there, and one of
+    ``sets``.  Sets of a batch that share a hash and a size are linked there, and one of
     them stands for all in the shuffle, so no bucket grows with its copies.
     Band hashes travel as arrays, one for each batch and range of hashes.
+
+    Most chance meetings are of sets whose sizes alone rule out a link.  Two
+    similar sets have similar sizes, so a bucket is cut wherever its sizes leave a gap.
     """
+    apart = int(np.ceil(SIZE_STEPS * np.log2(100 / max(percent, 1)))) + 1
     ranges = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = np.array([k * (1 << 64) // ranges - (1 << 63) for k in range(1, ranges)], np.int64)
+    # all sizes of one band hash are in one range
+    edges = np.array([k * (1 << 64) // ranges - (1 << 63) >> SIZE_BITS << SIZE_BITS for k in range(1, ranges)], np.int64)
 
     def row(part, *arrays):
         return pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in arrays)], names=["part", "bucket", "a", "b"])
@@ -90,21 +115,20 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
     def bucket(batches):
         hasher, none = CirculantMinHash(bands, rows, circle), np.zeros(0, np.int64)
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
-            seen, gathered, size, signatures = {}, [], 0, []
+            seen, gathered, size, buckets = {}, [], 0, []
             for node, elements in find(batch):
                 if node not in seen:
                     seen[node] = True
                     gathered.append(elements)
                     size += len(elements)
                 if size > GATHERED:
-                    signatures.append(hasher.signatures(gathered))
+                    buckets.append(hasher.buckets(gathered))
                     gathered, size = [], 0
             if gathered:
-                signatures.append(hasher.signatures(gathered))
-            if not signatures:
+                buckets.append(hasher.buckets(gathered))
+            if not buckets:
                 continue
-            hashes, node, least = _stars(hasher.band_hashes(np.concatenate(signatures)).ravel().view(np.int64),
-                                         np.repeat(np.fromiter(seen, np.int64), bands))
+            hashes, node, least = _stars(np.concatenate(buckets).ravel(), np.repeat(np.fromiter(seen, np.int64), bands))
             inner = node != least
             if inner.any():
                 a, b = union_find(node[inner], least[inner])
@@ -125,7 +149,7 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
                     to.append(values)
         hashes, nodes = np.concatenate(hashes), np.concatenate(nodes)
         if len(hashes):
-            _, node, least = _stars(hashes, nodes)
+            _, node, least = _stars(hashes, nodes, apart)
             a.append(node[node != least])
             b.append(least[node != least])
         x, y = union_find(np.concatenate(a), np.concatenate(b))
@@ -215,16 +239,39 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return np.array([root(x) for x in range(n)])
 
 
+def _cluster_bytes(sets: DataFrame) -> DataFrame:
+    return stored(sets.groupBy("cluster").agg(F.sum(F.octet_length("content").cast("long")).alias("bytes")), "cluster-sizes")
+
+
+def _cut_large_clusters(sets: DataFrame, sizes: DataFrame, percent: int,
+                        elements_of: Callable[[bytes | str], np.ndarray]) -> tuple[DataFrame, DataFrame]:
+    """Sets and cluster sizes, after clusters that chance meetings have made larger than a block are cut by finer bands."""
+    large = F.col("bytes") > BLOCK_BYTES
+    if percent < 80 or sizes.where(large).isEmpty():
+        return sets, sizes
+    chained = sets.join(sizes.where(large), "cluster", "left_semi")
+
+    def find(batch):
+        for node, content in zip(batch.column(1).to_pylist(), batch.column(2)):
+            yield node, elements_of(content.as_py())
+
+    parts = connected_components(candidate_links(chained, find, FINE_BANDS, FINE_ROWS, percent))
+    parts = parts.union(parts.select("component", "component").distinct())
+    cut = stored(chained.join(parts, "node").select(F.col("component").alias("cluster"), "node", "content"), "sets")
+    return sets.join(sizes.where(large), "cluster", "left_anti").union(cut), sizes.where(~large).union(_cluster_bytes(cut))
+
+
 def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes | str], np.ndarray]) -> DataFrame:
     """Links (a, b) that join the similar sets of each cluster.
 
     ``sets`` has cluster, node and content (binary or text), from which ``elements_of``
-    makes a set as an array of distinct 64-bit hashes.  No
-    link of a cluster is missed.  Large clusters are cut into blocks and each
-    task searches two blocks; small clusters share tasks.
+    makes a set as an array of distinct 64-bit hashes.  Clusters larger than a
+    block are first cut by finer bands.  Those that stay large are cut into
+    blocks and each task searches two blocks; small clusters share tasks.  No
+    link within a cluster, or a part that finer bands make, is missed.
     """
     sets = stored(sets, "sets")
-    sizes = sets.groupBy("cluster").agg(F.sum(F.octet_length("content").cast("long")).alias("bytes"))
+    sets, sizes = _cut_large_clusters(sets, _cluster_bytes(sets), percent, elements_of)
     blocks = F.greatest(F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     tasks = F.lit(total // TASK_BYTES + 1)

@@ -54,7 +54,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
     member = stored(texts.mapInArrow(members, "doc_id long, version long, n_shingles long, node long"), "members")
     clusters = connected_components(candidate_links(
-        texts, lambda batch: ((node, own) for _, node, own in shingle_sets(batch.column(1), shingle)), BANDS, ROWS))
+        texts, lambda batch: ((node, own) for _, node, own in shingle_sets(batch.column(1), shingle)), BANDS, ROWS, percent))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
 
     def candidates(batches):

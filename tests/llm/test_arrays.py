@@ -8,7 +8,7 @@ import pytest
 
 from searchlens.llm.components import union_find
 from searchlens.llm.huffman import Code, code_lengths
-from searchlens.llm.minhash import CIRCLE, LOOKUPS, CirculantMinHash, similar_groups
+from searchlens.llm.minhash import CIRCLE, LOOKUPS, CirculantMinHash, _stars, similar_groups
 from searchlens.llm.packing import sum_of_squares
 from searchlens.llm.tokens import TextEncoder, tokenizer_file
 from searchlens.llm.toxicity import AIMED, DENIED, INSULT, NEGATION, OTHER, QUOTED, REPORT, TARGET, match_clause
@@ -98,3 +98,9 @@ def test_clause_grammar():
     assert match_clause([NEGATION, OTHER, INSULT]) == [INSULT | DENIED]
     assert match_clause([REPORT, OTHER, OTHER, OTHER, INSULT]) == [INSULT | QUOTED]
     assert match_clause([OTHER, TARGET]) == []
+
+
+def test_buckets_are_cut_where_sizes_leave_a_gap():
+    hash_of, sizes = 5 << 10, np.array([300, 100, 110, 120, 320, 100])
+    _, node, least = _stars(hash_of + sizes, np.arange(6), 12)
+    assert dict(zip(node.tolist(), least.tolist())) == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4, 5: 1}

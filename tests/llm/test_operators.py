@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import remove_near_duplicates
-from searchlens.llm import contamination, huffman, katz, packing, quality_rules, toxicity, url_filter
+from searchlens.llm import contamination, huffman, katz, minhash, packing, quality_rules, toxicity, url_filter
 from searchlens.llm.line_duplicates import remove_repeated_lines
 from searchlens.llm.near_duplicates import group_near_duplicates
 from searchlens.llm.storage import new_folder
@@ -62,6 +63,23 @@ def test_lines_with_one_other_character_repeat(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "own"}
 
 
+def test_large_clusters_are_cut_before_they_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", 1000)
+    random = np.random.default_rng(5)
+    sets = [random.integers(0, 1 << 63, 100) for _ in range(30)]
+    sets += [np.append(s[:95], random.integers(0, 1 << 63, 5)) for s in sets]
+    rows = spark.createDataFrame([(7, k, bytearray(s.tobytes())) for k, s in enumerate(sets)], "cluster long, node long, content binary")
+    elements = lambda content: np.frombuffer(content, np.uint64)
+    cut, sizes = minhash._cut_large_clusters(rows, minhash._cluster_bytes(rows), 80, elements)
+    members = {}
+    for r in cut.collect():
+        members.setdefault(r.cluster, set()).add(r.node)
+    assert sorted(map(sorted, members.values())) == [[k, k + 30] for k in range(30)]
+    assert {r.cluster: r.bytes for r in sizes.collect()} == {k: 1600 for k in range(30)}
+    links = minhash.confirmed_links(rows, 80, elements).collect()
+    assert sorted(map(sorted, links)) == [[k, k + 30] for k in range(30)]
+
+
 def test_packing_and_token_file(spark, docs):
     tokenizer = tokenizer_file("word_bpe_49k.json")
     pieces = packing.pack_documents(docs, tokenizer, capacity=16).collect()
