@@ -6,9 +6,9 @@ probability without context, with a weight that makes the context's
 probabilities sum to one; what single words lose goes to unknown words.
 
 The counts of all words and pairs stay in partitioned tables.  A task that
-scores texts gets only the entries that occur in them.  Pairs travel as sorted
-arrays, one for each chunk of texts and range of hashes, and their total counts
-come back in the same order, so the pairs themselves are sent only once.
+scores texts gets only the entries that occur in them.  Words and pairs travel
+as sorted arrays, one for each chunk of texts and range of hashes, and what the
+model knows of them comes back in the same order, without the hashes.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.ipc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.storage import stored
-from searchlens.llm.words import NOT_SPACE, mix, words
+from searchlens.llm.words import NOT_SPACE, distinct, mix, words
 
 GOOD_TURING_UP_TO = 5
-CHUNK_BYTES = 16 << 20
+# Text that a task counts or scores at once; its arrays take some 25 times as much.
+CHUNK_BYTES = 8 << 20
 END_WORD = mix(np.array([10], np.uint64)).view(np.int64)[0]  # a line break, never part of a word
 
 
@@ -129,6 +131,31 @@ def _tokens(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, np.append(END_WORD, word[:-1]), block.first_word + np.arange(block.rows + 1)
 
 
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """A chunk of texts as one compressed value, which is small to write, shuffle and sort."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(content: pa.Scalar) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """doc_ids, which are learned, and texts of a chunk."""
+    doc_ids, learned, texts = pa.ipc.open_stream(content.as_buffer()).read_next_batch().columns
+    return doc_ids, learned.to_numpy(zero_copy_only=False), texts
+
+
+def _distinct_words(texts: pa.Array, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a chunk in order, and how often each occurs in its training texts."""
+    found, counts = [np.array([END_WORD])], [np.array([learned.sum()], np.int64)]
+    for block in words(texts, NOT_SPACE):
+        word, number = np.unique(block.hash.view(np.int64), return_inverse=True)
+        found.append(word)
+        counts.append(np.bincount(number, learned[block.first_row + block.row], len(word)).astype(np.int64))
+    word, number = np.unique(np.concatenate(found), return_inverse=True)
+    return word, np.bincount(number, np.concatenate(counts)).astype(np.int64)
+
+
 def _distinct_pairs(texts: pa.Array, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of a chunk in order of their keys: key, context, word, and how often each occurs in its training texts."""
     found = []
@@ -140,34 +167,69 @@ def _distinct_pairs(texts: pa.Array, learned: np.ndarray) -> tuple[np.ndarray, n
     return key, before[at], word[at], np.bincount(number, counts, len(key)).astype(np.int64)
 
 
-def _joined(arrays: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(arrays.to_pylist()), kind)
+def _to_bytes(counts: np.ndarray) -> bytes:
+    """First the lowest byte of each count, then the next one of each: as most are small, long runs of zeros compress well."""
+    return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(arrays: pa.ChunkedArray) -> np.ndarray:
+    """The counts of several arrays, one after the other."""
+    planes = [np.frombuffer(a.as_buffer(), np.uint8).reshape(8, -1) for a in arrays]
+    return np.ascontiguousarray(np.concatenate([np.zeros((8, 0), np.uint8), *planes], axis=1).T).view(np.int64).ravel()
+
+
+def _add_up(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """Total counts of a range of hashes over all chunks.
 
+    Returns the distinct hashes, their totals, where each comes first among
+    the chunks' hashes, the number of each of those, and where each chunk's begin and end.
+    """
+    keys = [np.frombuffer(k.as_buffer(), np.int64) for k in part["keys"]]
+    cuts = np.cumsum([0, *map(len, keys)]).tolist()
+    key, at, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return key, np.bincount(number, _from_bytes(part["n"]), len(key)).astype(np.int64), at, number, list(zip(cuts, cuts[1:]))
+
+
+def _count_words(part: pa.Table) -> pa.Table:
+    """The words of a range that occur in training, and how often."""
+    word, total, *_ = _add_up(part)
+    return pa.table({"word": word[total > 0], "count": total[total > 0]})
 
-def _total_counts(part: pa.Table) -> pa.Table:
-    """Add up the counts of a range of keys over all chunks.
 
-    Each chunk gets the totals of its keys in their order, and ``first``, true
-    for a key in one chunk only.  One row also has the number of keys with
-    each total from 0 to 6.
+def _count_pairs(part: pa.Table) -> pa.Table:
+    """Total counts of a range of pairs, for each chunk in the order of its keys.
+
+    They are doubled, and odd in one of the chunks that have the pair.  One
+    row also has the number of pairs with each total from 0 to 6.
     """
-    distinct, at, number = np.unique(_joined(part["keys"], np.int64), return_index=True, return_inverse=True)
-    total = np.bincount(number, _joined(part["n"], np.uint32), len(distinct)).astype(np.int64)
-    first = np.zeros(len(number), bool)
-    first[at] = True
+    _, total, at, number, pieces = _add_up(part)
     having = np.bincount(np.minimum(total, GOOD_TURING_UP_TO + 2), minlength=GOOD_TURING_UP_TO + 3)[:-1]
-    cuts = np.cumsum([0, *(len(keys) // 8 for keys in part["keys"].to_pylist())]).tolist()
-    pieces = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-    return pa.table({"chunk": part["chunk"], "part": part["part"], "n": pieces(total[number]), "first": pieces(first),
+    n = 2 * total[number]
+    n[at] += 1
+    return pa.table({"chunk": part["chunk"], "part": part["part"], "n": pa.array([_to_bytes(n[a:b]) for a, b in pieces], pa.binary()),
                      "having": pa.array([having.tolist()] + [None] * (len(part) - 1), pa.list_(pa.int64()))})
 
 
-def _entries(known: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """What the model knows of a chunk: words in order, ``width`` rows of values for them, totals of its pairs, and which are ``first``."""
-    is_word = known["word"].is_valid()
-    of_words, of_pairs = known.filter(is_word).sort_by("word"), known.filter(pc.invert(is_word)).sort_by("part")
-    values = np.concatenate([np.zeros(0), *(c.flatten().to_numpy() for c in of_words["values"].chunks)])
-    return of_words["word"].to_numpy(), values.reshape(-1, width).T, _joined(of_pairs["n"], np.int64), _joined(of_pairs["first"], bool)
+def _look_up(part: pa.Table, table: pa.Table) -> pa.Table:
+    """A table's values for a range of words, for each chunk in the order of its words; 0 for words that it lacks."""
+    table = table.sort_by("word")
+    known, *columns = (np.append(table[c].to_numpy(), 0) for c in table.column_names if c != "part")
+    values = []
+    for keys in part["keys"]:
+        word = np.frombuffer(keys.as_buffer(), np.int64)
+        at = np.searchsorted(known[:-1], word)
+        at[known[at] != word] = len(known) - 1
+        values.append(np.concatenate([column[at] for column in columns]).tobytes())
+    return pa.table({"chunk": part["chunk"], "part": part["part"], "values": pa.array(values, pa.binary())})
+
+
+def _entries(known: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the model knows of a chunk: ``width`` rows of values for its words, totals of its pairs, and which of those are odd."""
+    known = known.sort_by("part")
+    is_pair = known["n"].is_valid()
+    values = [np.frombuffer(v.as_buffer()).reshape(width, -1) for v in known.filter(pc.invert(is_pair))["values"]]
+    n = _from_bytes(known.filter(is_pair)["n"])
+    return np.concatenate(values, axis=1), n >> 1, n & 1 > 0
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -185,80 +247,70 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            size, first = np.cumsum(batch.column(3).to_numpy(zero_copy_only=False)), 0
+            size, first = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(), dtype=np.int64), 0
             while first < len(batch):
                 last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + CHUNK_BYTES, "right")))
-                part = batch.slice(first, last - first)
-                yield pa.record_batch([pa.array([chunk]), *(pa.array([part.column(k)], pa.list_(part.column(k).type)) for k in range(3))],
-                                      names=["chunk", "doc_ids", "learned", "texts"])
+                yield pa.record_batch([pa.array([chunk]), pa.array([_packed(batch.slice(first, last - first))])], names=["chunk", "content"])
                 chunk, first = chunk + 1, last
 
     chunks = stored(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("learned"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("size", F.octet_length("text").cast("long"))
-        .mapInArrow(cut, "chunk long, doc_ids array<long>, learned array<boolean>, texts array<string>"), "chunks")
-
-    def rows(batches):
-        for batch in batches:
-            for k in range(len(batch)):
-                yield (batch.column(0)[k].as_py(), batch.column(1)[k].values, batch.column(2)[k].values.to_numpy(zero_copy_only=False),
-                       batch.column(3)[k].values, [c[k] for c in batch.columns[4:]])
-
-    def count_words(batches):
-        for chunk, _, learned, texts, _ in rows(batches):
-            found, counts = [np.array([END_WORD])], [np.array([learned.sum()], np.int64)]
-            for block in words(texts, NOT_SPACE):
-                word, number = np.unique(block.hash.view(np.int64), return_inverse=True)
-                found.append(word)
-                counts.append(np.bincount(number, learned[block.first_row + block.row], len(word)).astype(np.int64))
-            word, number = np.unique(np.concatenate(found), return_inverse=True)
-            yield pa.record_batch([pa.array(np.full(len(word), chunk)), pa.array(word), pa.array(np.bincount(
-                number, np.concatenate(counts)).astype(np.int64))], names=["chunk", "word", "n"])
-
-    in_chunk = stored(chunks.mapInArrow(count_words, "chunk long, word long, n long"), "chunk-words")
-    vocabulary = stored(in_chunk.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "vocabulary")
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(cut, "chunk long, content binary"), "chunks")
+
+    # a range has the hashes with the same first bits
+    bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    edges = np.arange(1 - (1 << bits - 1), 1 << bits - 1) << 64 - bits
+
+    def deal(count):
+        """The counted hashes of each chunk, as an array for each range."""
+        def dealt(batches):
+            for batch in batches:
+                for chunk, content in zip(*batch.columns):
+                    _, learned, texts = _unpacked(content)
+                    key, *_, n = count(texts, learned)
+                    cuts = [0, *np.searchsorted(key, edges).tolist(), len(key)]
+                    parts = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:]), -(1 << bits - 1)) if b > a]
+                    yield pa.record_batch([
+                        pa.array([part for part, _, _ in parts]), pa.array([chunk.as_py()] * len(parts)),
+                        pa.array([key[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                        pa.array([_to_bytes(n[a:b]) for _, a, b in parts], pa.binary())], names=["part", "chunk", "keys", "n"])
+
+        return chunks.mapInArrow(dealt, "part long, chunk long, keys binary, n binary")
+
+    in_chunk = stored(deal(_distinct_words), "chunk-words")
+    vocabulary = stored(in_chunk.groupBy("part").applyInArrow(_count_words, "word long, count long"), "vocabulary")
     n, v = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = np.array([k * (1 << 64) // ranges - (1 << 63) for k in range(1, ranges)], np.int64)
-
-    def deal_pairs(batches):
-        for chunk, _, learned, texts, _ in rows(batches):
-            key, _, _, times = _distinct_pairs(texts, learned)
-            cuts = [0, *np.searchsorted(key, edges).tolist(), len(key)]
-            parts = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            pieces = lambda values: pa.array([values[a:b].tobytes() for _, a, b in parts], pa.binary())
-            yield pa.record_batch([pa.array([part for part, _, _ in parts]), pa.array(np.full(len(parts), chunk)), pieces(key),
-                                   pieces(times.astype(np.uint32))], names=["part", "chunk", "keys", "n"])
-
-    pairs = stored(chunks.mapInArrow(deal_pairs, "part long, chunk long, keys binary, n binary").groupBy("part").applyInArrow(
-        _total_counts, "chunk long, part long, n binary, first binary, having array<long>"), "pair-counts")
+    pairs = stored(deal(_distinct_pairs).groupBy("part").applyInArrow(
+        _count_pairs, "chunk long, part long, n binary, having array<long>"), "pair-counts")
     estimates = good_turing(np.array(pairs.agg(*(
         F.coalesce(F.sum(F.get("having", F.lit(r))), F.lit(0)) for r in range(GOOD_TURING_UP_TO + 2))).first()))
 
     def with_entries(table: DataFrame, *values: str):
         """Each chunk with the table's values for its words and the counts of its pairs."""
-        of_words = in_chunk.select("chunk", "word").join(table, "word").select(
-            "chunk", "word", F.array(*(F.col(c).cast("double") for c in values)).alias("values"))
+        table = table.select(F.shiftright("word", 64 - bits).alias("part"), "word", *(F.col(c).cast("double") for c in values))
+        of_words = in_chunk.drop("n").groupBy("part").cogroup(table.groupBy("part")).applyInArrow(
+            _look_up, "chunk long, part long, values binary")
         entries = of_words.unionByName(pairs.drop("having"), allowMissingColumns=True)
         return chunks.groupBy("chunk").cogroup(entries.groupBy("chunk"))
 
     def sum_contexts(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        known_words, (alone,), total, first = _entries(known, 1)
-        (_, _, learned, texts, _), = rows(chunk.to_batches())
+        (alone,), total, first = _entries(known, 1)
+        _, learned, texts = _unpacked(chunk["content"][0])
         _, context, word, _ = _distinct_pairs(texts, learned)
         new = first & (total > 0)
-        return context_sums(context[new], total[new], alone[np.searchsorted(known_words, word[new])], estimates)
+        return context_sums(context[new], total[new], alone[np.searchsorted(distinct(word), word[new])], estimates)
 
     single, unknown = single_words(vocabulary, n)
     contexts = stored(with_entries(single, "alone").applyInArrow(sum_contexts, "word long, kept double, seen double")
                       .groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("seen").alias("seen")), "contexts")
+    model = stored(backoff_model(single, contexts), "model")
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        known_words, values, times, _ = _entries(known, 4)
-        (_, doc_ids, learned, texts, _), = rows(chunk.to_batches())
-        key = _distinct_pairs(texts, learned)[0]
-        backoff = Backoff([known_words, *values], [key[times > 0], times[times > 0]], estimates, unknown)
+        values, times, _ = _entries(known, 4)
+        doc_ids, learned, texts = _unpacked(chunk["content"][0])
+        key, _, word, _ = _distinct_pairs(texts, learned)
+        learned_words = values[0] > 0
+        backoff = Backoff([distinct(word)[learned_words], *values[:, learned_words]], [key[times > 0], times[times > 0]], estimates, unknown)
         found = []
         for block in words(texts, NOT_SPACE):
             word, before, first = _tokens(block)
@@ -272,5 +324,5 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 names=["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
         return pa.Table.from_batches(found)
 
-    return with_entries(backoff_model(single, contexts), "count", "alone", "weight", "scale").applyInArrow(
+    return with_entries(model, "count", "alone", "weight", "scale").applyInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
