@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
 from searchlens.llm.minhash import candidate_links, confirmed_links
-from searchlens.llm.storage import stored
+from searchlens.llm.storage import may_have, stored
 from searchlens.llm.words import NOT_SPACE, distinct, span_hasher, text_blocks
 
 # Characters in a shingle, and in the shortest line that can be similar to
@@ -84,12 +84,14 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("version"))
     clusters = connected_components(candidate_links(texts, lambda batch: _line_shingles(batch.column(1)), BANDS, ROWS, percent, CIRCLE))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
+    has_candidates = may_have(clusters, "node")
 
     def candidates(batches):
         for batch in batches:
             found = {}
             for data, _, _, key, start, end in _lines(batch.column(1), SHORTEST):
-                found.update((k, data[a:b].tobytes()) for k, a, b in zip(key.tolist(), start.tolist(), end.tolist()))
+                some = has_candidates(key)
+                found.update((k, data[a:b].tobytes()) for k, a, b in zip(key[some].tolist(), start[some].tolist(), end[some].tolist()))
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["node", "content"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
 from searchlens.llm.minhash import candidate_links, confirmed_links
-from searchlens.llm.storage import stored
+from searchlens.llm.storage import may_have, stored
 from searchlens.llm.words import distinct, mix, shingles, words
 
 # Two sets that share 80 % are in no common band with a chance of 5 in a million.
@@ -56,12 +56,14 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     clusters = connected_components(candidate_links(
         texts, lambda batch: ((node, own) for _, node, own in shingle_sets(batch.column(1), shingle)), BANDS, ROWS, percent))
     clusters = stored(clusters.union(clusters.select("component", "component").distinct()), "clusters")
+    has_candidates = may_have(clusters, "node")
 
     def candidates(batches):
         for batch in batches:
             found = {node: row for row, node, _ in shingle_sets(batch.column(1), shingle)}
-            yield pa.record_batch([pa.array(list(found), pa.int64()), batch.column(1).take(pa.array(list(found.values()), pa.int64()))],
-                                  names=["node", "content"])
+            node, row = np.fromiter(found, np.int64), np.fromiter(found.values(), np.int64)
+            some = has_candidates(node)
+            yield pa.record_batch([pa.array(node[some]), batch.column(1).take(pa.array(row[some]))], names=["node", "content"])
 
     # texts travel, not their shingles: they take half the space and can be compressed
     sets = texts.mapInArrow(candidates, "node long, content string").join(clusters, "node").select(

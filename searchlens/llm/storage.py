@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlens.session import checkpoint_root
 
 # Has Spark remove a query's shuffle files when it ends, not when the driver next collects garbage.
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Bits that tell which hashes a table may have: 8 MB, however large the table is.
+FILTER_BITS = 1 << 26
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -33,3 +38,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         else:
             spark.conf.set(REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def may_have(table: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A quick test for tasks that send rows to a join: false for hashes that ``column`` surely lacks.
+
+    It is true for all that the column has, and for few others while the table
+    has fewer hashes than the test has bits, so a join must still follow.
+    """
+    # these functions count from 1
+    place = F.col(column).bitwiseAND(FILTER_BITS - 1) + 1
+    pieces = table.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for piece, found in pieces.collect():
+        bits[piece - 1] = np.frombuffer(found, np.uint8)
+    bits = bits.ravel()
+
+    def test(hashes: np.ndarray) -> np.ndarray:
+        at = hashes & (FILTER_BITS - 1)
+        return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
+
+    return test
