@@ -8,13 +8,15 @@ footers, repeat if they are equal.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
-from searchlens.llm.minhash import candidate_links, confirmed_links
+from searchlens.llm.minhash import candidate_links, confirmed_links, short_name, with_clusters
 from searchlens.llm.storage import may_have, stored
 from searchlens.llm.words import NOT_SPACE, distinct, span_hasher, text_blocks
 
@@ -27,6 +29,8 @@ SHINGLE, SHORTEST = 5, 8
 BANDS, ROWS = 30, 6
 # Lines with more shingles than this only find more candidates.
 CIRCLE = 1 << 16
+# Bytes of text cut into lines at once; the arrays for more leave the processor's cache.
+BLOCK_BYTES = 1 << 16
 
 
 def _characters_before(data: np.ndarray) -> np.ndarray:
@@ -34,15 +38,18 @@ def _characters_before(data: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum((data & 0xC0) != 0x80))
 
 
-def _shingles(data: np.ndarray) -> np.ndarray:
+def _shingles(data: np.ndarray, hash_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Hashes of the shingles that begin at each character."""
     at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    return span_hasher(data)(at[:-SHINGLE], at[SHINGLE:])
+    return hash_of(at[:-SHINGLE], at[SHINGLE:])
 
 
 def _lines(texts: pa.Array, shortest: int = 1):
-    """For each block of texts: its bytes; row, number in its text, key, first byte and end of each line that is long enough and not blank."""
-    for first_row, data, at in text_blocks(texts):
+    """For each block of texts: its bytes; row, number in its text, key, first byte and end of each line that is long enough and not blank.
+
+    Then follow the characters before each byte, and the function that hashes ranges of bytes.
+    """
+    for first_row, data, at in text_blocks(texts, BLOCK_BYTES):
         breaks = np.flatnonzero(data == 10)
         start = np.sort(np.concatenate((at[:-1], breaks + 1)))
         row = np.concatenate((np.arange(len(at) - 1), np.searchsorted(at, breaks, "right") - 1))
@@ -56,19 +63,21 @@ def _lines(texts: pa.Array, shortest: int = 1):
         before = _characters_before(data)
         some = (before[end] - before[start] >= shortest) & (filled[end] > filled[start])
         start, end = start[some], end[some]
-        yield data, first_row + row[some], number[some], span_hasher(data)(start, end).view(np.int64), start, end
+        hash_of = span_hasher(data)
+        yield data, first_row + row[some], number[some], hash_of(start, end).view(np.int64), start, end, before, hash_of
 
 
 def _line_shingles(texts: pa.Array):
     """(key, shingles) of each line; shingles can repeat."""
-    for data, _, _, key, start, end in _lines(texts, SHORTEST):
-        runs, before = _shingles(data), _characters_before(data)
+    for data, _, _, key, start, end, before, hash_of in _lines(texts, SHORTEST):
+        runs = _shingles(data, hash_of)
         for k, a, b in zip(key.tolist(), before[start].tolist(), before[end].tolist()):
             yield k, runs[a:b - SHINGLE + 1]
 
 
 def _shingle_set(line: bytes) -> np.ndarray:
-    return distinct(_shingles(np.frombuffer(line, np.uint8)))
+    data = np.frombuffer(line, np.uint8)
+    return distinct(_shingles(data, span_hasher(data)))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -89,14 +98,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     def candidates(batches):
         for batch in batches:
             found = {}
-            for data, _, _, key, start, end in _lines(batch.column(1), SHORTEST):
-                some = has_candidates(key)
+            for data, _, _, key, start, end, *_ in _lines(batch.column(1), SHORTEST):
+                some = has_candidates(short_name(key))
                 found.update((k, data[a:b].tobytes()) for k, a, b in zip(key[some].tolist(), start[some].tolist(), end[some].tolist()))
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["node", "content"])
 
-    sets = texts.mapInArrow(candidates, "node long, content binary").join(clusters, "node").select(
-        F.col("component").alias("cluster"), "node", "content")
+    sets = with_clusters(texts.mapInArrow(candidates, "node long, content binary"), clusters)
     groups = connected_components(confirmed_links(sets, percent, _shingle_set))
 
     def places(batches):

@@ -4,6 +4,10 @@ Two fixed permutations replace hundreds of hash functions: the first scatters
 a set over a circle, the second gives each place a rank, and shifting it by
 one place gives the next coordinate of the signature.  In memory, all
 coordinates of an element are one run of neighbouring ranks.
+
+Large sets need no ranks: where a set has many elements all around the circle,
+those that follow a fixed place are a random choice too, and another one follows
+each of the other places.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components, union_find
 from searchlens.llm.storage import stored
-from searchlens.llm.words import mix
+from searchlens.llm.words import distinct, mix
 
 # Places on the circle.  Fewer are faster, as ranks stay in the processor's cache, but must be many times the elements of a set.
 CIRCLE = 1 << 20
@@ -33,6 +37,8 @@ GATHERED = 1 << 16
 SLICE_ROWS = 2048
 # Last bits of a band hash that tell the size of the set, and steps in which a size doubles.
 SIZE_BITS, SIZE_STEPS = 10, 32
+# Bytes of a band hash, besides its range, and of a set's short name that go through the shuffle.
+HASH_BYTES, NAME_BYTES = 6, 5
 # Bands and rows that cut large clusters once more: two sets that share 80 % are in no common band with a chance of 1 in 8,000.
 FINE_BANDS, FINE_ROWS = 80, 10
 
@@ -47,14 +53,17 @@ class CirculantMinHash:
         ranks = random.permutation(circle).astype(np.uint16 if circle <= 1 << 16 else np.uint32)
         self.ranks = np.lib.stride_tricks.sliding_window_view(np.concatenate((ranks, ranks[:bands * rows])), bands * rows)
         self.salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
-        self.holder = np.empty(circle, np.int32)
+        self.run_salt = mix(np.arange(bands + 1, 2 * bands + 1, dtype=np.uint64))
+        self.circle = circle
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A row of all coordinates for each set of 64-bit hashes; sets must not be empty and may repeat elements."""
+        return self._least_ranks([self.scatter[elements & self.last] for elements in sets])
+
+    def _least_ranks(self, sets: list[np.ndarray]) -> np.ndarray:
         least = np.empty((len(sets), self.ranks.shape[1]), self.ranks.dtype)
         step = LOOKUPS // least.shape[1]
-        for out, elements in zip(least, sets):
-            places = self.scatter[elements & self.last]
+        for out, places in zip(least, sets):
             np.minimum.reduce(self.ranks[places[:step]], axis=0, out=out)
             for low in range(step, len(places), step):
                 np.minimum(out, self.ranks[places[low:low + step]].min(axis=0), out=out)
@@ -68,16 +77,63 @@ class CirculantMinHash:
             total = mix(total ^ columns[:, :, k])
         return total
 
-    def size(self, elements: np.ndarray) -> int:
-        """How many places of the circle a set takes; repeated elements count once."""
-        place, number = elements & self.last, np.arange(len(elements), dtype=np.int32)
-        self.holder[place] = number
-        return np.count_nonzero(self.holder[place] == number)
+    def _places(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of its set times the circle, plus its place, for each place that a set takes, in order; and where each set begins."""
+        kind = np.uint32 if len(sets) * self.circle <= 1 << 32 else np.uint64
+        start = (np.arange(len(sets)) * self.circle).astype(kind)
+        taken = np.repeat(start, [len(s) for s in sets])
+        taken += self.scatter[(np.concatenate(sets) & self.last).view(np.int64)].astype(kind)
+        taken = distinct(taken)
+        return taken, np.append(np.searchsorted(taken, start), len(taken))
+
+    def _run_hashes(self, taken: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """A row of band hashes for each chosen set, from the ``rows`` places it takes next after one fixed place a band."""
+        fixed = np.arange(self.bands) * self.circle // self.bands
+        begin, size = first[chosen, None], (first[chosen + 1] - first[chosen])[:, None]
+        at = np.searchsorted(taken, (chosen[:, None] * self.circle + fixed).astype(taken.dtype)) - begin
+        total = np.tile(self.run_salt, (len(chosen), 1))
+        for k in range(self.rows):
+            total = mix(total ^ (taken[begin + (at + k) % size] & taken.dtype.type(self.circle - 1)))
+        return total
+
+    def buckets(self, sets: list[np.ndarray], percent: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of sets, and a row of band hashes of so many bits for each, the last of which are the logarithm of the set's size.
+
+        Sets with as many elements as there are coordinates are large.  Those
+        that a smaller set can share ``percent`` % with have rows of both kinds.
+        """
+        taken, first = self._places(sets)
+        size, limit = np.diff(first), self.ranks.shape[1]
+        # two elements can take one place, so sizes are a little uncertain
+        small, large = np.flatnonzero(size * percent <= 105 * limit), np.flatnonzero(size >= limit)
+        place = (taken & taken.dtype.type(self.circle - 1)).astype(np.int64)
+        signatures = self._least_ranks([place[a:b] for a, b in zip(first[small].tolist(), first[small + 1].tolist())])
+        hashes = np.concatenate((self.band_hashes(signatures), self._run_hashes(taken, first, large)))
+        number = np.concatenate((small, large))
+        steps = (SIZE_STEPS * np.log2(size[number])).astype(np.uint64)
+        return number, (hashes >> np.uint64(64 + SIZE_BITS - bits) << np.uint64(SIZE_BITS) | steps[:, None]).view(np.int64)
+
+
+def short_name(node: np.ndarray) -> np.ndarray:
+    """The part of a set's 64-bit hash that names it among candidates; sets that share one only become candidates too."""
+    return node & ((1 << 8 * NAME_BYTES) - 1)
 
-    def buckets(self, sets: list[np.ndarray]) -> np.ndarray:
-        """A row of band hashes for each set, with the logarithm of its size in the last bits."""
-        steps = (SIZE_STEPS * np.log2([self.size(s) for s in sets])).astype(np.uint64)
-        return (self.band_hashes(self.signatures(sets)) >> np.uint64(SIZE_BITS) << np.uint64(SIZE_BITS) | steps[:, None]).view(np.int64)
+
+def with_clusters(sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """cluster, node and content of the sets whose short names have a component in ``clusters``."""
+    return (sets.withColumn("name", F.col("node").bitwiseAND((1 << 8 * NAME_BYTES) - 1))
+            .join(clusters.withColumnRenamed("node", "name"), "name").select(F.col("component").alias("cluster"), "node", "content"))
+
+
+def _cut(values: np.ndarray, size: int) -> bytes:
+    """The last ``size`` bytes of each number."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def _uncut(data: np.ndarray, size: int) -> np.ndarray:
+    whole = np.zeros((len(data) // size, 8), np.uint8)
+    whole[:, :size] = data.reshape(-1, size)
+    return whole.view("<i8").ravel()
 
 
 def _stars(bucket: np.ndarray, node: np.ndarray, apart: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +150,7 @@ def _stars(bucket: np.ndarray, node: np.ndarray, apart: int = 0) -> tuple[np.nda
 
 def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]],
                     bands: int, rows: int, percent: int, circle: int = CIRCLE) -> DataFrame:
-    """Links (a, b) that join all sets that share a band hash and may share ``percent`` % of their union.
+    """Links (a, b) that join all sets that share a band hash and may share ``percent`` % of their union, by short names.
 
     ``find`` yields a number and the elements for each set in a batch of
     ``sets``.  Sets of a batch that share a hash and a size are linked there, and one of
@@ -105,47 +161,57 @@ def candidate_links(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[t
     similar sets have similar sizes, so a bucket is cut wherever its sizes leave a gap.
     """
     apart = int(np.ceil(SIZE_STEPS * np.log2(100 / max(percent, 1)))) + 1
-    ranges = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # all sizes of one band hash are in one range
-    edges = np.array([k * (1 << 64) // ranges - (1 << 63) >> SIZE_BITS << SIZE_BITS for k in range(1, ranges)], np.int64)
+    # the first bits of a hash tell its range, so all sizes of one band hash are in one
+    range_bits = min(14, 2 + int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    ranges, bits = 1 << range_bits, range_bits + 8 * HASH_BYTES
+    edges = np.arange(1, ranges) << 8 * HASH_BYTES
 
-    def row(part, *arrays):
-        return pa.record_batch([pa.array([part]), *(pa.array([x.tobytes()]) for x in arrays)], names=["part", "bucket", "a", "b"])
+    def row(part, bucket, a, b):
+        return part, _cut(bucket, HASH_BYTES), _cut(a, NAME_BYTES), _cut(b, NAME_BYTES)
 
     def bucket(batches):
         hasher, none = CirculantMinHash(bands, rows, circle), np.zeros(0, np.int64)
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, len(b), SLICE_ROWS)):
-            seen, gathered, size, buckets = {}, [], 0, []
+            seen, gathered, size, nodes, buckets = set(), {}, 0, [], []
+
+            def finish():
+                number, hashes = hasher.buckets(list(gathered.values()), percent, bits)
+                nodes.append(np.fromiter(gathered, np.int64)[number])
+                buckets.append(hashes)
+                gathered.clear()
+
             for node, elements in find(batch):
                 if node not in seen:
-                    seen[node] = True
-                    gathered.append(elements)
+                    seen.add(node)
+                    gathered[node] = elements
                     size += len(elements)
                 if size > GATHERED:
-                    buckets.append(hasher.buckets(gathered))
-                    gathered, size = [], 0
+                    finish()
+                    size = 0
             if gathered:
-                buckets.append(hasher.buckets(gathered))
+                finish()
             if not buckets:
                 continue
-            hashes, node, least = _stars(np.concatenate(buckets).ravel(), np.repeat(np.fromiter(seen, np.int64), bands))
-            inner = node != least
+            hashes, node, least = _stars(np.concatenate(buckets).ravel(), np.repeat(short_name(np.concatenate(nodes)), bands))
+            inner, rows_out = node != least, []
             if inner.any():
                 a, b = union_find(node[inner], least[inner])
-                yield row(int(a[0]) % ranges, none, a, b)
+                rows_out.append(row(int(a[0]) % ranges, none, a, b))
             first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
             hashes, least = hashes[first], least[first]
             cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
             for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
                 if high > low:
-                    yield row(part, hashes[low:high], least[low:high], none)
+                    rows_out.append(row(part, hashes[low:high], least[low:high], none))
+            yield pa.record_batch([pa.array(column) for column in zip(*rows_out)], names=["part", "bucket", "a", "b"])
 
     def join(batches):
         hashes, nodes, a, b = ([np.zeros(0, np.int64)] for _ in range(4))
         for batch in batches:
-            for bucket, x, y in zip(*(batch.column(k) for k in (1, 2, 3))):
-                bucket, x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (bucket, x, y))
-                for to, values in ((hashes, bucket), (nodes, x)) if len(bucket) else ((a, x), (b, y)):
+            for part, bucket, x, y in zip(batch.column(0).to_pylist(), *(batch.column(k) for k in (1, 2, 3))):
+                bucket, x, y = (_uncut(np.frombuffer(v.as_buffer(), np.uint8), size)
+                                for v, size in ((bucket, HASH_BYTES), (x, NAME_BYTES), (y, NAME_BYTES)))
+                for to, values in ((hashes, bucket | part << 8 * HASH_BYTES), (nodes, x)) if len(bucket) else ((a, x), (b, y)):
                     to.append(values)
         hashes, nodes = np.concatenate(hashes), np.concatenate(nodes)
         if len(hashes):
@@ -172,7 +238,7 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     n, wide = len(sets), 2 * percent - 100
     size = np.array([len(s) for s in sets])
     if n == 2:
-        both = len(np.intersect1d(*sets, assume_unique=True))
+        both = int(size.sum()) - len(distinct(np.concatenate(sets)))
         return np.array([0, 0 if 100 * both >= percent * (size.sum() - both) else 1])
     coded = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
     rank = np.empty(int(coded.max()) + 1, np.int64)
@@ -257,7 +323,7 @@ def _cut_large_clusters(sets: DataFrame, sizes: DataFrame, percent: int,
 
     parts = connected_components(candidate_links(chained, find, FINE_BANDS, FINE_ROWS, percent))
     parts = parts.union(parts.select("component", "component").distinct())
-    cut = stored(chained.join(parts, "node").select(F.col("component").alias("cluster"), "node", "content"), "sets")
+    cut = stored(with_clusters(chained, parts), "sets")
     return sets.join(sizes.where(large), "cluster", "left_anti").union(cut), sizes.where(~large).union(_cluster_bytes(cut))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.components import connected_components
-from searchlens.llm.minhash import candidate_links, confirmed_links
+from searchlens.llm.minhash import candidate_links, confirmed_links, short_name, with_clusters
 from searchlens.llm.storage import may_have, stored
 from searchlens.llm.words import distinct, mix, shingles, words
 
@@ -62,12 +62,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
         for batch in batches:
             found = {node: row for row, node, _ in shingle_sets(batch.column(1), shingle)}
             node, row = np.fromiter(found, np.int64), np.fromiter(found.values(), np.int64)
-            some = has_candidates(node)
+            some = has_candidates(short_name(node))
             yield pa.record_batch([pa.array(node[some]), batch.column(1).take(pa.array(row[some]))], names=["node", "content"])
 
     # texts travel, not their shingles: they take half the space and can be compressed
-    sets = texts.mapInArrow(candidates, "node long, content string").join(clusters, "node").select(
-        F.col("component").alias("cluster"), "node", "content")
+    sets = with_clusters(texts.mapInArrow(candidates, "node long, content string"), clusters)
     groups = connected_components(confirmed_links(
         sets, percent, lambda content: next(own for *_, own in shingle_sets(pa.array([content]), shingle))))
     grouped = member.join(groups, "node", "left").select(

@@ -8,7 +8,7 @@ import pytest
 
 from searchlens.llm.components import union_find
 from searchlens.llm.huffman import Code, code_lengths
-from searchlens.llm.minhash import CIRCLE, LOOKUPS, CirculantMinHash, _stars, similar_groups
+from searchlens.llm.minhash import CIRCLE, LOOKUPS, NAME_BYTES, CirculantMinHash, _cut, _stars, _uncut, similar_groups
 from searchlens.llm.packing import sum_of_squares
 from searchlens.llm.tokens import TextEncoder, tokenizer_file
 from searchlens.llm.toxicity import AIMED, DENIED, INSULT, NEGATION, OTHER, QUOTED, REPORT, TARGET, match_clause
@@ -88,6 +88,30 @@ def test_signatures_are_least_ranks():
         assert (got == hasher.ranks[hasher.scatter[elements & np.uint64(CIRCLE - 1)]].min(axis=0)).all()
 
 
+@pytest.mark.parametrize("size", [5, 100, 150, 179, 180, 200, 224, 300, 2000])
+def test_similar_sets_share_a_band_whatever_their_size(size):
+    """The larger set of each pair has all elements of the smaller one and up to a quarter more."""
+    hasher, random = CirculantMinHash(30, 6, 1 << 16), np.random.default_rng(size)
+    for _ in range(50):
+        larger = random.integers(0, 1 << 63, size + size // 4).astype(np.uint64)
+        number, hashes = hasher.buckets([larger[:size], larger, larger[::-1], random.integers(0, 1 << 63, size).astype(np.uint64)], 80, 58)
+        found = [set((hashes[number == k] >> 10).ravel().tolist()) for k in range(4)]
+        assert found[0] & found[1] and found[1] == found[2] and not found[1] & found[3]
+
+
+def test_large_sets_need_no_ranks(monkeypatch):
+    hasher = CirculantMinHash(30, 6)
+    monkeypatch.setattr(hasher, "ranks", hasher.ranks[:0])
+    number, hashes = hasher.buckets([np.random.default_rng(1).integers(0, 1 << 63, 1000).astype(np.uint64)], 80, 58)
+    assert number.tolist() == [0] and hashes.shape == (1, 30)
+
+
+def test_short_numbers_round_trip():
+    names = np.array([0, 1, (1 << 8 * NAME_BYTES) - 1, 1 << 33])
+    data = _cut(names, NAME_BYTES)
+    assert len(data) == 4 * NAME_BYTES and _uncut(np.frombuffer(data, np.uint8), NAME_BYTES).tolist() == names.tolist()
+
+
 def test_union_find_names_the_smallest():
     node, root = union_find(np.array([5, 3, 9]), np.array([3, 1, 8]))
     assert dict(zip(node.tolist(), root.tolist())) | {1: 1, 8: 8} == {5: 1, 3: 1, 1: 1, 9: 8, 8: 8}
