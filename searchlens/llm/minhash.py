@@ -315,7 +315,8 @@ def _cut_large_clusters(sets: DataFrame, sizes: DataFrame, percent: int,
     large = F.col("bytes") > BLOCK_BYTES
     if percent < 80 or sizes.where(large).isEmpty():
         return sets, sizes
-    chained = sets.join(sizes.where(large), "cluster", "left_semi")
+    few = F.broadcast(sizes.where(large))  # at most one for each block of content
+    chained = sets.join(few, "cluster", "left_semi")
 
     def find(batch):
         for node, content in zip(batch.column(1).to_pylist(), batch.column(2)):
@@ -324,7 +325,7 @@ def _cut_large_clusters(sets: DataFrame, sizes: DataFrame, percent: int,
     parts = connected_components(candidate_links(chained, find, FINE_BANDS, FINE_ROWS, percent))
     parts = parts.union(parts.select("component", "component").distinct())
     cut = stored(with_clusters(chained, parts), "sets")
-    return sets.join(sizes.where(large), "cluster", "left_anti").union(cut), sizes.where(~large).union(_cluster_bytes(cut))
+    return sets.join(few, "cluster", "left_anti").union(cut), sizes.where(~large).union(_cluster_bytes(cut))
 
 
 def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes | str], np.ndarray]) -> DataFrame:
@@ -338,11 +339,12 @@ def confirmed_links(sets: DataFrame, percent: int, elements_of: Callable[[bytes
     """
     sets = stored(sets, "sets")
     sets, sizes = _cut_large_clusters(sets, _cluster_bytes(sets), percent, elements_of)
-    blocks = F.greatest(F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
+    blocks = F.coalesce(F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     tasks = F.lit(total // TASK_BYTES + 1)
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (sets.join(sizes, "cluster").withColumn("blocks", blocks).withColumn("own", own)
+    large = F.broadcast(sizes.where(F.col("bytes") > BLOCK_BYTES))
+    dealt = (sets.join(large, "cluster", "left").withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), tasks)).otherwise(
                  F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")))))
