point_in_time_features: shuffle rows once, without unused columns

Symptom: the query shuffled about 1 kB for each activity row.
Evidence: equal rows were removed by shuffling all 19 columns, and the searches and the history were each built and shuffled twice, once for the running counts and once for the days' totals.
Fix: equal rows are found by a digest, searches take their start straight from the activity, and counts and totals read the same exchange by candidate and day.
Effect: at 1 GB of input CPU 529 -> 390 s, shuffle 4.06 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.29 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1771 -> 1087 s, shuffle 24.54 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 277 MB; with hot keys, at 1 GB of input CPU 560 -> 378 s, shuffle 4.03 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.29 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -22,24 +22,37 @@ def point_in_time_features(activity: DataFrame) -> DataFrame:
     history holds rows without a search too.  A search without any timestamp
     has no start and finds no history.  The label comes from the pair's own
     rows: 4 for a good fit, 1 for not a fit, 3 for a click, else 2.
+
+    Equal rows are found by a digest of their JSON text, so only the columns
+    used here are shuffled.  Searches and history go to their candidate and
+    day in one exchange, which the running counts and the days' totals both
+    read.
     """
     a = F.col("action")
     kinds = [a == "impression", a.startswith("click"), a.endswith("good_fit"), a.endswith("not_a_fit")]
-    rows = activity.where("candidate_id <> ''").distinct()
-    history = (rows.where("timestamp IS NOT NULL").groupBy("candidate_id", F.col("timestamp").alias("at"))
-               .agg(*(F.count_if(kind).alias(name) for kind, name in zip(kinds, COUNTS))).withColumn("seen_at", F.col("at")))
     good, bad, clicked = (F.bool_or(kinds[k]) for k in (2, 3, 1))
-    pairs = (rows.where("search_id IS NOT NULL").groupBy("search_id", "candidate_id")
-             .agg(F.min("timestamp").alias("first"), F.when(good, 4).when(bad, 1).when(clicked, 3).otherwise(2).alias("label")))
-    starts = pairs.groupBy("search_id").agg(F.min("first").alias("at"))
-    line = pairs.drop("first").join(starts, "search_id").unionByName(history, allowMissingColumns=True).withColumn("day", F.floor(F.col("at") / 86400))
+    rows = activity.where("candidate_id <> ''")
+    starts = rows.groupBy("search_id").agg(F.min("timestamp").alias("at"))
+    searched = rows.select("search_id", "candidate_id", "action").join(starts, "search_id")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*activity.columns)), 256))
+    history = rows.where("timestamp IS NOT NULL").select("candidate_id", "action", F.col("timestamp").alias("at"), digest.alias("digest"))
+
+    # One row for each search and candidate (no digest) and for each different row of the history (no search).
+    # first() of a text makes this a sorted aggregation, whose order the running counts need as well.
+    seen = F.col("digest").isNotNull()
+    line = (searched.unionByName(history, allowMissingColumns=True).withColumn("day", F.floor(F.col("at") / 86400))
+            .repartition("candidate_id", "day").groupBy("candidate_id", "day", "at", "search_id", "digest")
+            .agg(F.first("action").alias("action"), F.when(good, 4).when(bad, 1).when(clicked, 3).otherwise(2).alias("label"))
+            .select("candidate_id", "day", "at", "search_id", "label", F.when(seen, F.col("at")).alias("seen_at"),
+                    *(F.when(seen, kind.cast("int")).alias(name) for kind, name in zip(kinds, COUNTS))))
 
     # within the day, then all days before it
     earlier = Window.partitionBy("candidate_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     days_before = Window.partitionBy("candidate_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = line.groupBy("candidate_id", "day").agg(*(F.sum(c).alias(c) for c in COUNTS), F.max("seen_at").alias("seen_at"))
-    before = days.where("day IS NOT NULL").select(
-        "candidate_id", "day", *(F.sum(c).over(days_before).alias(f"{c}_before") for c in COUNTS), F.max("seen_at").over(days_before).alias("seen_before"))
+    before = days.select(
+        "candidate_id", "day", *(F.sum(c).over(days_before).alias(f"{c}_before") for c in COUNTS),
+        F.max("seen_at").over(days_before).alias("seen_before")).where("seen_before IS NOT NULL")
     found = line.select("*", *(F.sum(c).over(earlier).alias(f"{c}_today") for c in COUNTS), F.max("seen_at").over(earlier).alias("seen_today"))
     found = found.where("search_id IS NOT NULL").join(before, ["candidate_id", "day"], "left")
     return found.select(

@@ -40,6 +40,16 @@ def test_metrics_scan_activity_once(spark):
     assert "ReadSchema: struct<search_id:string,project_id:string,ranking_position:int,action:string>" in plan
 
 
+def test_history_is_shuffled_once_and_without_unused_columns(spark):
+    df = queries.point_in_time_features(spark, data_root("sf0.01"))
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*?)\)", final)
+    assert sum("candidate_id" in keys and "day" in keys for keys in shuffled) <= 2  # the rows, and the totals of earlier days
+    assert not any("event_id" in keys for keys in shuffled)
+
+
 ALL_JOBS = sorted(n for n, fn in vars(queries).items()
                   if callable(fn) and getattr(fn, "__module__", "") == queries.__name__
                   and n not in ("day_span", "latest_day", "activity_window", "most_common_title")

@@ -41,6 +41,16 @@ def test_history_ends_just_before_the_search(spark):
     assert_same_rows(history.point_in_time_features(activity.union(later)).where("search_id <> 'later'").collect(), expected)
 
 
+def test_history_counts_rows_that_differ_in_any_column(spark):
+    def row(search, at, action="impression", shown=None, ranked=None):
+        return (search, *[None] * 4, "x", shown, ranked, action, "p", "c", None, None, None, at, None, 2024, 2, 1)
+
+    rows = [row("a", 5, shown=1), row("a", 5, ranked=1), row("a", 5, ranked=1), row(None, 5, "click_good_fit"), row(None, 6, None), row("", 7, None),
+            row("b", 9), row("b", None, "bulk_not_a_fit")]
+    got = history.point_in_time_features(spark.createDataFrame(rows, schemas.STORED_ACTIVITY_SCHEMA)).collect()
+    assert_same_rows(got, [("a", "x", 5, 0, 0, 0, 0, None, 2), ("", "x", 7, 2, 1, 1, 0, 1, 2), ("b", "x", 9, 2, 1, 1, 0, 2, 1)])
+
+
 def test_experiment_with_one_search_has_no_interval(spark):
     def search(name, kind, good):
         return [(name, *[None] * 4, "c", None, 1, action, "p", "c", None, None, kind, 1, None, 2024, 2, 1) for action in ["impression"] * 3 + ["good_fit"] * good]
