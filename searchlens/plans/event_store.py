event_store_rebuild: shuffle the events once, in order of time

Symptom: the rebuild shuffled every event twice, payload included.
Evidence: events were spread by digest to merge repeated deliveries, sorted on both sides, then shuffled again to bring each day together.
Fix: one shuffle by time does both, and its sort also serves the writer; if one event makes up over a hundredth of the rows, its deliveries are merged before the shuffle as they were. Finding the time ranges reads the events once more.
Effect: at 1 GB of input CPU 508 -> 455 s, shuffle 4.87 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.59 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 520 -> 172 MB; at 6 GB of input CPU 1778 -> 1660 s, shuffle 29.25 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 9.48 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 789 -> 206 MB; with hot keys, at 1 GB of input CPU 468 -> 460 s, shuffle 4.88 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.59 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 520 -> 172 MB.

@@ -10,22 +10,39 @@ from searchlens.functions import dates
 from searchlens.sources import sinks
 
 DAY = schemas.STORAGE_DAY_COLUMNS
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a NULL, and reads it back
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """Each event once, with its UTC day as year, month and day, and ``copies``, the number of its deliveries.
+    """Each event once, with the folders of its UTC day as year, month and day, and ``copies``, the number of its deliveries.
 
     Deliveries are equal in every column but the storage day; NULLs are equal
     to each other.  Whole nested rows are told apart by a digest of their
     JSON text, so that only digests are compared.
     """
     own = [c for c in events.columns if c not in DAY]
-    year, month, day = dates.epoch_parts()[:3]
-    return (events.select(*own, year, month, day, F.sha2(F.to_json(F.struct(*own)), 256).alias("digest"))
-            .groupBy(*DAY, "digest").agg(F.first(F.struct(*own)).alias("event"), F.count("*").alias("copies"))
+    # no NULL in the folders' names: the writer would sort the rows again to replace it
+    dated = sinks.padded_days(events.select(*own, *dates.epoch_parts()[:3])).fillna(NO_DAY, ["month", "day"])
+    return (dated.groupBy(*DAY, "timestamp", "event_id", F.unhex(F.sha2(F.to_json(F.struct(*own)), 256)).alias("digest"))
+            .agg(F.first(F.struct(*own)).alias("event"), F.count("*").alias("copies"))
             .select("event.*", "copies", *DAY))
 
 
+def store_rows(events: DataFrame) -> DataFrame:
+    """The unique events as they are written, each day's in few tasks and large days in several.
+
+    The events are shuffled once, in order of time, and deliveries are merged
+    where they meet.  If one event makes up more than a hundredth of the rows,
+    its deliveries would crowd one task: then they are merged before the
+    shuffle, and a second shuffle brings the days together.
+    """
+    slots = events.groupBy(F.pmod(F.xxhash64("timestamp", "event_id"), F.lit(1000))).count()
+    largest, rows = slots.agg(F.max("count"), F.sum("count")).first()
+    if rows and largest > rows / 100:
+        return unique_events(events).hint("rebalance", *DAY)
+    return unique_events(events.repartitionByRange("timestamp", "event_id"))
+
+
 def rebuild_event_store(events: DataFrame, path: str) -> DataFrame:
     """Write the unique events to their own store, a folder for each UTC day, and list them.
 
@@ -33,7 +50,7 @@ def rebuild_event_store(events: DataFrame, path: str) -> DataFrame:
     ``events`` must not be read from ``path``.  Returns event_id, event_time
     (UTC text), day_folder and copies, read from the new store.
     """
-    store = sinks.padded_days(unique_events(events)).hint("rebalance", *DAY)
+    store = store_rows(events)
     sinks.write_replace(store, path, partition_by=DAY)
     written = events.sparkSession.read.schema(store.schema).parquet(path)
     year, month, day, *clock = (part.cast("string") for part in dates.epoch_parts())

@@ -1,5 +1,7 @@
 """Sessions, point-in-time features, experiments and the event store on hand-worked rows."""
 
+import re
+
 from conftest import assert_same_rows, data_root
 from pyspark.sql import functions as F
 
@@ -72,6 +74,20 @@ def test_rebuilding_a_rebuilt_store_changes_only_copies(spark, scratch):
     assert all(len(part.split("=")[1]) == n for r in again for part, n in zip(r.day_folder.split("/"), (4, 2, 2)))
 
 
+def test_events_are_shuffled_once_unless_one_is_delivered_very_often(spark, scratch):
+    usual = events(spark, [("u", "a", 86400 * (k % 3) if k else None, None) for k in range(2000)])
+    often = usual.unionAll(usual.where("event_id = 'e7'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy"))
+    for source, shuffles, copies in ((usual, ["range"], 1), (often, ["hash", "hash"], 501)):
+        store = event_store.store_rows(source)
+        plan = store.sortWithinPartitions("year", "month", "day")._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange (\w+)partitioning", plan) == shuffles
+        assert shuffles != ["range"] or plan.count("Sort [") == 1  # which also puts the days in order for the writer
+        got = {r.event_id: (r.copies, r.year, r.month, r.day) for r in store.collect()}
+        assert len(got) == 2000 and got["e7"] == (copies, 1970, "01", "02") and got["e5"] == (1, 1970, "01", "03")
+        undated = event_store.rebuild_event_store(source, f"{scratch}/{shuffles[0]}").where("event_id = 'e0'").collect()
+        assert_same_rows(undated, [("e0", " ", None, 1)])
+
+
 def test_text_after_an_object_makes_it_invalid(spark):
     texts = ['{"searchSample": 5}', ' {"searchSample": 5}\n', '{"searchSample": 5}] x}', '{"searchSample": 5}]}', '{"searchSample": NaN}',
              '{"searchSample": 5},{"a": 1}', '{"searchSample": 5},{"a": 1}] x}', "[5]", "{}"]
